@@ -85,7 +85,8 @@ def _entries_to_map(entries: Column, key: str, value: str) -> Column:
 
 def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str = "country",
                    year_col: str = "release_year", date_col: str = "date_added", k: int = 10,
-                   group_by: list[str] | None = None) -> DataFrame:
+                   group_by: list[str] | None = None, weight_col: str | None = None,
+                   missing_col: str | None = None) -> DataFrame:
     """The six-field summary of a catalogue table, one row (or one per group).
 
     * ``nb_titres``: rows; ``nb_pays_uniques``: distinct non-null countries;
@@ -97,15 +98,19 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
 
     The per-type, per-country and per-year counts and the totals come from a
     single grouping-sets aggregate, so the input is scanned once; the top-k
-    countries are an ordered limit over that aggregate.
+    countries are an ordered limit over that aggregate.  Pre-aggregated input
+    gives its row count in ``weight_col`` and its null-date count in
+    ``missing_col``.
     """
+    rows = F.count("*") if weight_col is None else F.sum(weight_col)
+    missing = F.count_if(F.col(date_col).isNull()) if missing_col is None else F.sum(missing_col)
     groups = list(group_by or [])
     sets = [groups + [type_col], groups + [country_col], groups + [year_col], groups]
     g = (
         df.groupingSets(sets, *groups, type_col, country_col, year_col)
         .agg(
-            F.count("*").alias("n"),
-            F.count_if(F.col(date_col).isNull()).alias("missing"),
+            rows.alias("n"),
+            missing.alias("missing"),
             F.grouping_id().alias("gid"),
         )
     )
