@@ -1,0 +1,239 @@
+"""DuckDB SQL stating what the jobs over ``title_feed`` and ``title_store`` return.
+
+These are independent checks: the same rules written as plain SQL over the
+tables registered as views under their own names.  ``CLEANED_FEED_SQL`` is
+the cleaned feed; most checks select from it.
+"""
+
+from __future__ import annotations
+
+from marquee.functions.dates import MONTHS, MONTHS_SHORT
+from marquee.schema import NULL_TOKENS
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+_FEED_TEXT = ("source_file", "show_id", "type", "title", "director", "cast_members", "country",
+              "date_added", "release_year", "rating", "duration", "listed_in", "description")
+
+
+def _tok(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END"
+
+
+def _parse(x: str) -> list[str]:
+    long_re = "(" + "|".join(MONTHS) + ") [0-9]{1,2}, [0-9]{4}"
+    short_re = "(" + "|".join(MONTHS_SHORT) + ") [0-9]{1,2}, [0-9]{4}"
+    return [
+        f"CASE WHEN regexp_full_match({x}, '{long_re}') THEN try_strptime({x}, '%B %d, %Y') END",
+        f"CASE WHEN regexp_full_match({x}, '{short_re}') THEN try_strptime({x}, '%b %d, %Y') END",
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({x}, '%Y-%m-%d') END",
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') END",
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({x}, '%m/%d/%Y') END",
+    ]
+
+
+def _year(x: str) -> str:
+    t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.0*)?') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS BIGINT) END")
+
+
+def _format_index(x: str) -> str:
+    p = _parse(x)
+    return "CASE " + " ".join(f"WHEN ({p[i]}) IS NOT NULL THEN {i}" for i in range(5)) + " ELSE -1 END"
+
+
+def _by_index(x: str, idx: str) -> str:
+    p = _parse(x)
+    return ("CASE " + " ".join(f"WHEN {idx} = {i} THEN {p[i]}" for i in range(5))
+            + f" ELSE coalesce({', '.join(p)}) END")
+
+
+CLEANED_FEED_SQL = f"""
+WITH base AS (
+  SELECT * REPLACE ({', '.join(f'{_tok(c)} AS {c}' for c in _FEED_TEXT)}) FROM title_feed
+), titled AS (
+  SELECT * FROM base WHERE title IS NOT NULL
+), choice AS (
+  SELECT {_format_index('v')} AS idx
+  FROM (SELECT arg_min(date_added, row_id) AS v FROM titled WHERE date_added IS NOT NULL)
+), typed AS (
+  SELECT t.* REPLACE (
+    CAST({_by_index('t.date_added', 'c.idx')} AS TIMESTAMP) AS date_added,
+    {_year('t.release_year')} AS release_year,
+    coalesce(t.country, 'Unknown') AS country)
+  FROM titled t, choice c
+)
+SELECT * FROM typed
+QUALIFY row_number() OVER (PARTITION BY title, date_added ORDER BY row_id) = 1
+"""
+
+
+def _over_cleaned(select: str) -> str:
+    return f"WITH cleaned AS ({CLEANED_FEED_SQL}) {select}"
+
+
+_TRIM = "regexp_replace({c}, '^\\p{{Zs}}+|\\p{{Zs}}+$', '', 'g')"
+
+
+def _trim(c: str) -> str:
+    return _TRIM.format(c=c)
+
+
+def _staging(src: str) -> str:
+    return (f"SELECT CAST(show_id AS VARCHAR) AS show_id, {_trim('title')} AS title, {_trim('type')} AS type, "
+            f"{_trim('country')} AS country, CAST(release_year AS INTEGER) AS release_year, "
+            f"CAST(date_added AS TIMESTAMP) AS date_added, listed_in, description FROM {src} WHERE title IS NOT NULL")
+
+
+def _mart(staging: str) -> str:
+    return f"""
+SELECT coalesce(nullif(country, ''), 'Unknown') AS country,
+       CAST(count(*) AS BIGINT) AS title_count,
+       CAST(count(*) FILTER (WHERE type = 'Movie') AS BIGINT) AS movie_count,
+       CAST(count(*) FILTER (WHERE type = 'TV Show') AS BIGINT) AS tv_show_count,
+       CAST(min(release_year) AS INTEGER) AS min_release_year,
+       CAST(max(release_year) AS INTEGER) AS max_release_year
+FROM ({staging}) s GROUP BY 1 ORDER BY title_count DESC, country"""
+
+
+def _top(src: str, count: str, name: str, keep_null: bool) -> str:
+    where = "" if keep_null else "WHERE country IS NOT NULL"
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {name} DESC, country ASC NULLS LAST) AS INTEGER) AS rank, country, {name}
+FROM (SELECT country, CAST({count} AS BIGINT) AS {name} FROM {src} {where} GROUP BY country)
+ORDER BY {name} DESC, country ASC NULLS LAST LIMIT 10"""
+
+
+CLEAN_TITLES_SQL = CLEANED_FEED_SQL
+COUNT_TITLES_SQL = _over_cleaned("SELECT CAST(count(*) AS BIGINT) AS nb_titres FROM cleaned")
+DISTINCT_COUNTRIES_SQL = _over_cleaned("SELECT CAST(count(DISTINCT country) AS BIGINT) AS nb_pays_uniques FROM cleaned")
+COUNT_BY_TYPE_SQL = _over_cleaned("SELECT type, CAST(count(*) AS BIGINT) AS n FROM cleaned GROUP BY type")
+COUNT_BY_YEAR_SQL = _over_cleaned(
+    "SELECT release_year, CAST(count(*) AS BIGINT) AS n FROM cleaned WHERE release_year IS NOT NULL GROUP BY 1")
+MISSING_DATE_RATE_SQL = _over_cleaned(
+    "SELECT avg(CASE WHEN date_added IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS taux_date_added_manquante FROM cleaned")
+TOP_COUNTRIES_SQL = _over_cleaned(_top("cleaned", "count(*)", "n", keep_null=False))
+COUNTRY_BAR_WIDTHS_SQL = _over_cleaned(
+    f"SELECT country, n, CAST(floor(n / max(n) OVER () * 300) AS INTEGER) AS width "
+    f"FROM ({_top('cleaned', 'count(*)', 'n', keep_null=False)})")
+ROW_RECONCILIATION_SQL = _over_cleaned(
+    "SELECT r AS raw_rows, c AS cleaned_rows, r - c AS dropped_rows FROM "
+    "(SELECT CAST((SELECT count(*) FROM title_feed) AS BIGINT) AS r, CAST((SELECT count(*) FROM cleaned) AS BIGINT) AS c)")
+RECONCILE_BY_FILE_SQL = _over_cleaned(
+    "SELECT f.source_file, CAST(f.n AS BIGINT) AS raw_rows, CAST(coalesce(k.n, 0) AS BIGINT) AS cleaned_rows, "
+    "CAST(f.n - coalesce(k.n, 0) AS BIGINT) AS dropped_rows FROM "
+    "(SELECT source_file, count(*) n FROM title_feed GROUP BY 1) f LEFT JOIN "
+    "(SELECT source_file, count(*) n FROM cleaned GROUP BY 1) k USING (source_file)")
+CHECK_NOT_NULL_SQL = _over_cleaned(
+    "SELECT row_id, 'title' AS column_name FROM cleaned WHERE title IS NULL UNION ALL "
+    "SELECT row_id, 'country' FROM cleaned WHERE country IS NULL UNION ALL "
+    "SELECT row_id, 'release_year' FROM cleaned WHERE release_year IS NULL")
+CHECK_ACCEPTED_VALUES_SQL = _over_cleaned(
+    "SELECT row_id, type FROM cleaned WHERE type IS NOT NULL AND type NOT IN ('Movie', 'TV Show')")
+CHECK_RANGE_SQL = _over_cleaned(
+    "SELECT row_id, release_year FROM cleaned WHERE release_year IS NOT NULL "
+    "AND (release_year < 1900 OR release_year > 2030)")
+CHECK_UNIQUE_SQL = _over_cleaned(
+    "SELECT title, CAST(count(*) AS BIGINT) AS n FROM cleaned WHERE title IS NOT NULL GROUP BY title HAVING count(*) > 1")
+VALIDATE_SCHEMA_SQL = _over_cleaned(
+    "SELECT row_id, 'title' AS column_name, 'not_null' AS \"check\", CAST(NULL AS VARCHAR) AS failure_case "
+    "FROM cleaned WHERE title IS NULL UNION ALL "
+    "SELECT row_id, 'country', 'not_null', NULL FROM cleaned WHERE country IS NULL UNION ALL "
+    "SELECT row_id, 'type', 'accepted_values', type FROM cleaned "
+    "WHERE type IS NOT NULL AND type NOT IN ('Movie', 'TV Show') UNION ALL "
+    "SELECT row_id, 'release_year', 'in_range', CAST(release_year AS VARCHAR) FROM cleaned "
+    "WHERE release_year IS NOT NULL AND (release_year < 1900 OR release_year > 2030)")
+VALIDATION_FAILURE_COUNTS_SQL = (
+    f"SELECT column_name, \"check\", CAST(count(*) AS BIGINT) AS failures FROM ({VALIDATE_SCHEMA_SQL}) "
+    "GROUP BY 1, 2")
+STAGING_TITLES_SQL = _over_cleaned(_staging("cleaned"))
+MART_BY_COUNTRY_SQL = _over_cleaned(_mart(_staging("cleaned")))
+PERCENT_LABEL_SQL = _over_cleaned(
+    "SELECT drop_date, avg(CASE WHEN date_added IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE AS missing_rate, "
+    "printf('%.1f%%', round_even(avg(CASE WHEN date_added IS NULL THEN 1.0 ELSE 0.0 END)::DOUBLE * 100, 1)) AS label "
+    "FROM cleaned GROUP BY drop_date")
+DROP_NULL_TITLES_SQL = f"SELECT row_id, title FROM (SELECT row_id, {_tok('title')} AS title FROM title_feed) WHERE title IS NOT NULL"
+COERCE_RELEASE_YEAR_SQL = f"SELECT row_id, {_year(_tok('release_year'))} AS release_year FROM title_feed"
+FILL_COUNTRY_SQL = f"SELECT row_id, coalesce({_tok('country')}, 'Unknown') AS country FROM title_feed"
+TRIM_TEXT_SQL = f"SELECT row_id, {_trim('title')} AS title, {_trim('type')} AS type, {_trim('country')} AS country FROM title_feed"
+PARSE_DATE_ADDED_SQL = f"""
+WITH d AS (SELECT row_id, {_tok('date_added')} AS date_added FROM title_feed),
+choice AS (SELECT {_format_index('v')} AS idx FROM (SELECT arg_min(date_added, row_id) AS v FROM d WHERE date_added IS NOT NULL))
+SELECT row_id, CAST({_by_index('d.date_added', 'c.idx')} AS TIMESTAMP) AS date_added FROM d, choice c"""
+
+# Stored-table checks.
+TABLE_SCAN_SQL = "SELECT * FROM title_store"
+FILTER_RELEASE_YEAR_SQL = "SELECT * FROM title_store WHERE release_year = 2020"
+PROJECT_TITLE_TYPE_SQL = "SELECT title, type FROM title_store"
+FILTER_RECENT_MOVIES_SQL = "SELECT * FROM title_store WHERE type = 'Movie' AND release_year >= 2020"
+COUNT_WHERE_COUNTRY_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM title_store WHERE country = 'Japan'"
+DEDUP_STORE_SQL = "SELECT DISTINCT * FROM title_store"
+TOP_COUNTRIES_STORED_SQL = _top("title_store", "count(title)", "title_count", keep_null=True)
+MART_BY_COUNTRY_STORED_SQL = _mart(_staging("title_store"))
+CAST_COLUMNS_SQL = "SELECT CAST(show_id AS VARCHAR) AS show_id, CAST(release_year AS INTEGER) AS release_year FROM title_store"
+BLANK_TO_UNKNOWN_SQL = "SELECT coalesce(nullif(country, ''), 'Unknown') AS country FROM title_store"
+MODEL_TESTS_SQL = f"""
+WITH seed AS (SELECT * FROM title_store), staging AS ({_staging('seed')}), mart AS ({_mart('SELECT * FROM staging')})
+SELECT 'seed' AS model, 'title' AS column_name, 'not_null' AS test, CAST(count(*) FILTER (WHERE title IS NULL) AS BIGINT) AS failures FROM seed
+UNION ALL SELECT 'seed', 'type', 'accepted_values', CAST(count(DISTINCT type) FILTER (WHERE type NOT IN ('Movie', 'TV Show')) AS BIGINT) FROM seed
+UNION ALL SELECT 'staging', 'title', 'not_null', CAST(count(*) FILTER (WHERE title IS NULL) AS BIGINT) FROM staging
+UNION ALL SELECT 'staging', 'release_year', 'not_null', CAST(count(*) FILTER (WHERE release_year IS NULL) AS BIGINT) FROM staging
+UNION ALL SELECT 'mart', 'country', 'not_null', CAST(count(*) FILTER (WHERE country IS NULL) AS BIGINT) FROM mart
+UNION ALL SELECT 'mart', 'country', 'unique', CAST((SELECT count(*) FROM (SELECT country FROM mart WHERE country IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT)
+"""
+MODEL_TESTS_SQL = f"SELECT *, failures = 0 AS passed FROM ({MODEL_TESTS_SQL})"
+
+# Grades of typed scores.
+_SCORE = ("CASE WHEN regexp_full_match(regexp_replace(score_text, '^\\s+|\\s+$', '', 'g'), "
+          "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+          "THEN TRY_CAST(regexp_replace(score_text, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
+SCORE_GRADE_SQL = f"""
+SELECT entry_id, score, coalesce(score >= 0 AND score <= 1, false) AS is_valid,
+  CASE WHEN NOT coalesce(score >= 0 AND score <= 1, false) THEN NULL
+       WHEN score >= 0.9 THEN 'A' WHEN score >= 0.8 THEN 'B' WHEN score >= 0.7 THEN 'C'
+       WHEN score >= 0.6 THEN 'D' ELSE 'F' END AS grade
+FROM (SELECT entry_id, {_SCORE} AS score FROM grade_inputs)"""
+GRADE_DISTRIBUTION_SQL = (
+    f"SELECT CASE WHEN is_valid THEN grade ELSE 'invalid' END AS grade, CAST(count(*) AS BIGINT) AS entries "
+    f"FROM ({SCORE_GRADE_SQL}) GROUP BY 1")
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_titles": CLEAN_TITLES_SQL,
+    "count_titles": COUNT_TITLES_SQL,
+    "distinct_countries": DISTINCT_COUNTRIES_SQL,
+    "count_by_type": COUNT_BY_TYPE_SQL,
+    "count_by_year": COUNT_BY_YEAR_SQL,
+    "missing_date_rate": MISSING_DATE_RATE_SQL,
+    "top_countries": TOP_COUNTRIES_SQL,
+    "country_bar_widths": COUNTRY_BAR_WIDTHS_SQL,
+    "row_reconciliation": ROW_RECONCILIATION_SQL,
+    "reconcile_by_file": RECONCILE_BY_FILE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_range": CHECK_RANGE_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "validate_schema": VALIDATE_SCHEMA_SQL,
+    "validation_failure_counts": VALIDATION_FAILURE_COUNTS_SQL,
+    "staging_titles": STAGING_TITLES_SQL,
+    "mart_by_country": MART_BY_COUNTRY_SQL,
+    "percent_label": PERCENT_LABEL_SQL,
+    "drop_null_titles": DROP_NULL_TITLES_SQL,
+    "coerce_release_year": COERCE_RELEASE_YEAR_SQL,
+    "fill_country": FILL_COUNTRY_SQL,
+    "trim_text": TRIM_TEXT_SQL,
+    "parse_date_added": PARSE_DATE_ADDED_SQL,
+    "table_scan": TABLE_SCAN_SQL,
+    "filter_release_year": FILTER_RELEASE_YEAR_SQL,
+    "project_title_type": PROJECT_TITLE_TYPE_SQL,
+    "filter_recent_movies": FILTER_RECENT_MOVIES_SQL,
+    "count_where_country": COUNT_WHERE_COUNTRY_SQL,
+    "dedup_store": DEDUP_STORE_SQL,
+    "top_countries_stored": TOP_COUNTRIES_STORED_SQL,
+    "mart_by_country_stored": MART_BY_COUNTRY_STORED_SQL,
+    "cast_columns": CAST_COLUMNS_SQL,
+    "blank_to_unknown": BLANK_TO_UNKNOWN_SQL,
+    "model_tests": MODEL_TESTS_SQL,
+    "score_grade": SCORE_GRADE_SQL,
+    "grade_distribution": GRADE_DISTRIBUTION_SQL,
+}
