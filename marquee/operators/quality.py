@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -205,7 +206,7 @@ def observe_validation(df: DataFrame, checks: Sequence[ValueCheck] | None = None
     key = F.col("row_id") if row_key is None else row_key
     checks = catalogue_checks() if checks is None else list(checks)
     log = log or logger
-    obs = Observation("validation")
+    obs = Observation(f"validation_{uuid.uuid4().hex}")
     metrics = []
     for i, chk in enumerate(checks):
         metrics.append(F.count_if(chk.fails).alias(f"failures_{i}"))

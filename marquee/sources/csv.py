@@ -42,8 +42,11 @@ _BLANK = r"^[ \t]*$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Reading with a null marker that never occurs in text keeps an unquoted
+# empty field (null) apart from a quoted one (the empty string).
 _CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
