@@ -2,8 +2,9 @@
 
 A format only matches when the whole text matches it: English month names
 capitalised, a day of one or two digits, no surrounding white space and a
-real calendar date.  Values are built with ``try_make_timestamp_ntz``, so the
-result is a timestamp without time zone that no session zone can shift.
+real calendar date.  A pattern check guards a calendar-checking parse into a
+date (or a timestamp built from its fields), so the result is a timestamp
+without time zone that no session zone can shift.
 """
 
 from __future__ import annotations
@@ -27,35 +28,29 @@ DATE_FORMATS: tuple[str, ...] = (
     "M/d/yyyy",
 )
 
-_LONG = r"^(" + "|".join(MONTHS) + r") ([0-9]{1,2}), ([0-9]{4})$"
-_SHORT = r"^(" + "|".join(MONTHS_SHORT) + r") ([0-9]{1,2}), ([0-9]{4})$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_LONG = r"^(" + "|".join(MONTHS) + r") [0-9]{1,2}, [0-9]{4}$"
+_SHORT = r"^(" + "|".join(MONTHS_SHORT) + r") [0-9]{1,2}, [0-9]{4}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 # Text accepted by ``try_cast_iso_timestamp`` once surrounding white space is removed.
 _ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).try_cast("int")
+def _date_with(col: Column, pattern: str, fmt: str) -> Column:
+    # try_to_date checks the calendar and involves no time zone.
+    return F.when(col.rlike(pattern), F.call_function("try_to_date", col, F.lit(fmt)).cast("timestamp_ntz"))
 
 
-def _month_number(name: Column, names: tuple[str, ...]) -> Column:
-    return F.array_position(F.array(*[F.lit(m) for m in names]), name).cast("int")
+def _datetime(col: Column) -> Column:
+    # The pattern fixes every field's position: yyyy-MM-dd HH:mm:ss.
+    def part(pos: int, n: int) -> Column:
+        return F.substring(col, pos, n).cast("int")
 
-
-def _build(col: Column, pattern: str, year: Column, month: Column, day: Column,
-           hour: Column | None = None, minute: Column | None = None,
-           second: Column | None = None) -> Column:
-    zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(
-        year, month, day,
-        hour if hour is not None else zero,
-        minute if minute is not None else zero,
-        second.cast("decimal(16,6)") if second is not None else zero.cast("decimal(16,6)"),
-    )
-    return F.when(col.rlike(pattern), ts)
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                  part(18, 2).cast("decimal(16,6)"))
+    return F.when(col.rlike(_ISO_DATETIME), ts)
 
 
 def parse_with_format(col: Column, fmt: str) -> Column:
@@ -65,17 +60,15 @@ def parse_with_format(col: Column, fmt: str) -> Column:
     ``try_to_timestamp`` in the session time zone.
     """
     if fmt == "MMMM d, yyyy":
-        month = _month_number(F.regexp_extract(col, _LONG, 1), MONTHS)
-        return _build(col, _LONG, _group(col, _LONG, 3), month, _group(col, _LONG, 2))
+        return _date_with(col, _LONG, fmt)
     if fmt == "MMM d, yyyy":
-        month = _month_number(F.regexp_extract(col, _SHORT, 1), MONTHS_SHORT)
-        return _build(col, _SHORT, _group(col, _SHORT, 3), month, _group(col, _SHORT, 2))
+        return _date_with(col, _SHORT, fmt)
     if fmt == "yyyy-MM-dd":
-        return _build(col, _ISO_DATE, *(_group(col, _ISO_DATE, i) for i in (1, 2, 3)))
+        return _date_with(col, _ISO_DATE, fmt)
     if fmt == "yyyy-MM-dd HH:mm:ss":
-        return _build(col, _ISO_DATETIME, *(_group(col, _ISO_DATETIME, i) for i in range(1, 7)))
+        return _datetime(col)
     if fmt == "M/d/yyyy":
-        return _build(col, _US_DATE, _group(col, _US_DATE, 3), _group(col, _US_DATE, 1), _group(col, _US_DATE, 2))
+        return _date_with(col, _US_DATE, fmt)
     return F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz")
 
 
@@ -109,3 +102,49 @@ def try_cast_iso_timestamp(col: Column) -> Column:
     """
     text = F.regexp_replace(col.cast("string"), r"^\s+|\s+$", "")
     return F.when(text.rlike(_ISO_TEXT), text.try_cast("timestamp_ntz"))
+
+
+# --- the same parsers written as SQL text --------------------------------------
+# Plans over named columns use these: one expression call instead of one call
+# per expression node keeps plan construction fast.
+
+def _sql_str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parse_sql(x: str, fmt: str) -> str:
+    """SQL text parsing the SQL expression ``x`` as :func:`parse_with_format` does."""
+    def dated(pattern: str) -> str:
+        return (f"CASE WHEN {x} RLIKE {_sql_str(pattern)} "
+                f"THEN CAST(try_to_date({x}, {_sql_str(fmt)}) AS TIMESTAMP_NTZ) END")
+
+    if fmt == "MMMM d, yyyy":
+        return dated(_LONG)
+    if fmt == "MMM d, yyyy":
+        return dated(_SHORT)
+    if fmt == "yyyy-MM-dd":
+        return dated(_ISO_DATE)
+    if fmt == "M/d/yyyy":
+        return dated(_US_DATE)
+    if fmt == "yyyy-MM-dd HH:mm:ss":
+        parts = ", ".join(f"CAST(substring({x}, {p}, {n}) AS INT)" for p, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2)))
+        return (f"CASE WHEN {x} RLIKE {_sql_str(_ISO_DATETIME)} THEN try_make_timestamp_ntz({parts}, "
+                f"CAST(substring({x}, 18, 2) AS DECIMAL(16,6))) END")
+    return f"CAST(try_to_timestamp({x}, {_sql_str(fmt)}) AS TIMESTAMP_NTZ)"
+
+
+def format_index_sql(x: str, formats: tuple[str, ...] = DATE_FORMATS) -> str:
+    """SQL text of :func:`format_index` for the SQL expression ``x``."""
+    whens = " ".join(f"WHEN ({parse_sql(x, f)}) IS NOT NULL THEN {i}" for i, f in enumerate(formats))
+    return f"CASE {whens} ELSE -1 END"
+
+
+def parse_by_index_sql(x: str, index: str, formats: tuple[str, ...] = DATE_FORMATS) -> str:
+    """SQL text of :func:`parse_by_index` for SQL expressions ``x`` and ``index``."""
+    whens = " ".join(f"WHEN {index} = {i} THEN {parse_sql(x, f)}" for i, f in enumerate(formats))
+    anyfit = ", ".join(parse_sql(x, f) for f in formats)
+    return f"CASE {whens} ELSE coalesce({anyfit}) END"

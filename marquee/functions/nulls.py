@@ -16,6 +16,16 @@ def null_if_token(col: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     return F.when(~col.isin(list(tokens)), col)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _token_case(name: str, tokens: list[str]) -> Column:
+    quoted = "`" + name.replace("`", "``") + "`"
+    listed = ", ".join(_sql_text(t) for t in tokens)
+    return F.expr(f"CASE WHEN {quoted} IN ({listed}) THEN NULL ELSE {quoted} END")
+
+
 def nullify_tokens(
     df: DataFrame,
     columns: Iterable[str] | None = None,
@@ -31,4 +41,5 @@ def nullify_tokens(
     columns = list(columns)
     if not columns:
         return df
-    return df.withColumns({c: null_if_token(F.col(c), tokens) for c in columns})
+    # One SQL expression per column keeps plan construction cheap on wide tables.
+    return df.withColumns({c: _token_case(c, tokens) for c in columns})

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.dates import DATE_FORMATS, format_index, parse_by_index, parse_with_format
+from marquee.functions.dates import (
+    DATE_FORMATS,
+    format_index_sql,
+    parse_by_index_sql,
+    parse_sql,
+    quote_name,
+)
 from marquee.functions.nulls import nullify_tokens
 from marquee.functions.numbers import coerce_whole_number
 from marquee.functions.text import fill_country
@@ -68,24 +74,24 @@ def parse_dates(
     data_type = df.schema[column].dataType
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         return df.withColumn(column, F.col(column).cast("timestamp_ntz"))
-    text = F.col(column).cast("string")
+    text = f"CAST({quote_name(column)} AS STRING)"
     if fmt is not None:
-        return df.withColumn(column, parse_with_format(text, fmt))
-    first = F.min_by(text, _order_value(order_by))
+        return df.withColumn(column, F.expr(parse_sql(text, fmt)))
+    order = ", ".join(quote_name(c) for c in order_by)
+    order = order if len(order_by) == 1 else f"struct({order})"
+    choose = F.expr(format_index_sql(f"min_by({text}, {order})", formats))
+    parsed = F.expr(parse_by_index_sql(text, "`_format_index`", formats))
     if not group_by:
         # One scalar subquery: a single partial aggregate over two columns,
         # evaluated once and shared by every row.
-        index = df.where(F.col(column).isNotNull()).select(format_index(first, formats)).scalar()
-        return df.withColumn(column, parse_by_index(text, index, formats))
+        index = df.where(F.col(column).isNotNull()).select(choose).scalar()
+        out = df.withColumn("_format_index", index)
+        return out.withColumn(column, parsed).select(*df.columns)
     keys = list(group_by)
-    choice = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(*keys)
-        .agg(format_index(first, formats).alias("_format_index"))
-    )
-    out = df.join(choice, on=keys, how="left")
-    index = F.coalesce(F.col("_format_index"), F.lit(-1))
-    return out.withColumn(column, parse_by_index(text, index, formats)).select(*df.columns)
+    choice = df.where(F.col(column).isNotNull()).groupBy(*keys).agg(choose.alias("_format_index"))
+    out = df.join(choice, on=keys, how="left").withColumn(
+        "_format_index", F.coalesce(F.col("_format_index"), F.lit(-1)))
+    return out.withColumn(column, parsed).select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("row_id",)) -> DataFrame:
