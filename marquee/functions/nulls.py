@@ -39,7 +39,7 @@ def nullify_tokens(
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     columns = list(columns)
-    if not columns:
+    if not columns or not tokens:
         return df
     # One SQL expression per column keeps plan construction cheap on wide tables.
     return df.withColumns({c: _token_case(c, tokens) for c in columns})

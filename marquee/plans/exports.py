@@ -42,3 +42,8 @@ def clean_feed_files(spark: SparkSession, tables_dir: str, log_failures: bool =
     if log_failures:
         log_failed_files(result.failures)
     return cleaning.clean_titles(result.rows, order_by=("file_name", "record_no"))
+
+
+def failed_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per export file that does not parse, with the reason."""
+    return scan(spark, tables_dir).failures
