@@ -98,7 +98,7 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
 
     The per-type, per-country and per-year counts and the totals come from a
     single grouping-sets aggregate, so the input is scanned once; the top-k
-    countries are an ordered limit over that aggregate.  Pre-aggregated input
+    countries are ranked over that aggregate's rows.  Pre-aggregated input
     gives its row count in ``weight_col`` and its null-date count in
     ``missing_col``.
     """
@@ -116,18 +116,14 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
     )
     by_type, by_country, by_year, total = F.col("gid") == 3, F.col("gid") == 5, F.col("gid") == 6, F.col("gid") == 7
     country = F.col(country_col)
-    ranked_countries = g.where(by_country & country.isNotNull())
-    if groups:
-        w = Window.partitionBy(*groups).orderBy(F.col("n").desc(), country.asc())
-        top = ranked_countries.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= k)
-    else:
-        top = ranked_countries.orderBy(F.col("n").desc(), country.asc()).limit(k).withColumn("rk", F.lit(1))
-    top_part = top.select(*groups, F.lit(8).alias("gid"), country.alias("top_country"), F.col("n"))
-    rest = g.where(~by_country | country.isNotNull()).select(
-        *groups, "gid", F.col(type_col), F.col(country_col), F.col(year_col), "n", "missing"
+    # Rank inside each grouping set of the aggregated rows: a window over at
+    # most one row per distinct value, never over input rows, so the input is
+    # scanned and cleaned once and the top k comes from the same pass.
+    rank = F.row_number().over(
+        Window.partitionBy(*groups, "gid").orderBy(F.col("n").desc(), country.asc_nulls_last())
     )
-    combined = rest.unionByName(top_part, allowMissingColumns=True)
-    is_top = F.col("gid") == 8
+    combined = g.withColumn("rk", rank)
+    is_top = by_country & country.isNotNull() & (F.col("rk") <= k)
     type_entries = F.sort_array(
         F.collect_list(
             F.when(by_type, F.struct(
@@ -141,7 +137,7 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
     )
     top_entries = F.sort_array(
         F.collect_list(
-            F.when(is_top, F.struct((-F.col("n")).alias("neg_n"), F.col("top_country").alias("key"),
+            F.when(is_top, F.struct((-F.col("n")).alias("neg_n"), country.alias("key"),
                                     F.col("n").alias("value")))
         )
     )
@@ -155,7 +151,7 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
     )
     aggs = [
         F.coalesce(F.max(F.when(total, F.col("n"))), F.lit(0)).cast("bigint").alias("nb_titres"),
-        F.count_if(by_country).cast("bigint").alias("nb_pays_uniques"),
+        F.count_if(by_country & country.isNotNull()).cast("bigint").alias("nb_pays_uniques"),
         _entries_to_map(type_entries, "key", "value").alias("repartition_par_type"),
         _entries_to_map(top_entries, "key", "value").alias("top_10_pays"),
         _entries_to_map(year_entries, "key", "value").alias("titres_par_annee"),

@@ -97,3 +97,30 @@ def test_approximations(spark, data_root):
     for country, n in top.items():
         if n > 1.01 * tenth:
             assert abs(est[country] - n) <= 0.01 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_summary_report_agrees_with_its_parts(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    r = feed.summary_report(spark, tables).first()
+    assert r.nb_titres == feed.count_titles(spark, tables).first()[0]
+    assert r.nb_pays_uniques == feed.distinct_countries(spark, tables).first()[0]
+    by_type = feed.count_by_type(spark, tables).collect()
+    assert list(r.repartition_par_type.items()) == [("nan" if t is None else t, n) for t, n in by_type] or \
+        r.repartition_par_type == {("nan" if t is None else t): n for t, n in by_type}
+    assert r.top_10_pays == {row.country: row.n for row in feed.top_countries(spark, tables).collect()}
+    assert r.titres_par_annee == {str(y): n for y, n in feed.count_by_year(spark, tables).collect()}
+    assert r.taux_date_added_manquante == pytest.approx(feed.missing_date_rate(spark, tables).first()[0])
+
+
+def test_reports_by_drop_match_daily_reports(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    from marquee.operators.analytics import summary_report
+    from marquee.operators.cleaning import clean_titles
+    raw = spark.read.parquet(os.path.join(tables, "title_feed.parquet"))
+    reports = {r.drop_date: r for r in feed.reports_by_drop(spark, tables).collect()}
+    days = sorted(reports)
+    assert len(days) == raw.select("drop_date").distinct().count()
+    for day in days[:: max(1, len(days) // 6)]:
+        one = summary_report(clean_titles(raw.where(raw.drop_date == day), validate=False)).first()
+        assert tuple(one) == tuple(reports[day])[1:]
