@@ -254,14 +254,14 @@ def daily_replay(
         cleaned = materialize(cleaning.clean_titles(rows, group_by=["drop_date"], validate=False))
         (
             cleaned.select(*CATALOGUE_COLUMNS, F.col("drop_date").cast("string").alias(DAY_COLUMN))
+            .hint("rebalance", DAY_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DAY_COLUMN)
             .parquet(store_path)
         )
         if write_day_outputs:
-            cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "drop_date").options(header="true", escape='"', quote='"').csv(f"{folder}/csv")
+            write_csv(cleaned.hint("rebalance", "drop_date"), f"{folder}/csv", partition_by="drop_date")
             reports = analytics.reports_for_groups(cleaned.select("drop_date").distinct(), cleaned, ["drop_date"])
             report_io.write_reports_json(reports, f"{folder}/reports", "drop_date")
         spark.createDataFrame([(d,) for d in chunk], "drop_date date").write.mode("append").parquet(ledger_path)

@@ -125,3 +125,37 @@ def reports_by_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = materialize(analytics.reports_for_groups(raw.select("drop_date").distinct(), cleaned, ["drop_date"]))
     report_io.write_reports_json(reports, f"{folder}/reports", "drop_date")
     return reports
+
+
+def table_write_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store mode applied to a fresh copy of the stored table: outcome and sizes.
+
+    One row per mode (replace, append, fail): whether the write raised a
+    value error, and the stored rows before and after.
+    """
+    cleaned = materialize(_cleaned(spark, tables_dir))
+    rows = []
+    for mode in ("replace", "append", "fail"):
+        folder = new_run_folder(spark, f"table_write_modes_{mode}")
+        path = _store_copy(spark, tables_dir, folder)
+        before = store.read_table(spark, path).count()
+        raised = False
+        try:
+            store.write_table(cleaned, path, mode, columns=CATALOGUE_COLUMNS)
+        except ValueError:
+            raised = True
+        rows.append((mode, raised, before, store.read_table(spark, path).count()))
+    return spark.createDataFrame(rows, "mode string, raised_value_error boolean, rows_before bigint, rows_after bigint")
+
+
+def run_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run in append mode with the example queries; their row counts.
+
+    One row per example query over the stored table after the run, in the
+    order the run executes them.
+    """
+    folder = new_run_folder(spark, "run_pipeline")
+    _store_copy(spark, tables_dir, folder)
+    jobs.run_daily_job(spark, load(spark, tables_dir, "title_feed"), _outputs(folder), mode="append")
+    counts = [(name, df.count()) for name, df in jobs.examples_step(spark, f"{folder}/store").items()]
+    return spark.createDataFrame(counts, "query string, row_count bigint")

@@ -239,11 +239,16 @@ def read_csv(
     return nullify_tokens(df, tokens=null_tokens)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
     """Write ``df`` as a headed CSV folder, replacing an older one by default.
 
     Fields holding a comma, quote or line break are quoted with quotes
     doubled; leading and trailing spaces are kept; null is an empty field and
-    the empty string a quoted empty field; timestamps are ISO text.
+    the empty string a quoted empty field; timestamps are ISO text.  With
+    ``partition_by`` each value gets its own sub-folder, and only the
+    sub-folders being written are replaced.
     """
-    df.write.mode(mode).options(**_CSV_WRITE_OPTIONS).csv(path)
+    writer = df.write.mode(mode).options(**_CSV_WRITE_OPTIONS)
+    if partition_by is not None:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.csv(path)

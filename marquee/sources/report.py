@@ -75,7 +75,7 @@ def write_reports_json(reports: DataFrame, path: str, key: str) -> None:
     body = F.to_json(F.struct(*REPORT_FIELDS), {"ignoreNullFields": "false", "pretty": "true"})
     (
         reports.select(F.col(key), body.alias("value"))
-        .repartition(F.col(key))
+        .hint("rebalance", key)
         .write.mode("overwrite")
         .partitionBy(key)
         .text(path)
