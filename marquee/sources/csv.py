@@ -131,10 +131,11 @@ def scan_records(
     # reduced in every task before the shuffle.
     widths = data.groupBy(F.col(file_col).alias("_wfile")).agg(F.max(F.size("_fields")).alias("_widest"))
     named = F.filter(F.col("_header"), lambda h: h != F.lit(""))
-    info = headers.join(widths, F.col("_file") == F.col("_wfile"), "left").select(
-        "_file",
+    info = headers.join(widths, F.col("_file") == F.col("_wfile"), "full").select(
+        F.coalesce("_file", "_wfile").alias("_file"),
         "_header",
-        F.when(F.size(named) == 0, F.lit("header has no field names"))
+        F.when(F.col("_header").isNull(), F.lit("file has no header record"))
+        .when(F.size(named) == 0, F.lit("header has no field names"))
         .when(F.col("_widest") > F.size("_header"),
               F.format_string("a record has %d fields, the header has %d", F.col("_widest"), F.size("_header")))
         .alias("_reason"),

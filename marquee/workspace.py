@@ -20,7 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="marquee-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        try:
+            spark.conf.set("spark.checkpoint.dir", folder)
+        except Exception:
+            # Some deployments refuse to change core settings at runtime; the
+            # context's checkpoint folder below is then the only record.
+            pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -18,7 +18,12 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marquee-test-ckpt-"))
+        folder = tempfile.mkdtemp(prefix="marquee-test-ckpt-")
+        try:
+            session.conf.set("spark.checkpoint.dir", folder)
+        except Exception:
+            pass
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

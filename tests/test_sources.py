@@ -52,12 +52,14 @@ def test_scan_records(spark):
         "long.csv": ["a,b,c", "1,2,3", "1,2,3,4"],
         "empty.csv": [""],
     }
-    result = csv.scan_records(records(spark, files), ["a", "b", "c", "d"])
+    headless = [("headless.csv", 3, "1,2,3")]
+    recs = records(spark, files).unionByName(spark.createDataFrame(headless, "file_name string, record_no bigint, text string"))
+    result = csv.scan_records(recs, ["a", "b", "c", "d"])
     rows = sorted(tuple(r) for r in result.rows.collect())
     assert rows == [("ok.csv", 1, "1", 'x, "y"\nz', None, None), ("ok.csv", 3, "2", None, None, None),
                     ("ok.csv", 4, "3", None, None, None)]
     failed = sorted(r.file_name for r in result.failures.collect())
-    assert failed == ["empty.csv", "long.csv"]
+    assert failed == ["empty.csv", "headless.csv", "long.csv"]
 
 
 def test_infer_types(spark):
