@@ -124,3 +124,42 @@ def test_reports_by_drop_match_daily_reports(spark, data_root):
     for day in days[:: max(1, len(days) // 6)]:
         one = summary_report(clean_titles(raw.where(raw.drop_date == day), validate=False)).first()
         assert tuple(one) == tuple(reports[day])[1:]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_export_records_match_python_csv(spark, data_root, scale):
+    """csv_scan against a plain re-parse of every record with Python's csv module."""
+    import csv as pycsv
+
+    import pyarrow.parquet as pq
+
+    from marquee.schema import EXPORT_COLUMNS, NULL_TOKENS
+
+    tables = os.path.join(data_root, scale)
+    records = pq.read_table(os.path.join(tables, "feed_records.parquet")).to_pylist()
+    files = {}
+    for r in records:
+        files.setdefault(r["file_name"], {})[r["record_no"]] = r["text"]
+    expected, failed = Counter(), set()
+    for name, recs in files.items():
+        header = next(pycsv.reader([recs[0]])) if 0 in recs else None
+        if header is None or not any(h != "" for h in header):
+            failed.add(name)
+            continue
+        rows = []
+        for no in sorted(k for k in recs if k > 0):
+            text = recs[no]
+            if text.strip(" \t") == "":
+                continue
+            fields = next(pycsv.reader([text]))
+            if len(fields) > len(header):
+                failed.add(name)
+                break
+            fields += [None] * (len(header) - len(fields))
+            value = {h: (None if f in NULL_TOKENS else f) for h, f in zip(header, fields) if h != ""}
+            rows.append((name, no, *[value.get(c) for c in EXPORT_COLUMNS]))
+        else:
+            expected.update(rows)
+    got = Counter(tuple(r) for r in exports.csv_scan(spark, tables).collect())
+    assert got == expected
+    assert {r.file_name for r in exports.failed_export_files(spark, tables).collect()} == failed
