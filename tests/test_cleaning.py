@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from marquee.operators.cleaning import clean_titles, keep_first, missing_columns, parse_dates
 
 # Invented catalogue rows, made up for the tests.
-REFERENCE_ROWS = [
+CATALOGUE_ROWS = [
     (1, "Inception", "Movie", "USA", "2010", "January 1, 2021"),
     (2, "Interstellar", "Movie", "USA", "2014", "February 5, 2021"),
     (3, "Tenet", "Movie", None, "2020", "March 10, 2021"),
@@ -15,25 +15,25 @@ REFERENCE_ROWS = [
 
 
 def test_rows_kept_and_country_filled(feed):
-    out = clean_titles(feed(REFERENCE_ROWS)).orderBy("row_id").collect()
+    out = clean_titles(feed(CATALOGUE_ROWS)).orderBy("row_id").collect()
     assert len(out) == 3
     assert [r.country for r in out] == ["USA", "USA", "Unknown"]
 
 
 def test_types_after_cleaning(feed):
-    out = clean_titles(feed(REFERENCE_ROWS))
+    out = clean_titles(feed(CATALOGUE_ROWS))
     assert isinstance(out.schema["date_added"].dataType, T.TimestampNTZType)
     assert isinstance(out.schema["release_year"].dataType, T.LongType)
     assert out.where("row_id = 1").first().date_added == dt.datetime(2021, 1, 1)
 
 
 def test_null_title_dropped(feed):
-    rows = [REFERENCE_ROWS[0], (2, None, "Movie", "USA", "2014", "February 5, 2021"), REFERENCE_ROWS[2]]
+    rows = [CATALOGUE_ROWS[0], (2, None, "Movie", "USA", "2014", "February 5, 2021"), CATALOGUE_ROWS[2]]
     assert clean_titles(feed(rows)).count() == 2
 
 
 def test_duplicate_key_dropped_first_kept(feed):
-    rows = [REFERENCE_ROWS[0], (2, "Inception", "TV Show", "France", "2011", "January 1, 2021"), REFERENCE_ROWS[2]]
+    rows = [CATALOGUE_ROWS[0], (2, "Inception", "TV Show", "France", "2011", "January 1, 2021"), CATALOGUE_ROWS[2]]
     out = clean_titles(feed(rows)).orderBy("row_id").collect()
     assert [r.row_id for r in out] == [1, 3]
 
@@ -107,7 +107,7 @@ def test_hot_key_keeps_one_row(feed):
 
 
 def test_cleaning_is_idempotent(feed):
-    once = clean_titles(feed(REFERENCE_ROWS + [(4, "Tenet", "Movie", "UK", "2020", "March 10, 2021")]))
+    once = clean_titles(feed(CATALOGUE_ROWS + [(4, "Tenet", "Movie", "UK", "2020", "March 10, 2021")]))
     twice = clean_titles(once)
     assert sorted(once.collect()) == sorted(twice.collect())
 

@@ -86,3 +86,21 @@ def test_stream_keep_first_by_arrival_and_batch_cuts(spark, scratch):
     kept = results[0]
     # Day 1's file landed after day 2's, so its row of title L is dropped despite its lower row id.
     assert 17 in kept and 11 not in kept
+
+
+def test_stream_restarts_add_nothing_twice(spark, scratch):
+    feed = spark.createDataFrame(feed_rows(), FEED)
+    landing, out, store_path = (os.path.join(scratch, n) for n in ("landing", "out", "store"))
+    feed.write.parquet(landing)
+    initial = feed.limit(0).select(*[F.lit(None).cast("string").alias(c) for c in CATALOGUE_COLUMNS])
+    initial.withColumn("batch", F.lit("initial")).write.partitionBy("batch").parquet(store_path)
+    for _ in range(3):
+        source = spark.readStream.schema(feed.schema).parquet(landing)
+        feed_stream.start_clean_feed(source, out, os.path.join(scratch, "ckpt_clean")).awaitTermination()
+        source = spark.readStream.schema(feed.schema).parquet(landing)
+        feed_stream.start_store_append(source, store_path, os.path.join(scratch, "ckpt_store")).awaitTermination()
+    kept = spark.read.parquet(out)
+    assert kept.count() == kept.select("row_id").distinct().count() == kept.groupBy("title", "date_added").count().count()
+    per_file = sum(clean_titles(feed.where(F.col("source_file") == f), validate=False).count()
+                   for f in [r[0] for r in feed.select("source_file").distinct().collect()])
+    assert feed_stream.read_stored(spark, store_path).count() == per_file
