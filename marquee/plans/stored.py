@@ -78,9 +78,8 @@ def mart_by_country_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    seed = stored(spark, tables_dir)
-    staging = models.staging_titles(seed)
-    return quality.model_test_results(spark, seed, staging, models.mart_by_country(staging))
+    """The six model tests with the stored table as the seed, in one pass."""
+    return models.model_tests_from_seed(stored(spark, tables_dir))
 
 
 def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,3 +119,16 @@ def test_staging_rejects_years_beyond_int(spark):
 def test_report_schema_matches(cleaned):
     report = analytics.summary_report(cleaned(REPORT_ROWS))
     assert [f.name for f in report.schema.fields] == [f.name for f in REPORT_SCHEMA.fields]
+
+
+def test_one_pass_model_tests_match_three_relations(spark):
+    seed = spark.createDataFrame(
+        [("s1", " Japan ", " Movie", "A", 2001, None, "g", "d"), ("s2", "  ", "TV Show", "B", None, None, "g", "d"),
+         ("s3", None, "Other", None, 1999, None, "g", "d"), ("s4", "", None, "D", 2005, None, "g", "d"),
+         ("s5", "Japan", "Other", None, 2003, None, "g", "d"), ("s6", "Japan", "Short", "F", None, None, "g", "d")],
+        "show_id string, country string, type string, title string, release_year bigint, date_added timestamp_ntz, "
+        "listed_in string, description string",
+    )
+    staging = models.staging_titles(seed)
+    expected = sorted(tuple(r) for r in quality.model_test_results(spark, seed, staging, models.mart_by_country(staging)).collect())
+    assert sorted(tuple(r) for r in models.model_tests_from_seed(seed).collect()) == expected
