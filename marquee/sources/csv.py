@@ -206,6 +206,14 @@ def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return counts.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+_EXTRA = "_extra_field"
+
+
+def cast_inferred(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns to the types found by :func:`infer_types` (unlisted columns stay)."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if t != "string"})
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -213,23 +221,27 @@ def read_csv(
     *,
     null_tokens: Iterable[str] = NULL_TOKENS,
     multiline: bool = True,
+    infer: bool = False,
+    reject_long_rows: bool = True,
 ) -> DataFrame:
     """Read headed CSV files.
 
     With ``schema`` values are parsed to it (the cleaned types); without it
-    every column is text.  Quoted commas, doubled quotes and quoted line
-    breaks are honoured (``multiline=False`` splits files across tasks when
-    no field holds a line break).  Text equal to a null token becomes null.
-    A missing path raises ``FileNotFoundError``; a file without columns
-    raises ``RuntimeError``.
+    every column is text, or, with ``infer``, typed by :func:`infer_types`
+    (one aggregate over the data; dates are never inferred).  Quoted commas,
+    doubled quotes and quoted line breaks are honoured (``multiline=False``
+    splits files across tasks when no field holds a line break).  Text equal
+    to a null token becomes null.  Without a schema, a row with more fields
+    than the header fails the read when ``reject_long_rows`` (a row whose
+    first extra field is empty is not noticed).  A missing path raises
+    ``FileNotFoundError``; a file without columns raises ``RuntimeError``.
     """
     reader = spark.read.options(**_CSV_READ_OPTIONS).option("multiLine", str(bool(multiline)).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "false")
     try:
-        df = reader.csv(path)
+        if schema is not None:
+            df = reader.schema(schema).csv(path)
+        else:
+            df = reader.option("inferSchema", "false").csv(path)
         fields = df.schema.fields
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -237,7 +249,20 @@ def read_csv(
         raise RuntimeError(f"cannot read CSV: {path}") from exc
     if not fields:
         raise RuntimeError(f"CSV has no columns: {path}")
-    return nullify_tokens(df, tokens=null_tokens)
+    if schema is None and reject_long_rows:
+        # Re-read with one spare trailing column: a value there means the row
+        # is longer than its header.
+        wide = T.StructType(list(df.schema.fields) + [T.StructField(_EXTRA, T.StringType())])
+        df = reader.schema(wide).csv(path)
+        df = df.where(
+            F.when(F.col(_EXTRA).isNull(), F.lit(True)).otherwise(
+                F.raise_error(F.lit(f"a CSV row has more fields than the header: {path}")))
+        ).drop(_EXTRA)
+    out = nullify_tokens(df, tokens=null_tokens)
+    if schema is None and infer:
+        types = {r["column_name"]: r["inferred_type"] for r in infer_types(out).collect()}
+        out = cast_inferred(out, types)
+    return out
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:

@@ -101,3 +101,22 @@ def test_report_json_round_trip(spark, scratch):
     assert text.splitlines()[1].startswith('  "nb_titres"')
     back = read_report_json(spark, path).first()
     assert back.nb_titres == 1 and back.top_10_pays == {"X": 1} and back.taux_date_added_manquante == 1.0
+
+
+def test_read_csv_infers_types_and_rejects_long_rows(spark, scratch):
+    path = os.path.join(scratch, "typed.csv")
+    with open(path, "w") as f:
+        f.write('title,release_year,score,flag,note\n"A, the",2019,0.5,True,NA\nB,2020,1,False,\n')
+    df = csv.read_csv(spark, path, infer=True)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("title", "string"), ("release_year", "bigint"), ("score", "double"), ("flag", "boolean"), ("note", "double")]
+    assert sorted(tuple(r) for r in df.collect()) == [("A, the", 2019, 0.5, True, None), ("B", 2020, 1.0, False, None)]
+    long_path = os.path.join(scratch, "long.csv")
+    with open(long_path, "w") as f:
+        f.write("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception, match="more fields"):
+        csv.read_csv(spark, long_path).collect()
+    short_path = os.path.join(scratch, "short.csv")
+    with open(short_path, "w") as f:
+        f.write("a,b,c\n1,2\n")
+    assert [tuple(r) for r in csv.read_csv(spark, short_path).collect()] == [("1", "2", None)]
