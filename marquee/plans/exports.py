@@ -10,6 +10,7 @@ from marquee.operators import cleaning
 from marquee.plans.tables import table_path
 from marquee.schema import EXPORT_COLUMNS
 from marquee.sources import csv
+from marquee.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -17,8 +18,12 @@ RECORDS = "feed_records"
 FAILURE_SAMPLE = 50
 
 
+def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv.read_records_table(spark, table_path(tables_dir, RECORDS))
+
+
 def scan(spark: SparkSession, tables_dir: str) -> csv.RecordScan:
-    return csv.scan_records(csv.read_records_table(spark, table_path(tables_dir, RECORDS)), EXPORT_COLUMNS)
+    return csv.scan_records(records(spark, tables_dir), EXPORT_COLUMNS)
 
 
 def log_failed_files(failures: DataFrame, limit: int = FAILURE_SAMPLE) -> None:
@@ -37,8 +42,17 @@ def csv_infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_feed_files(spark: SparkSession, tables_dir: str, log_failures: bool = True) -> DataFrame:
-    """Export files read as CSV, then cleaned in (file name, record number) order."""
-    result = scan(spark, tables_dir)
+    """Export files read as CSV, then cleaned in (file name, record number) order.
+
+    The per-file status (one small row per file) is computed once into the
+    checkpoint folder, so logging the failed files and reading the good
+    ones share it instead of parsing every record twice.
+    """
+    recs = records(spark, tables_dir)
+    status = csv.file_status(recs)
+    if log_failures:
+        status = materialize(status)
+    result = csv.scan_records(recs, EXPORT_COLUMNS, status=status)
     if log_failures:
         log_failed_files(result.failures)
     return cleaning.clean_titles(result.rows, order_by=("file_name", "record_no"))

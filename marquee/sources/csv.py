@@ -100,38 +100,30 @@ def _unquote_lambda(f: Column) -> Column:
     return F.when(quoted, inner).otherwise(f)
 
 
-def scan_records(
+def file_status(
     records: DataFrame,
-    columns: Sequence[str] = EXPORT_COLUMNS,
     *,
     file_col: str = "file_name",
     number_col: str = "record_no",
     text_col: str = "text",
-    null_tokens: Iterable[str] = NULL_TOKENS,
-) -> RecordScan:
-    """Parse CSV records held one per row into typed-as-text rows.
+) -> DataFrame:
+    """One row per file: its parsed header and why it fails (null when it parses).
 
-    ``records`` holds, per file, the header at record number 0 and the data
-    records after it.  A header name that is blank marks a column that is
-    not returned; data fields are matched to header names, so the output
-    holds ``file_col``, ``number_col`` and ``columns`` (null where a file's
-    header lacks one).  Blank records are skipped, short records are padded
-    with nulls, and a file fails when its header has no named field or a
-    record has more fields than its header.  Fields equal to a null token
-    become null; nothing is trimmed.
+    A file fails when it has no header record, its header has no named
+    field, or a record has more fields than its header.  The widest record
+    per file is a partial aggregate, so a very large file is reduced in every
+    task before the shuffle.  The result has one small row per file.
     """
-    tokens = list(null_tokens)
     headers = records.where(F.col(number_col) == 0).select(
         F.col(file_col).alias("_file"), parse_record(F.col(text_col)).alias("_header")
     )
-    data = records.where((F.col(number_col) > 0) & ~F.col(text_col).rlike(_BLANK)).select(
-        F.col(file_col), F.col(number_col), parse_record(F.col(text_col)).alias("_fields")
+    widths = (
+        records.where((F.col(number_col) > 0) & ~F.col(text_col).rlike(_BLANK))
+        .groupBy(F.col(file_col).alias("_wfile"))
+        .agg(F.max(F.size(parse_record(F.col(text_col)))).alias("_widest"))
     )
-    # Widest record per file: a partial aggregate, so a very large file is
-    # reduced in every task before the shuffle.
-    widths = data.groupBy(F.col(file_col).alias("_wfile")).agg(F.max(F.size("_fields")).alias("_widest"))
     named = F.filter(F.col("_header"), lambda h: h != F.lit(""))
-    info = headers.join(widths, F.col("_file") == F.col("_wfile"), "full").select(
+    return headers.join(widths, F.col("_file") == F.col("_wfile"), "full").select(
         F.coalesce("_file", "_wfile").alias("_file"),
         "_header",
         F.when(F.col("_header").isNull(), F.lit("file has no header record"))
@@ -140,10 +132,38 @@ def scan_records(
               F.format_string("a record has %d fields, the header has %d", F.col("_widest"), F.size("_header")))
         .alias("_reason"),
     )
-    failures = info.where(F.col("_reason").isNotNull()).select(
+
+
+def failed_files(status: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """(file_name, reason) for every failing file of a :func:`file_status` table."""
+    return status.where(F.col("_reason").isNotNull()).select(
         F.col("_file").alias(file_col), F.col("_reason").alias("reason")
     )
-    good = info.where(F.col("_reason").isNull()).select("_file", "_header")
+
+
+def rows_of_files(
+    records: DataFrame,
+    status: DataFrame,
+    columns: Sequence[str] = EXPORT_COLUMNS,
+    *,
+    file_col: str = "file_name",
+    number_col: str = "record_no",
+    text_col: str = "text",
+    null_tokens: Iterable[str] = NULL_TOKENS,
+) -> DataFrame:
+    """The data records of the files that parse, matched to their header by name.
+
+    Blank records are skipped; short records are padded with nulls; fields
+    equal to a null token become null; nothing is trimmed.  Each record
+    meets its file's header in a join on the file name: the header side has
+    one row per file, and adaptive execution splits a very large file's
+    partition on the record side.
+    """
+    tokens = list(null_tokens)
+    data = records.where((F.col(number_col) > 0) & ~F.col(text_col).rlike(_BLANK)).select(
+        F.col(file_col), F.col(number_col), parse_record(F.col(text_col)).alias("_fields")
+    )
+    good = status.where(F.col("_reason").isNull()).select("_file", "_header")
     joined = data.join(good, F.col(file_col) == F.col("_file"), "inner")
 
     def field(name: str) -> Column:
@@ -151,8 +171,33 @@ def scan_records(
         value = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
         return null_if_token(value, tokens).alias(name)
 
-    rows = joined.select(F.col(file_col), F.col(number_col), *[field(c) for c in columns])
-    return RecordScan(rows, failures)
+    return joined.select(F.col(file_col), F.col(number_col), *[field(c) for c in columns])
+
+
+def scan_records(
+    records: DataFrame,
+    columns: Sequence[str] = EXPORT_COLUMNS,
+    *,
+    file_col: str = "file_name",
+    number_col: str = "record_no",
+    text_col: str = "text",
+    null_tokens: Iterable[str] = NULL_TOKENS,
+    status: DataFrame | None = None,
+) -> RecordScan:
+    """Parse CSV records held one per row into typed-as-text rows.
+
+    ``records`` holds, per file, the header at record number 0 and the data
+    records after it.  A header name that is blank marks a column that is
+    not returned; data fields are matched to header names, so the output
+    holds ``file_col``, ``number_col`` and ``columns`` (null where a file's
+    header lacks one).  Failing files (see :func:`file_status`) are left
+    out and listed in ``failures``.  Pass a computed ``status`` to share one
+    per-file table between the rows and the failure report.
+    """
+    names = {"file_col": file_col, "number_col": number_col, "text_col": text_col}
+    status = file_status(records, **names) if status is None else status
+    rows = rows_of_files(records, status, columns, null_tokens=null_tokens, **names)
+    return RecordScan(rows, failed_files(status, file_col))
 
 
 def read_records_table(spark: SparkSession, path: str) -> DataFrame:
