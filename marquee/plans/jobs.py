@@ -19,8 +19,7 @@ from __future__ import annotations
 
 import json
 import logging
-import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,14 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import analytics, cleaning
-from marquee.plans import models
 from marquee.plans.stored import EXAMPLE_QUERIES
-from marquee.plans.tables import load
 from marquee.schema import CATALOGUE_COLUMNS
 from marquee.sources import report as report_io
 from marquee.sources import store
-from marquee.sources.csv import read_csv, write_csv
-from marquee.workspace import materialize, new_run_folder
+from marquee.sources.csv import write_csv
+from marquee.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import blank_to_unknown as blank_to_unknown_col
-from marquee.operators import analytics, quality
+from marquee.operators import analytics
 from marquee.plans import models
 from marquee.plans.tables import load, table_path
 from marquee.schema import CATALOGUE_COLUMNS

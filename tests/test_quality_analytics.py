@@ -2,7 +2,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.operators import analytics, quality
 from marquee.plans import models
