@@ -83,6 +83,20 @@ def _entries_to_map(entries: Column, key: str, value: str) -> Column:
     return F.map_from_entries(pairs)
 
 
+def _last_per_key(entries: Column, key: str) -> Column:
+    """Drop every entry whose key comes again later, as repeated assignment into a dict would.
+
+    Only the type map can repeat a key (a literal ``nan`` next to null types);
+    it has one entry per distinct type, so the quadratic check stays small.
+    """
+    return F.filter(
+        entries,
+        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
+                               lambda later: later[key] == e[key])
+        | (i == F.size(entries) - 1),
+    )
+
+
 def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str = "country",
                    year_col: str = "release_year", date_col: str = "date_added", k: int = 10,
                    group_by: list[str] | None = None, weight_col: str | None = None,
@@ -152,7 +166,7 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
     aggs = [
         F.coalesce(F.max(F.when(total, F.col("n"))), F.lit(0)).cast("bigint").alias("nb_titres"),
         F.count_if(by_country & country.isNotNull()).cast("bigint").alias("nb_pays_uniques"),
-        _entries_to_map(type_entries, "key", "value").alias("repartition_par_type"),
+        _entries_to_map(_last_per_key(type_entries, "key"), "key", "value").alias("repartition_par_type"),
         _entries_to_map(top_entries, "key", "value").alias("top_10_pays"),
         _entries_to_map(year_entries, "key", "value").alias("titres_par_annee"),
         F.max(F.when(total, F.col("missing") / F.col("n"))).cast("double").alias("taux_date_added_manquante"),

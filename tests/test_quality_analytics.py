@@ -131,3 +131,9 @@ def test_one_pass_model_tests_match_three_relations(spark):
     staging = models.staging_titles(seed)
     expected = sorted(tuple(r) for r in quality.model_test_results(spark, seed, staging, models.mart_by_country(staging)).collect())
     assert sorted(tuple(r) for r in models.model_tests_from_seed(seed).collect()) == expected
+
+
+def test_type_map_with_literal_nan_keeps_last(cleaned):
+    rows = [(i, f"t{i}", None if i < 3 else "nan" if i < 4 else "Movie", "X", 2000, None) for i in range(6)]
+    r = analytics.summary_report(cleaned(rows)).first()
+    assert r.repartition_par_type == {"nan": 1, "Movie": 2}
