@@ -86,7 +86,7 @@ def parse_dates(
         # evaluated once and shared by every row.
         index = df.where(F.col(column).isNotNull()).select(choose).scalar()
         out = df.withColumn("_format_index", index)
-        return out.withColumn(column, parsed).select(*df.columns)
+        return out.withColumn(column, parsed).drop("_format_index")
     keys = list(group_by)
     choice = df.where(F.col(column).isNotNull()).groupBy(*keys).agg(choose.alias("_format_index"))
     out = df.join(choice, on=keys, how="left").withColumn(
@@ -118,9 +118,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("r
         firsts = firsts.select(
             *key_alias.values(), *[F.col("_first")[o].alias(order_alias[o]) for o in order_by]
         )
-    cond = [F.col(k).eqNullSafe(F.col(key_alias[k])) for k in keys]
-    cond += [F.col(o) == F.col(order_alias[o]) for o in order_by]
-    return df.join(firsts, on=cond, how="left_semi")
+    cond = [f"{quote_name(k)} <=> {quote_name(key_alias[k])}" for k in keys]
+    cond += [f"{quote_name(o)} = {quote_name(order_alias[o])}" for o in order_by]
+    return df.join(firsts, on=F.expr(" AND ".join(cond)), how="left_semi")
 
 
 def clean_titles(

@@ -162,6 +162,19 @@ WITH d AS (SELECT row_id, {_tok('date_added')} AS date_added FROM title_feed),
 choice AS (SELECT {_format_index('v')} AS idx FROM (SELECT arg_min(date_added, row_id) AS v FROM d WHERE date_added IS NOT NULL))
 SELECT row_id, CAST({_by_index('d.date_added', 'c.idx')} AS TIMESTAMP) AS date_added FROM d, choice c"""
 
+DEDUP_KEEP_FIRST_SQL = f"""
+WITH d AS (SELECT row_id, {_tok('title')} AS title, {_tok('date_added')} AS date_added FROM title_feed),
+choice AS (SELECT {_format_index('v')} AS idx FROM (SELECT arg_min(date_added, row_id) AS v FROM d WHERE date_added IS NOT NULL)),
+parsed AS (SELECT row_id, title, CAST({_by_index('d.date_added', 'c.idx')} AS TIMESTAMP) AS date_added FROM d, choice c)
+SELECT row_id, title, date_added FROM parsed
+QUALIFY row_number() OVER (PARTITION BY title, date_added ORDER BY row_id) = 1"""
+
+_ISO_TRIMMED = f"regexp_replace({_tok('date_added')}, '^\\s+|\\s+$', '', 'g')"
+TRY_CAST_TIMESTAMP_SQL = (
+    f"SELECT row_id, CASE WHEN regexp_full_match({_ISO_TRIMMED}, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?)?') "
+    f"THEN TRY_CAST(replace({_ISO_TRIMMED}, 'T', ' ') AS TIMESTAMP) END AS date_added FROM title_feed")
+
 # Stored-table checks.
 TABLE_SCAN_SQL = "SELECT * FROM title_store"
 FILTER_RELEASE_YEAR_SQL = "SELECT * FROM title_store WHERE release_year = 2020"
@@ -223,6 +236,8 @@ ORACLE_SQL: dict[str, str] = {
     "fill_country": FILL_COUNTRY_SQL,
     "trim_text": TRIM_TEXT_SQL,
     "parse_date_added": PARSE_DATE_ADDED_SQL,
+    "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
+    "try_cast_timestamp": TRY_CAST_TIMESTAMP_SQL,
     "table_scan": TABLE_SCAN_SQL,
     "filter_release_year": FILTER_RELEASE_YEAR_SQL,
     "project_title_type": PROJECT_TITLE_TYPE_SQL,
