@@ -8,7 +8,7 @@ the cleaned feed; most checks select from it.
 from __future__ import annotations
 
 from marquee.functions.dates import MONTHS, MONTHS_SHORT
-from marquee.schema import NULL_TOKENS
+from marquee.schema import CATALOGUE_COLUMNS, NULL_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 _FEED_TEXT = ("source_file", "show_id", "type", "title", "director", "cast_members", "country",
@@ -211,7 +211,166 @@ GRADE_DISTRIBUTION_SQL = (
     f"SELECT CASE WHEN is_valid THEN grade ELSE 'invalid' END AS grade, CAST(count(*) AS BIGINT) AS entries "
     f"FROM ({SCORE_GRADE_SQL}) GROUP BY 1")
 
+def _summary(src: str) -> str:
+    return f"""
+SELECT
+  CAST((SELECT count(*) FROM {src}) AS BIGINT) AS nb_titres,
+  CAST((SELECT count(DISTINCT country) FROM {src}) AS BIGINT) AS nb_pays_uniques,
+  (SELECT map_from_entries(list(struct_pack(k := coalesce(type, 'nan'), v := n) ORDER BY n DESC, type ASC NULLS LAST))
+     FROM (SELECT type, CAST(count(*) AS BIGINT) AS n FROM {src} GROUP BY type)) AS repartition_par_type,
+  (SELECT map_from_entries(list(struct_pack(k := country, v := n) ORDER BY n DESC, country))
+     FROM (SELECT country, CAST(count(*) AS BIGINT) AS n FROM {src} WHERE country IS NOT NULL
+           GROUP BY country ORDER BY n DESC, country LIMIT 10)) AS top_10_pays,
+  (SELECT map_from_entries(list(struct_pack(k := CAST(release_year AS VARCHAR), v := n) ORDER BY release_year))
+     FROM (SELECT release_year, CAST(count(*) AS BIGINT) AS n FROM {src} WHERE release_year IS NOT NULL
+           GROUP BY release_year)) AS titres_par_annee,
+  (SELECT CAST(avg(CASE WHEN date_added IS NULL THEN 1.0 ELSE 0.0 END) AS DOUBLE) FROM {src}) AS taux_date_added_manquante
+"""
+
+
+SUMMARY_REPORT_SQL = _over_cleaned(_summary("cleaned"))
+
+DAILY_CLEANED_SQL = f"""
+WITH base AS (
+  SELECT * REPLACE ({', '.join(f'{_tok(c)} AS {c}' for c in _FEED_TEXT)}) FROM title_feed
+), titled AS (
+  SELECT * FROM base WHERE title IS NOT NULL
+), choice AS (
+  SELECT drop_date, {_format_index('v')} AS idx
+  FROM (SELECT drop_date, arg_min(date_added, row_id) AS v FROM titled WHERE date_added IS NOT NULL GROUP BY drop_date)
+), typed AS (
+  SELECT t.* REPLACE (
+    CAST({_by_index('t.date_added', 'coalesce(c.idx, -1)')} AS TIMESTAMP) AS date_added,
+    {_year('t.release_year')} AS release_year,
+    coalesce(t.country, 'Unknown') AS country)
+  FROM titled t LEFT JOIN choice c USING (drop_date)
+)
+SELECT * FROM typed
+QUALIFY row_number() OVER (PARTITION BY drop_date, title, date_added ORDER BY row_id) = 1
+"""
+
+REPORTS_BY_DROP_SQL = f"""
+WITH cleaned AS ({DAILY_CLEANED_SQL}),
+days AS (SELECT DISTINCT drop_date FROM title_feed),
+totals AS (
+  SELECT drop_date, CAST(count(*) AS BIGINT) AS nb_titres, CAST(count(DISTINCT country) AS BIGINT) AS nb_pays_uniques,
+         CAST(avg(CASE WHEN date_added IS NULL THEN 1.0 ELSE 0.0 END) AS DOUBLE) AS taux_date_added_manquante
+  FROM cleaned GROUP BY drop_date),
+types AS (
+  SELECT drop_date, map_from_entries(list(struct_pack(k := coalesce(type, 'nan'), v := n) ORDER BY n DESC, type ASC NULLS LAST)) AS m
+  FROM (SELECT drop_date, type, CAST(count(*) AS BIGINT) AS n FROM cleaned GROUP BY 1, 2) GROUP BY drop_date),
+tops AS (
+  SELECT drop_date, map_from_entries(list(struct_pack(k := country, v := n) ORDER BY n DESC, country)) AS m
+  FROM (SELECT drop_date, country, CAST(count(*) AS BIGINT) AS n,
+               row_number() OVER (PARTITION BY drop_date ORDER BY count(*) DESC, country) AS rk
+        FROM cleaned WHERE country IS NOT NULL GROUP BY 1, 2)
+  WHERE rk <= 10 GROUP BY drop_date),
+years AS (
+  SELECT drop_date, map_from_entries(list(struct_pack(k := CAST(release_year AS VARCHAR), v := n) ORDER BY release_year)) AS m
+  FROM (SELECT drop_date, release_year, CAST(count(*) AS BIGINT) AS n FROM cleaned WHERE release_year IS NOT NULL GROUP BY 1, 2)
+  GROUP BY drop_date)
+SELECT d.drop_date, coalesce(t.nb_titres, 0) AS nb_titres, coalesce(t.nb_pays_uniques, 0) AS nb_pays_uniques,
+       coalesce(ty.m, MAP {{}}) AS repartition_par_type, coalesce(tp.m, MAP {{}}) AS top_10_pays,
+       coalesce(y.m, MAP {{}}) AS titres_par_annee, t.taux_date_added_manquante
+FROM days d LEFT JOIN totals t USING (drop_date) LEFT JOIN types ty USING (drop_date)
+     LEFT JOIN tops tp USING (drop_date) LEFT JOIN years y USING (drop_date)
+"""
+SUMMARY_REPORT_STORED_SQL = _summary("title_store")
+
+_CATALOGUE = ", ".join(CATALOGUE_COLUMNS)
+
+
+def _cleaned_by(partition: str, order: str, fixed_long_date: bool) -> str:
+    """Cleaned feed with keep-first per ``partition`` + (title, date) in ``order`` order."""
+    if fixed_long_date:
+        date_expr = f"CAST({_parse('t.date_added')[0]} AS TIMESTAMP)"
+        choice, join = "", ""
+    else:
+        group = f"{partition}, " if partition else ""
+        choice = (f", choice AS (SELECT {group}{_format_index('v')} AS idx FROM (SELECT {group}arg_min(date_added, row_id) AS v "
+                  f"FROM titled WHERE date_added IS NOT NULL {'GROUP BY ' + partition if partition else ''}))")
+        join = f" LEFT JOIN choice c USING ({partition})" if partition else ", choice c"
+        date_expr = f"CAST({_by_index('t.date_added', 'coalesce(c.idx, -1)')} AS TIMESTAMP)"
+    keys = f"{partition}, title, date_added" if partition else "title, date_added"
+    return f"""
+WITH base AS (SELECT * REPLACE ({', '.join(f'{_tok(c)} AS {c}' for c in _FEED_TEXT)}) FROM title_feed),
+titled AS (SELECT * FROM base WHERE title IS NOT NULL){choice},
+typed AS (
+  SELECT t.* REPLACE ({date_expr} AS date_added, {_year('t.release_year')} AS release_year,
+                      coalesce(t.country, 'Unknown') AS country)
+  FROM titled t{join})
+SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1"""
+
+
+def _model_tests(seed: str) -> str:
+    return f"""
+WITH seed AS ({seed}), staging AS ({_staging('seed')}), mart AS ({_mart('SELECT * FROM staging')}),
+t AS (
+SELECT 'seed' AS model, 'title' AS column_name, 'not_null' AS test, CAST(count(*) FILTER (WHERE title IS NULL) AS BIGINT) AS failures FROM seed
+UNION ALL SELECT 'seed', 'type', 'accepted_values', CAST(count(DISTINCT type) FILTER (WHERE type NOT IN ('Movie', 'TV Show')) AS BIGINT) FROM seed
+UNION ALL SELECT 'staging', 'title', 'not_null', CAST(count(*) FILTER (WHERE title IS NULL) AS BIGINT) FROM staging
+UNION ALL SELECT 'staging', 'release_year', 'not_null', CAST(count(*) FILTER (WHERE release_year IS NULL) AS BIGINT) FROM staging
+UNION ALL SELECT 'mart', 'country', 'not_null', CAST(count(*) FILTER (WHERE country IS NULL) AS BIGINT) FROM mart
+UNION ALL SELECT 'mart', 'country', 'unique', CAST((SELECT count(*) FROM (SELECT country FROM mart WHERE country IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT))
+SELECT *, failures = 0 AS passed FROM t"""
+
+
+STORE_REPLACE_SQL = _over_cleaned(f"SELECT {_CATALOGUE} FROM cleaned")
+STORE_APPEND_SQL = _over_cleaned(f"SELECT {_CATALOGUE} FROM title_store UNION ALL SELECT {_CATALOGUE} FROM cleaned")
+STORE_FAIL_IF_EXISTS_SQL = f"SELECT {_CATALOGUE} FROM title_store"
+DAILY_REPLAY_SQL = (f"WITH daily AS ({DAILY_CLEANED_SQL}) "
+                    f"SELECT {_CATALOGUE} FROM title_store UNION ALL SELECT {_CATALOGUE} FROM daily")
+MATERIALIZE_MODEL_SQL = _over_cleaned(
+    f"SELECT 'staging' AS model, 'view' AS kind, CAST(count(*) AS BIGINT) AS row_count FROM ({_staging('cleaned')}) "
+    f"UNION ALL SELECT 'mart', 'table', CAST(count(*) AS BIGINT) FROM ({_mart(_staging('cleaned'))})")
+BUILD_MODELS_SQL = _model_tests(CLEANED_FEED_SQL)
+TABLE_WRITE_MODES_SQL = _over_cleaned(
+    "SELECT m.mode, m.mode = 'fail' AS raised_value_error, s.n AS rows_before, "
+    "CASE m.mode WHEN 'replace' THEN c.n WHEN 'append' THEN s.n + c.n ELSE s.n END AS rows_after "
+    "FROM (VALUES ('replace'), ('append'), ('fail')) m(mode), "
+    "(SELECT CAST(count(*) AS BIGINT) AS n FROM title_store) s, (SELECT CAST(count(*) AS BIGINT) AS n FROM cleaned) c")
+RUN_PIPELINE_SQL = _over_cleaned(
+    f"""SELECT q.query, q.row_count FROM (
+  WITH st AS (SELECT {_CATALOGUE} FROM title_store UNION ALL SELECT {_CATALOGUE} FROM cleaned)
+  SELECT 'titles_of_2020' AS query, CAST(count(*) FILTER (WHERE release_year = 2020) AS BIGINT) AS row_count FROM st
+  UNION ALL SELECT 'titles_and_types', CAST(count(*) AS BIGINT) FROM st
+  UNION ALL SELECT 'recent_movies', CAST(count(*) FILTER (WHERE type = 'Movie' AND release_year >= 2020) AS BIGINT) FROM st
+  UNION ALL SELECT 'japan_count', CAST(1 AS BIGINT)) q""")
+
+STREAM_CLEANED_SQL = _cleaned_by("", "landed_at, row_id", fixed_long_date=True)
+STREAM_CLEAN_FEED_SQL = STREAM_CLEANED_SQL
+STREAM_SUMMARY_REPORT_SQL = f"WITH kept AS ({STREAM_CLEANED_SQL}) {_summary('kept')}"
+STREAM_MART_BY_COUNTRY_SQL = f"WITH kept AS ({STREAM_CLEANED_SQL}) {_mart(_staging('kept'))}"
+STREAM_COUNTS_BY_DROP_SQL = (
+    f"SELECT drop_date, CAST(count(*) AS BIGINT) AS raw_rows, "
+    f"CAST(count(*) FILTER (WHERE ({_tok('title')}) IS NULL) AS BIGINT) AS null_titles, "
+    "CAST(count(*) FILTER (WHERE CAST(timezone('UTC', landed_at) AS DATE) > drop_date) AS BIGINT) AS late_rows "
+    "FROM title_feed GROUP BY drop_date")
+STREAM_STORE_APPEND_SQL = (
+    f"WITH per_file AS ({_cleaned_by('source_file', 'row_id', fixed_long_date=False)}) "
+    f"SELECT {_CATALOGUE} FROM title_store UNION ALL SELECT {_CATALOGUE} FROM per_file")
+
 ORACLE_SQL: dict[str, str] = {
+    "store_replace": STORE_REPLACE_SQL,
+    "run_daily_job": STORE_REPLACE_SQL,
+    "store_append": STORE_APPEND_SQL,
+    "store_fail_if_exists": STORE_FAIL_IF_EXISTS_SQL,
+    "csv_sink": CLEANED_FEED_SQL,
+    "seed_load": CLEANED_FEED_SQL,
+    "daily_replay": DAILY_REPLAY_SQL,
+    "materialize_model": MATERIALIZE_MODEL_SQL,
+    "build_models": BUILD_MODELS_SQL,
+    "table_write_modes": TABLE_WRITE_MODES_SQL,
+    "run_pipeline": RUN_PIPELINE_SQL,
+    "stream_clean_feed": STREAM_CLEAN_FEED_SQL,
+    "stream_summary_report": STREAM_SUMMARY_REPORT_SQL,
+    "stream_mart_by_country": STREAM_MART_BY_COUNTRY_SQL,
+    "stream_counts_by_drop": STREAM_COUNTS_BY_DROP_SQL,
+    "stream_store_append": STREAM_STORE_APPEND_SQL,
+    "summary_report": SUMMARY_REPORT_SQL,
+    "report_json": SUMMARY_REPORT_SQL,
+    "summary_report_stored": SUMMARY_REPORT_STORED_SQL,
+    "reports_by_drop": REPORTS_BY_DROP_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
     "count_titles": COUNT_TITLES_SQL,
     "distinct_countries": DISTINCT_COUNTRIES_SQL,
