@@ -350,7 +350,29 @@ STREAM_STORE_APPEND_SQL = (
     f"WITH per_file AS ({_cleaned_by('source_file', 'row_id', fixed_long_date=False)}) "
     f"SELECT {_CATALOGUE} FROM title_store UNION ALL SELECT {_CATALOGUE} FROM per_file")
 
+_REQUIRED = "('title', 'date_added', 'release_year', 'country', 'type')"
+CHECK_TYPES_SQL = f"""
+SELECT table_name, column_name, expected_type, actual_type FROM (
+  SELECT table_name, column_name,
+         CASE column_name WHEN 'release_year' THEN 'bigint' WHEN 'date_added' THEN 'timestamp' ELSE 'string' END AS expected_type,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+              WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS actual_type
+  FROM information_schema.columns
+  WHERE table_name IN ('title_feed', 'title_store') AND column_name IN {_REQUIRED})
+WHERE NOT (actual_type = expected_type OR (expected_type = 'timestamp' AND actual_type = 'timestamp_ntz'))"""
+REQUIRE_COLUMNS_SQL = f"""
+SELECT t.table_name, r.column_name
+FROM (VALUES ('title_feed'), ('title_store'), ('feed_records')) t(table_name),
+     (SELECT unnest(['title', 'date_added', 'release_year', 'country', 'type']) AS column_name) r
+WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns c
+                  WHERE c.table_name = t.table_name AND c.column_name = r.column_name)"""
+SQL_QUERY_SQL = "SELECT * FROM title_store"
+
 ORACLE_SQL: dict[str, str] = {
+    "check_types": CHECK_TYPES_SQL,
+    "require_columns": REQUIRE_COLUMNS_SQL,
+    "sql_query": SQL_QUERY_SQL,
+    "scheduled_daily_run": ROW_RECONCILIATION_SQL,
     "store_replace": STORE_REPLACE_SQL,
     "run_daily_job": STORE_REPLACE_SQL,
     "store_append": STORE_APPEND_SQL,
