@@ -103,7 +103,9 @@ def start_store_append(stream: DataFrame, store_path: str, checkpoint_path: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append each landed file's own cleaned rows to the store at ``store_path``.
 
-    Each micro-batch writes the partition ``batch=<id>`` with dynamic
+    A file's rows must arrive together (one landed file per source file, as
+    file sources deliver them), since each file is cleaned on its own within
+    the micro-batch that brings it.  Each micro-batch writes the partition ``batch=<id>`` with dynamic
     overwrite, so a batch replayed after a restart replaces its own rows
     instead of adding them again; the checkpoint records which files were
     stored.
