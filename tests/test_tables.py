@@ -166,3 +166,21 @@ def test_export_records_match_python_csv(spark, data_root, scale):
     got = Counter(tuple(r) for r in exports.csv_scan(spark, tables).collect())
     assert got == expected
     assert {r.file_name for r in exports.failed_export_files(spark, tables).collect()} == failed
+
+
+def final_plan(df):
+    """The executed plan after the action, without adaptive execution's initial plan."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_keep_first_is_partial_aggregate_not_window(spark, data_root):
+    plan = final_plan(feed.dedup_keep_first(spark, os.path.join(data_root, "sf0.001")))
+    assert "partial_min" in plan and "HashAggregate" in plan
+    assert "Window" not in plan
+
+
+def test_summary_report_cleans_the_feed_once(spark, data_root):
+    plan = final_plan(feed.summary_report(spark, os.path.join(data_root, "sf0.001")))
+    wide_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "release_year" in line]
+    assert len(wide_scans) == 1
