@@ -27,8 +27,8 @@ from marquee.llm.tokenizing import STEP_BYTES, library_encoder
 
 #: Sizes that large pieces are rounded to.
 GROUPS = 512
-#: Pieces up to this part of a sequence are small.
-SMALL = 1 / 8
+#: Pieces up to this part of a sequence are small; each part is tried and the shortest plan wins.
+SMALL = (1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)
 
 
 @dataclass
@@ -76,7 +76,7 @@ def _fullest(room: int, sizes: list[int]) -> list[int]:
     return chosen
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS, small: float = SMALL) -> Plan:
+def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS, small: float = 1 / 8) -> Plan:
     """The plan for ``counts`` pieces per length."""
     lengths = sorted(counts, reverse=True)
     ends = np.cumsum([counts[x] for x in lengths])
@@ -180,7 +180,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) ->
     per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     # At most one row per length.
     counts = {r.length: r.n for r in per_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = plan_sequences(counts, capacity)
+    plan = min((plan_sequences(counts, capacity, small=s) for s in SMALL), key=lambda p: p.count)
     longer, place = {}, 0
     for length in sorted(counts, reverse=True):
         longer[length], place = place, place + counts[length]

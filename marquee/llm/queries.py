@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.exact_dedup import find_copies
 from marquee.llm.fingerprints import fingerprint_documents
+from marquee.llm.near_dedup import find_near_copies
 from marquee.llm.packing import pack
 from marquee.llm.piece_encoding import decode_pieces, encode_pieces
 from marquee.llm.tables import run_folder
@@ -53,6 +54,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return find_near_copies(_table(spark, folder, "documents"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they are."""
     return fingerprint_documents(_table(spark, folder, "documents"))
