@@ -8,34 +8,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.exact_dedup import find_copies
 from marquee.llm.fingerprints import fingerprint_documents
 from marquee.llm.near_dedup import find_near_copies
 from marquee.llm.packing import pack
+from marquee.llm.personal_data import KINDS, find_personal_data
 from marquee.llm.piece_encoding import decode_pieces, encode_pieces
+from marquee.llm.secret_scan import PATTERNS, find_secrets
 from marquee.llm.tables import run_folder
 from marquee.llm.token_files import read_token_files, write_token_files
+from marquee.llm.toxicity import score_toxicity
 from marquee.llm.warc import read_archives, write_archives
 
 #: Id that ends a document.
 END_ID = 2
 SEQUENCE_LENGTH = 1024
+#: Documents from this score on are toxic.
+TOXIC = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text decoded from them."""
-    model = _tokenizer("piece_bpe_32k.model")
+    model = tokenizer_file("piece_bpe_32k.model")
     decoded = decode_pieces(encode_pieces(_table(spark, folder, "documents"), model), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "text")
 
@@ -67,10 +72,38 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_to_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to files and describe what is read back."""
     target = run_folder(spark, "token-files")
-    write_token_files(_table(spark, folder, "documents"), target, _tokenizer("word_bpe_49k.json"), END_ID)
+    write_token_files(_table(spark, folder, "documents"), target, tokenizer_file("word_bpe_49k.json"), END_ID)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document goes in the packed training sequences."""
-    return pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_LENGTH)
+    return pack(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_LENGTH)
+
+
+def _listed(spans: str, kept: str = "true") -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.expr(f"array_join(transform(filter({spans}, s -> {kept}), s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+
+def _counted(kinds: tuple[str, ...], kept: str = "true") -> list[Column]:
+    return [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}' and {kept})) as long)").alias(f"n_{k}") for k in kinds]
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the spans that fit the exact rules, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    return found.select("doc_id", *_counted(KINDS, "s.certain"), F.sha2(_listed("spans", "s.certain"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, a digest of the patterns' spans, and all spans."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", *_counted(tuple(PATTERNS)), F.sha2(_listed("spans", "s.kind != 'entropy'"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of every document, learnt from two thirds of the labels."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    scored = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "spans")
