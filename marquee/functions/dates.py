@@ -19,6 +19,8 @@ MONTHS = (
 )
 MONTHS_SHORT = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
+# Patterns end in \z: $ would also accept a line break after the value.
+
 # Candidate formats, in the order they are tried against the first value.
 DATE_FORMATS: tuple[str, ...] = (
     "MMMM d, yyyy",
@@ -28,11 +30,11 @@ DATE_FORMATS: tuple[str, ...] = (
     "M/d/yyyy",
 )
 
-_LONG = r"^(" + "|".join(MONTHS) + r") [0-9]{1,2}, [0-9]{4}$"
-_SHORT = r"^(" + "|".join(MONTHS_SHORT) + r") [0-9]{1,2}, [0-9]{4}$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_LONG = r"^(" + "|".join(MONTHS) + r") [0-9]{1,2}, [0-9]{4}\z"
+_SHORT = r"^(" + "|".join(MONTHS_SHORT) + r") [0-9]{1,2}, [0-9]{4}\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Text accepted by ``try_cast_iso_timestamp`` once surrounding white space is removed.
 _ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
@@ -77,22 +79,6 @@ def parse_any_format(col: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Co
     return F.coalesce(*[parse_with_format(col, f) for f in formats])
 
 
-def format_index(value: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """Index of the first format in ``formats`` that fits ``value``; -1 when none does."""
-    expr = F.lit(-1)
-    for i in reversed(range(len(formats))):
-        expr = F.when(parse_with_format(value, formats[i]).isNotNull(), F.lit(i)).otherwise(expr)
-    return expr
-
-
-def parse_by_index(col: Column, index: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """Parse ``col`` with ``formats[index]``, or with any fitting format when ``index`` is -1."""
-    expr = parse_any_format(col, formats)
-    for i in reversed(range(len(formats))):
-        expr = F.when(index == i, parse_with_format(col, formats[i])).otherwise(expr)
-    return expr
-
-
 def try_cast_iso_timestamp(col: Column) -> Column:
     """ISO date or date-time text as a timestamp without zone; anything else is null.
 
@@ -138,13 +124,13 @@ def parse_sql(x: str, fmt: str) -> str:
 
 
 def format_index_sql(x: str, formats: tuple[str, ...] = DATE_FORMATS) -> str:
-    """SQL text of :func:`format_index` for the SQL expression ``x``."""
+    """SQL text of the index of the first format that fits the SQL expression ``x``; -1 when none does."""
     whens = " ".join(f"WHEN ({parse_sql(x, f)}) IS NOT NULL THEN {i}" for i, f in enumerate(formats))
     return f"CASE {whens} ELSE -1 END"
 
 
 def parse_by_index_sql(x: str, index: str, formats: tuple[str, ...] = DATE_FORMATS) -> str:
-    """SQL text of :func:`parse_by_index` for SQL expressions ``x`` and ``index``."""
+    """SQL text parsing ``x`` with ``formats[index]``, or with any fitting format when ``index`` is -1."""
     whens = " ".join(f"WHEN {index} = {i} THEN {parse_sql(x, f)}" for i, f in enumerate(formats))
     anyfit = ", ".join(parse_sql(x, f) for f in formats)
     return f"CASE {whens} ELSE coalesce({anyfit}) END"

@@ -22,6 +22,10 @@ REPORT_FIELDS = (
 NULL_KEY = "nan"
 
 
+#: Buckets in which distinct countries are ranked before the best are put together.
+RANK_BUCKETS = 64
+
+
 def count_rows(df: DataFrame, alias: str = "nb_titres") -> DataFrame:
     """One row: the number of rows (0 for empty input)."""
     return df.agg(F.count("*").alias(alias))
@@ -75,7 +79,8 @@ def bar_widths(top: DataFrame, count_col: str = "n", width_col: str = "width", f
     Meant for a top-k result: the unpartitioned window only sees those rows.
     """
     largest = F.max(count_col).over(Window.partitionBy())
-    return top.withColumn(width_col, F.floor(F.col(count_col) / largest * full).cast("int"))
+    # Whole numbers all the way: a rounded quotient can fall just below the exact width.
+    return top.withColumn(width_col, F.call_function("div", F.col(count_col) * full, largest).cast("int"))
 
 
 def _entries_to_map(entries: Column, key: str, value: str) -> Column:
@@ -83,18 +88,13 @@ def _entries_to_map(entries: Column, key: str, value: str) -> Column:
     return F.map_from_entries(pairs)
 
 
-def _last_per_key(entries: Column, key: str) -> Column:
-    """Drop every entry whose key comes again later, as repeated assignment into a dict would.
+def _last_null_key(entries: Column) -> Column:
+    """Drop every entry under ``NULL_KEY`` but the last, as repeated assignment into a dict would.
 
-    Only the type map can repeat a key (a literal ``nan`` next to null types);
-    it has one entry per distinct type, so the quadratic check stays small.
+    No other key can repeat: this one stands for null types and for the literal text.
     """
-    return F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
-                               lambda later: later[key] == e[key])
-        | (i == F.size(entries) - 1),
-    )
+    last = F.size(entries) - F.array_position(F.reverse(F.transform(entries, lambda e: e["key"])), NULL_KEY)
+    return F.filter(entries, lambda e, i: (e["key"] != NULL_KEY) | (i == last))
 
 
 def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str = "country",
@@ -130,11 +130,10 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
     )
     by_type, by_country, by_year, total = F.col("gid") == 3, F.col("gid") == 5, F.col("gid") == 6, F.col("gid") == 7
     country = F.col(country_col)
-    # Rank inside each grouping set of the aggregated rows: a window over at
-    # most one row per distinct value, never over input rows, so the input is
-    # scanned and cleaned once and the top k comes from the same pass.
+    # Rank the aggregated rows within hash buckets, then keep the best of the
+    # buckets' winners: the input is scanned once and no task ranks all values.
     rank = F.row_number().over(
-        Window.partitionBy(*groups, "gid").orderBy(F.col("n").desc(), country.asc_nulls_last())
+        Window.partitionBy(*groups, "gid", F.pmod(F.hash(country), F.lit(RANK_BUCKETS))).orderBy(F.col("n").desc(), country.asc_nulls_last())
     )
     combined = g.withColumn("rk", rank)
     is_top = by_country & country.isNotNull() & (F.col("rk") <= k)
@@ -149,12 +148,12 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
             ))
         )
     )
-    top_entries = F.sort_array(
+    top_entries = F.slice(F.sort_array(
         F.collect_list(
             F.when(is_top, F.struct((-F.col("n")).alias("neg_n"), country.alias("key"),
                                     F.col("n").alias("value")))
         )
-    )
+    ), 1, k)
     year_entries = F.sort_array(
         F.collect_list(
             F.when(by_year & F.col(year_col).isNotNull(), F.struct(
@@ -166,7 +165,7 @@ def summary_report(df: DataFrame, *, type_col: str = "type", country_col: str =
     aggs = [
         F.coalesce(F.max(F.when(total, F.col("n"))), F.lit(0)).cast("bigint").alias("nb_titres"),
         F.count_if(by_country & country.isNotNull()).cast("bigint").alias("nb_pays_uniques"),
-        _entries_to_map(_last_per_key(type_entries, "key"), "key", "value").alias("repartition_par_type"),
+        _entries_to_map(_last_null_key(type_entries), "key", "value").alias("repartition_par_type"),
         _entries_to_map(top_entries, "key", "value").alias("top_10_pays"),
         _entries_to_map(year_entries, "key", "value").alias("titres_par_annee"),
         F.max(F.when(total, F.col("missing") / F.col("n"))).cast("double").alias("taux_date_added_manquante"),

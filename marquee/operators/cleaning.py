@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,27 +100,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("r
     Keys compare exactly and nulls equal each other.  ``order_by`` must not
     tie inside a group (a row id, or a file name and record number).
 
-    The first order value of each group is found with a partial aggregate, so
-    a hot key is reduced before the shuffle; the survivors are then selected
-    with a semi-join on key and order value, which spreads even a hot key
-    over many tasks.  No window sorts a whole group in one task.
+    Spark keeps only the first row of each key in every task before the
+    shuffle (a partial group limit), so a hot key stays small.
     """
-    keys = list(keys)
-    order_by = list(order_by)
-    key_alias = {k: f"_key{i}" for i, k in enumerate(keys)}
-    order_alias = {o: f"_first{i}" for i, o in enumerate(order_by)}
-    firsts = df.groupBy(*[F.col(k).alias(key_alias[k]) for k in keys]).agg(
-        F.min(_order_value(order_by)).alias("_first")
-    )
-    if len(order_by) == 1:
-        firsts = firsts.withColumnRenamed("_first", order_alias[order_by[0]])
-    else:
-        firsts = firsts.select(
-            *key_alias.values(), *[F.col("_first")[o].alias(order_alias[o]) for o in order_by]
-        )
-    cond = [f"{quote_name(k)} <=> {quote_name(key_alias[k])}" for k in keys]
-    cond += [f"{quote_name(o)} = {quote_name(order_alias[o])}" for o in order_by]
-    return df.join(firsts, on=F.expr(" AND ".join(cond)), how="left_semi")
+    first = Window.partitionBy(*keys).orderBy(*order_by)
+    return df.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
 
 
 def clean_titles(

@@ -10,12 +10,11 @@ from marquee.operators import cleaning
 from marquee.plans.tables import table_path
 from marquee.schema import EXPORT_COLUMNS
 from marquee.sources import csv
-from marquee.workspace import materialize
+from marquee.workspace import materialize, new_run_folder
 
 logger = logging.getLogger(__name__)
 
 RECORDS = "feed_records"
-FAILURE_SAMPLE = 50
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,36 +25,36 @@ def scan(spark: SparkSession, tables_dir: str) -> csv.RecordScan:
     return csv.scan_records(records(spark, tables_dir), EXPORT_COLUMNS)
 
 
-def log_failed_files(failures: DataFrame, limit: int = FAILURE_SAMPLE) -> None:
-    """Log up to ``limit`` failed files with their reason (a bounded collect)."""
-    for row in failures.orderBy("file_name").limit(limit).collect():
-        logger.warning("export file failed: %s: %s", row["file_name"], row["reason"])
+def report_failed_files(spark: SparkSession, failures: DataFrame) -> str:
+    """Write every failed file with its reason to a new table and log where it is and how many there are."""
+    path = f"{new_run_folder(spark, 'failed_files')}/failed_files"
+    failures.write.parquet(path)
+    n = spark.read.parquet(path).count()
+    if n:
+        logger.warning("%d export files failed; file names and reasons are in %s", n, path)
+    return path
+
+
+def _reported_scan(spark: SparkSession, tables_dir: str) -> csv.RecordScan:
+    """Parse the records; the small per-file status is computed once for the rows and the report."""
+    recs = records(spark, tables_dir)
+    result = csv.scan_records(recs, EXPORT_COLUMNS, status=materialize(csv.file_status(recs)))
+    report_failed_files(spark, result.failures)
+    return result
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every export file that parses, all values as text."""
-    return scan(spark, tables_dir).rows
+    """Every record of every export file that parses, all values as text; failed files are reported."""
+    return _reported_scan(spark, tables_dir).rows
 
 
 def csv_infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.infer_types(scan(spark, tables_dir).rows, EXPORT_COLUMNS)
 
 
-def clean_feed_files(spark: SparkSession, tables_dir: str, log_failures: bool = True) -> DataFrame:
-    """Export files read as CSV, then cleaned in (file name, record number) order.
-
-    The per-file status (one small row per file) is computed once into the
-    checkpoint folder, so logging the failed files and reading the good
-    ones share it instead of parsing every record twice.
-    """
-    recs = records(spark, tables_dir)
-    status = csv.file_status(recs)
-    if log_failures:
-        status = materialize(status)
-    result = csv.scan_records(recs, EXPORT_COLUMNS, status=status)
-    if log_failures:
-        log_failed_files(result.failures)
-    return cleaning.clean_titles(result.rows, order_by=("file_name", "record_no"))
+def clean_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files read as CSV, then cleaned in (file name, record number) order; failed files are reported."""
+    return cleaning.clean_titles(_reported_scan(spark, tables_dir).rows, order_by=("file_name", "record_no"))
 
 
 def failed_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,7 +160,8 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_schema(_cleaned(spark, tables_dir))
+    """Every validation failure of the cleaned feed; counts and samples are logged as it is read."""
+    return quality.validate_schema(cleaning.clean_titles(feed(spark, tables_dir)))
 
 
 def validation_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,16 +144,18 @@ def scheduled_daily_run(
     load_feed: Callable[[], DataFrame],
     folder: str,
     outputs: DailyOutputs,
-    fail_in: str | None = None,
+    run_id: str,
+    retries: int = 1,
 ) -> DataFrame:
     """Run the tasks load, clean, store, report and summary; return the reconciliation.
 
-    Finished tasks are skipped, so calling again after a failure resumes at
-    the failed task.  Cleaned rows are handed on as a typed Parquet table in
-    ``folder``, never re-inferred from CSV.  ``fail_in`` names a task that
-    raises after its side effects and before it is marked done (a stand-in
-    for a crash); the next call repeats it.
+    ``run_id`` names the run, for example its day; each run has a ledger of
+    its own in ``folder``.  A task that fails is repeated up to ``retries``
+    times.  Finished tasks are skipped, so calling again with the same
+    ``run_id`` resumes at the failed task.  Cleaned rows are handed on as a
+    typed Parquet table, never re-inferred from CSV.
     """
+    folder = f"{folder}/{run_id}"
     ledger = TaskLedger(spark, folder)
     handoff = f"{folder}/cleaned"
 
@@ -161,9 +163,14 @@ def scheduled_daily_run(
         done = ledger.get(task)
         if done is not None:
             return done
-        values = body()
-        if fail_in == task:
-            raise RuntimeError(f"task {task} stopped")
+        for attempt in range(retries + 1):
+            try:
+                values = body()
+                break
+            except Exception:
+                if attempt == retries:
+                    raise
+                logger.warning("task %s failed and is repeated", task, exc_info=True)
         ledger.put(task, values)
         return values
 
@@ -259,7 +266,7 @@ def daily_replay(
         )
         if write_day_outputs:
             write_csv(cleaned.hint("rebalance", "drop_date"), f"{folder}/csv", partition_by="drop_date")
-            reports = analytics.reports_for_groups(cleaned.select("drop_date").distinct(), cleaned, ["drop_date"])
+            reports = analytics.reports_for_groups(spark.createDataFrame([(d,) for d in chunk], "drop_date date"), cleaned, ["drop_date"])
             report_io.write_reports_json(reports, f"{folder}/reports", "drop_date")
         spark.createDataFrame([(d,) for d in chunk], "drop_date date").write.mode("append").parquet(ledger_path)
     return replay_store(spark, store_path)

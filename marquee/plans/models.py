@@ -19,6 +19,7 @@ from marquee.functions.text import blank_to_unknown, trim_space_separators
 from marquee.operators.quality import model_test_results, raise_on_failed_tests
 from marquee.sources.csv import read_csv, write_csv
 from marquee.sources.store import read_table, write_table
+from marquee.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -125,64 +126,10 @@ def build_models(
     seed = seed_load(spark, csv_path, seed_path, cleaned.schema)
     materialize_models(spark, seed, staging_view, mart_path)
     results = model_test_results(spark, seed, spark.table(staging_view), read_table(spark, mart_path))
+    results = materialize(results)
+    for r in results.collect():
+        log = logger.info if r["passed"] else logger.warning
+        log("model test %s.%s %s: %s failures", r["model"], r["column_name"], r["test"], r["failures"])
     if fail_on_test_failure:
-        for r in results.collect():
-            logger.info("model test %s.%s %s: %s failures", r["model"], r["column_name"], r["test"], r["failures"])
         raise_on_failed_tests(results)
     return results
-
-
-def model_tests_from_seed(seed: DataFrame) -> DataFrame:
-    """The six model tests of ``mart(staging(seed))`` in one pass over the seed.
-
-    The seed and staging counts ride along in the mart's own group-by and
-    are summed afterwards, so the seed is scanned once and shuffled once,
-    already reduced to one row per country in every task.  Rows without a
-    title are seed rows only and group under a null key.  The mart holds
-    one row per group key, so its uniqueness test counts no repeats.
-    Results match :func:`marquee.operators.quality.model_test_results` on
-    the three relations.
-    """
-    t = F.col("type")
-    bad_type = F.when(t.isNotNull() & ~t.isin("Movie", "TV Show"), t)
-    rows = seed.select(
-        F.when(F.col("title").isNotNull(), blank_to_unknown(trim_space_separators(F.col("country")))).alias("mart_country"),
-        F.col("title").isNotNull().cast("int").alias("staged"),
-        F.col("title").isNull().cast("int").alias("seed_title_null"),
-        bad_type.alias("bad_type"),
-        (F.col("title").isNotNull() & trim_space_separators(F.col("title")).isNull()).cast("int").alias("stg_title_null"),
-        (F.col("title").isNotNull() & strict_int("release_year").isNull()).cast("int").alias("stg_year_null"),
-    )
-    per_country = rows.groupBy("mart_country").agg(
-        F.sum("staged").alias("mart_rows"),
-        F.sum("seed_title_null").alias("seed_title_null"),
-        F.collect_set("bad_type").alias("bad_types"),
-        F.sum("stg_title_null").alias("stg_title_null"),
-        F.sum("stg_year_null").alias("stg_year_null"),
-    )
-    staged_key = F.col("mart_rows") > 0
-    totals = per_country.agg(
-        F.sum("seed_title_null").alias("seed_title"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("bad_types")))).alias("seed_type"),
-        F.sum("stg_title_null").alias("stg_title"),
-        F.sum("stg_year_null").alias("stg_year"),
-        F.count_if(staged_key & F.col("mart_country").isNull()).alias("mart_null"),
-        # Each group key is one mart row, so no mart country can repeat.
-        F.lit(0).alias("mart_dup"),
-    )
-    tests = [
-        ("seed", "title", "not_null", "seed_title"),
-        ("seed", "type", "accepted_values", "seed_type"),
-        ("staging", "title", "not_null", "stg_title"),
-        ("staging", "release_year", "not_null", "stg_year"),
-        ("mart", "country", "not_null", "mart_null"),
-        ("mart", "country", "unique", "mart_dup"),
-    ]
-    entries = F.array(
-        *[
-            F.struct(F.lit(m).alias("model"), F.lit(c).alias("column_name"), F.lit(k).alias("test"),
-                     F.coalesce(F.col(f), F.lit(0)).cast("bigint").alias("failures"))
-            for m, c, k, f in tests
-        ]
-    )
-    return totals.select(F.explode(entries).alias("r")).select("r.*").withColumn("passed", F.col("failures") == 0)

@@ -106,7 +106,7 @@ def scheduled_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "scheduled_daily_run")
     _store_copy(spark, tables_dir, folder)
     return jobs.scheduled_daily_run(
-        spark, lambda: load(spark, tables_dir, "title_feed"), f"{folder}/run", _outputs(folder)
+        spark, lambda: load(spark, tables_dir, "title_feed"), f"{folder}/runs", _outputs(folder), run_id="first"
     )
 
 

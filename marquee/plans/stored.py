@@ -6,16 +6,21 @@ row counts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import blank_to_unknown as blank_to_unknown_col
 from marquee.operators import analytics
+from marquee.operators.quality import model_test_results
 from marquee.plans import models
 from marquee.plans.tables import load, table_path
 from marquee.schema import CATALOGUE_COLUMNS
 from marquee.sources import store
 
+logger = logging.getLogger(__name__)
+
 STORE = "title_store"
 
 # The shipped example queries of the stored table, in the order they run.
@@ -41,7 +46,9 @@ def sql_query(spark: SparkSession, tables_dir: str, query: str | None = None) ->
 
 
 def filter_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.rows_where(stored(spark, tables_dir), F.col("release_year") == 2020)
+    rows = analytics.rows_where(stored(spark, tables_dir), F.col("release_year") == 2020)
+    logger.info("titles released in 2020: %d rows", rows.count())
+    return rows
 
 
 def project_title_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +62,7 @@ def filter_recent_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_where_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored(spark, tables_dir).agg(F.count_if(F.col("country") == "Japan").cast("bigint").alias("n"))
+    return stored(spark, tables_dir).where(F.col("country") == "Japan").agg(F.count("*").alias("n"))
 
 
 def dedup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +85,10 @@ def mart_by_country_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six model tests with the stored table as the seed, in one pass."""
-    return models.model_tests_from_seed(stored(spark, tables_dir))
+    """The six model tests with the stored table as the seed."""
+    seed = stored(spark, tables_dir)
+    staging = models.staging_titles(seed)
+    return model_test_results(spark, seed, staging, models.mart_by_country(staging))
 
 
 def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

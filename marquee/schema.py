@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
 
 # Text values that CSV readers of the catalogue treat as missing, in every
 # column.  This is the default missing-value list of the pandas CSV reader;
@@ -47,18 +46,6 @@ EXPORT_COLUMNS: tuple[str, ...] = (
     "description",
 )
 
-# The eight columns of the staging model, in order.
-STAGING_COLUMNS: tuple[str, ...] = (
-    "show_id",
-    "title",
-    "type",
-    "country",
-    "release_year",
-    "date_added",
-    "listed_in",
-    "description",
-)
-
 ACCEPTED_TYPES: tuple[str, ...] = ("Movie", "TV Show")
 YEAR_RANGE: tuple[int, int] = (1900, 2030)
 UNKNOWN_COUNTRY = "Unknown"
@@ -72,11 +59,3 @@ EXPECTED_TYPES: dict[str, tuple[str, ...]] = {
     "release_year": ("bigint",),
     "date_added": ("timestamp", "timestamp_ntz"),
 }
-
-# Schema of a stored catalogue row.
-STORE_SCHEMA = T.StructType(
-    [
-        T.StructField(name, T.TimestampNTZType() if name == "date_added" else T.LongType() if name == "release_year" else T.StringType())
-        for name in CATALOGUE_COLUMNS
-    ]
-)

@@ -30,10 +30,10 @@ from marquee.schema import EXPORT_COLUMNS, NULL_TOKENS
 
 logger = logging.getLogger(__name__)
 
-# One CSV field after the start of the record or a comma: either a quoted
-# field (doubled quotes inside) or an unquoted run without commas.  The
-# possessive quantifiers keep the matcher linear on long fields.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after a comma: either a quoted field (doubled quotes inside)
+# or an unquoted run without commas.  The possessive quantifiers keep the
+# matcher linear on long fields.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # A record made only of spaces and tabs counts as blank and is skipped.
 _BLANK = r"^[ \t]*$"
 
@@ -81,12 +81,8 @@ class RecordScan(NamedTuple):
 
 def split_fields(record: Column) -> Column:
     """The raw fields of one CSV record, quotes still in place."""
-    return F.regexp_extract_all(record, F.lit(_FIELD), 1)
-
-
-def unquote(field: Column) -> Column:
-    """Strip the enclosing quotes of a quoted field and undouble its quotes."""
-    return _unquote_lambda(field)
+    # A comma in front makes every field, an empty first one too, follow a comma.
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
 
 def parse_record(record: Column) -> Column:
@@ -212,8 +208,8 @@ def read_records_table(spark: SparkSession, path: str) -> DataFrame:
         raise RuntimeError(f"cannot read records table: {path}") from exc
 
 
-LONG_VALUE = r"^[+-]?[0-9]+$"
-DOUBLE_VALUE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LONG_VALUE = r"^[+-]?[0-9]+\z"
+DOUBLE_VALUE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -268,9 +264,14 @@ def read_csv(
     multiline: bool = True,
     infer: bool = False,
     reject_long_rows: bool = True,
+    order_column: str | None = None,
 ) -> DataFrame:
     """Read headed CSV files.
 
+    ``order_column`` adds a column that sorts the rows as they stand in the
+    files, by path and then position; ``order_column="row_id"`` makes the
+    result ready for cleaning, which keeps the first of repeated rows.
+
     With ``schema`` values are parsed to it (the cleaned types); without it
     every column is text, or, with ``infer``, typed by :func:`infer_types`
     (one aggregate over the data; dates are never inferred).  Quoted commas,
@@ -281,6 +282,13 @@ def read_csv(
     first extra field is empty is not noticed).  A missing path raises
     ``FileNotFoundError``; a file without columns raises ``RuntimeError``.
     """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        if order_column is None:
+            return rows
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("n"))
+        return rows.select("*", place.alias(order_column))
+
     reader = spark.read.options(**_CSV_READ_OPTIONS).option("multiLine", str(bool(multiline)).lower())
     try:
         if schema is not None:
@@ -298,11 +306,13 @@ def read_csv(
         # Re-read with one spare trailing column: a value there means the row
         # is longer than its header.
         wide = T.StructType(list(df.schema.fields) + [T.StructField(_EXTRA, T.StringType())])
-        df = reader.schema(wide).csv(path)
+        df = placed(reader.schema(wide).csv(path))
         df = df.where(
             F.when(F.col(_EXTRA).isNull(), F.lit(True)).otherwise(
                 F.raise_error(F.lit(f"a CSV row has more fields than the header: {path}")))
         ).drop(_EXTRA)
+    else:
+        df = placed(df)
     out = nullify_tokens(df, tokens=null_tokens)
     if schema is None and infer:
         types = {r["column_name"]: r["inferred_type"] for r in infer_types(out).collect()}

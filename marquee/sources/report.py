@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.analytics import REPORT_FIELDS
+from marquee.sources.files import write_file
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -24,15 +24,6 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        p = path[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-        return p
-    return None if "://" in path else path
-
-
 def report_json_column() -> F.Column:
     """Compact JSON of the report fields, computed in Spark so map order is kept."""
     return F.to_json(F.struct(*REPORT_FIELDS), {"ignoreNullFields": "false"})
@@ -48,21 +39,15 @@ def indent_report(compact: str) -> str:
 def write_report_json(report: DataFrame, path: str) -> str:
     """Write the one-row report as a JSON file at ``path``, replacing an older one.
 
-    Parent folders are created.  Only the single, bounded report row comes
-    to the driver.  A path on a cluster file system gets a one-file folder.
+    The path is resolved as Spark's readers resolve it, so it can be read
+    back from any machine.  Only the single, bounded report row comes to
+    the driver.
     """
     rows = report.select(report_json_column().alias("j")).limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"a report has exactly one row, got {len(rows)}")
     text = indent_report(rows[0]["j"])
-    local = _local(path)
-    if local is not None:
-        os.makedirs(os.path.dirname(os.path.abspath(local)), exist_ok=True)
-        with open(local, "w", encoding="utf-8") as f:
-            f.write(text + "\n")
-    else:
-        spark = report.sparkSession
-        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    write_file(report.sparkSession, path, text + "\n")
     return text
 
 
@@ -70,13 +55,14 @@ def write_reports_json(reports: DataFrame, path: str, key: str) -> None:
     """Write one JSON report per ``key`` value, in ``path/key=value/`` folders.
 
     Runs as one distributed write; each group's report is one record of
-    its own folder.
+    its own folder.  Only the groups being written are replaced.
     """
     body = F.to_json(F.struct(*REPORT_FIELDS), {"ignoreNullFields": "false", "pretty": "true"})
     (
         reports.select(F.col(key), body.alias("value"))
         .hint("rebalance", key)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
         .text(path)
     )

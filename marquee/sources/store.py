@@ -13,7 +13,6 @@ Every mode creates a missing table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -21,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.sources.files import qualified_path
+
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 DEFAULT_VIEW = "titles"
 
@@ -32,17 +33,6 @@ def check_mode(mode: str) -> str:
     return WRITE_MODES[mode]
 
 
-def _normalise(path: str) -> str:
-    p = path
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-    if "://" in p:
-        return p.rstrip("/")
-    return os.path.abspath(p).rstrip("/")
-
-
 def table_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Schema of the table at ``path``, or None when there is no table."""
     try:
@@ -54,14 +44,26 @@ def table_schema(spark: SparkSession, path: str) -> T.StructType | None:
         raise
 
 
+def _table_roots(df: DataFrame) -> set[str]:
+    """Root folders of every file table that the plan of ``df`` or any subquery in it reads."""
+    plan = df._jdf.queryExecution().analyzed()
+    plans = [plan]
+    subqueries = plan.subqueriesAll()
+    plans += [subqueries.apply(i) for i in range(subqueries.size())]
+    roots = set()
+    for p in plans:
+        leaves = p.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                paths = leaf.relation().location().rootPaths()
+                roots |= {qualified_path(df.sparkSession, paths.apply(i).toString()) for i in range(paths.size())}
+    return roots
+
+
 def reads_path(df: DataFrame, path: str) -> bool:
-    """True when the plan of ``df`` scans files under ``path``."""
-    target = _normalise(path)
-    for f in df.inputFiles():
-        p = _normalise(f)
-        if p == target or p.startswith(target + "/"):
-            return True
-    return False
+    """True when ``df`` reads the table at ``path``, a part of it or a folder that holds it."""
+    target = qualified_path(df.sparkSession, path).rstrip("/") + "/"
+    return any(r.startswith(target) or target.startswith(r) for r in (root.rstrip("/") + "/" for root in _table_roots(df)))
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

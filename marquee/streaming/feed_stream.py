@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -105,16 +106,18 @@ def start_store_append(stream: DataFrame, store_path: str, checkpoint_path: str,
 
     A file's rows must arrive together (one landed file per source file, as
     file sources deliver them), since each file is cleaned on its own within
-    the micro-batch that brings it.  Each micro-batch writes the partition ``batch=<id>`` with dynamic
+    the micro-batch that brings it.  Each micro-batch writes the partition of its own with dynamic
     overwrite, so a batch replayed after a restart replaces its own rows
     instead of adding them again; the checkpoint records which files were
-    stored.
+    stored.  The partition also names the stream by the id in its
+    checkpoint, so another stream into the same store replaces nothing.
     """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(batch.sparkSession.read.text(f"{checkpoint_path}/metadata").first()[0])["id"]
         cleaned = cleaning.clean_titles(batch, group_by=["source_file"], validate=False)
         (
-            cleaned.select(*CATALOGUE_COLUMNS, F.lit(str(batch_id)).alias("batch"))
+            cleaned.select(*CATALOGUE_COLUMNS, F.lit(f"{stream_id}-{batch_id}").alias("batch"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")

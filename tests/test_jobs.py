@@ -31,9 +31,25 @@ def feed_rows(n_days=3, per_day=6):
 def test_scheduled_run_restarts_without_repeating(spark, scratch):
     feed = spark.createDataFrame(feed_rows(), FEED)
     out = jobs.DailyOutputs(os.path.join(scratch, "csv"), os.path.join(scratch, "store"), os.path.join(scratch, "r.json"))
+    loads = []
+
+    def load(fail: int = 0):
+        loads.append(1)
+        if len(loads) <= fail:
+            raise RuntimeError("the feed cannot be read")
+        return feed
+
+    run = os.path.join(scratch, "run")
     with pytest.raises(RuntimeError):
-        jobs.scheduled_daily_run(spark, lambda: feed, os.path.join(scratch, "run"), out, fail_in="store")
-    first = jobs.scheduled_daily_run(spark, lambda: feed, os.path.join(scratch, "run"), out).first()
+        jobs.scheduled_daily_run(spark, lambda: load(99), run, out, "monday")
+    assert len(loads) == 2  # tried once more
+    loads.clear()
+    first = jobs.scheduled_daily_run(spark, lambda: load(1), run, out, "monday").first()
+    n = len(loads)
+    assert tuple(jobs.scheduled_daily_run(spark, lambda: load(99), run, out, "monday").first()) == tuple(first)
+    assert len(loads) == n  # nothing is left to do
+    assert jobs.scheduled_daily_run(spark, lambda: feed.limit(0), run, out, "tuesday").first().raw_rows == 0
+    assert jobs.scheduled_daily_run(spark, lambda: feed, run, out, "wednesday").first() == first
     expected = clean_titles(feed).count()
     assert tuple(first) == (18, expected, 18 - expected)
     assert spark.read.parquet(out.store_path).count() == expected
@@ -104,3 +120,25 @@ def test_stream_restarts_add_nothing_twice(spark, scratch):
     per_file = sum(clean_titles(feed.where(F.col("source_file") == f), validate=False).count()
                    for f in [r[0] for r in feed.select("source_file").distinct().collect()])
     assert feed_stream.read_stored(spark, store_path).count() == per_file
+
+
+def test_replay_keeps_every_days_report(spark, scratch):
+    # Made-up feed; the third day has no titles.
+    feed = spark.createDataFrame(feed_rows(n_days=4), FEED)
+    feed = feed.withColumn("title", F.when(F.col("drop_date") != dt.date(2025, 1, 3), F.col("title")))
+    initial = feed.limit(0).select(*[F.lit(None).cast("string").alias(c) for c in CATALOGUE_COLUMNS])
+    jobs.daily_replay(spark, feed, initial, scratch, days_per_job=1, max_jobs=2)
+    jobs.daily_replay(spark, feed, initial, scratch, days_per_job=1)
+    found = spark.read.text(os.path.join(scratch, "reports"), wholetext=True)
+    assert {r.drop_date.day for r in found.collect()} == {1, 2, 3, 4}
+
+
+def test_two_streams_share_a_store(spark, scratch):
+    feed = spark.createDataFrame(feed_rows(n_days=1), FEED)
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    feed.write.parquet(landing)
+    n = clean_titles(feed).count()
+    for turn in (1, 2):
+        stream = spark.readStream.schema(feed.schema).parquet(landing)
+        feed_stream.start_store_append(stream, table, os.path.join(scratch, f"checkpoint{turn}")).awaitTermination()
+        assert spark.read.parquet(table).count() == turn * n

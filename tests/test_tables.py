@@ -174,10 +174,15 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
-def test_keep_first_is_partial_aggregate_not_window(spark, data_root):
+def test_keep_first_limits_each_key_before_the_shuffle(spark, data_root):
     plan = final_plan(feed.dedup_keep_first(spark, os.path.join(data_root, "sf0.001")))
-    assert "partial_min" in plan and "HashAggregate" in plan
-    assert "Window" not in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan[plan.rindex("WindowGroupLimit"):]
+    assert "Join" not in plan
+
+
+def test_count_by_country_filters_in_the_scan(spark, data_root):
+    plan = stored.count_where_country(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().toString()
+    assert "EqualTo(country,Japan)" in plan
 
 
 def test_summary_report_cleans_the_feed_once(spark, data_root):
