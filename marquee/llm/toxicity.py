@@ -20,7 +20,7 @@ from marquee.llm.arrays import Words, mix, text_blocks
 from marquee.llm.tables import id_and_text
 
 #: Labelled documents that the model is fitted on, at most, of either label.
-SAMPLE = 1500
+SAMPLE = 800
 #: Characters at the start of a word that are features, besides the whole word.
 BEGINNINGS = (4, 5, 6, 7)
 #: Words with this probability are reported as toxic.
@@ -65,7 +65,7 @@ class Tagger:
         n = len(features)
         if not n:
             return np.zeros(0)
-        odds = np.exp(np.clip(self.weights[features].sum(1) + self.bias, -30, 30))
+        odds = np.exp(np.clip(sum(self.weights[column] for column in features.T) + self.bias, -30, 30))
         lengths = np.diff(heads, append=n)
         order = np.argsort(-lengths, kind="stable")
         first, lengths = heads[order], lengths[order]
@@ -86,7 +86,7 @@ class Tagger:
 
     def learn(self, features: np.ndarray, heads: np.ndarray, toxic: np.ndarray, rounds: int = 40, rate: float = 0.5) -> None:
         """Gradient steps on the likelihood of the tokens' labels."""
-        squares, flat = np.full(BUCKETS, 1e-3), features.ravel()
+        squares = np.full(BUCKETS, 1e-3)
         inner = np.ones(len(features), bool)
         inner[heads] = False
         after = np.flatnonzero(inner)
@@ -94,7 +94,7 @@ class Tagger:
         for _ in range(rounds):
             p = self.marginals(features, heads)
             slope = toxic - p
-            step = np.bincount(flat, np.repeat(slope, features.shape[1]), BUCKETS) - 0.01 * self.weights
+            step = sum(np.bincount(column, slope, BUCKETS) for column in features.T) - 0.01 * self.weights
             squares += step * step
             self.weights += rate * step / np.sqrt(squares)
             self.bias += rate * slope.sum() / max(1.0, len(slope) ** 0.5 * 10)
@@ -119,12 +119,14 @@ class Tagger:
 
 def _toxic_tokens(features: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Words of toxic documents with a feature that toxic documents have several times as often as others."""
-    seen = np.unique(text.astype(np.int64)[:, None] * BUCKETS + features)
-    by = [np.bincount(seen[labels[seen // BUCKETS] == y] % BUCKETS, minlength=BUCKETS) for y in (0, 1)]
     n = [max(1, int((labels == y).sum())) for y in (0, 1)]
-    lift = (by[1] / n[1]) / ((by[0] + 1) / n[0])
-    marked = (by[1] >= max(3, 0.02 * n[1])) & (lift > 4)
-    return marked[features].any(1) & (labels[text] == 1)
+    toxic = np.zeros(len(features), bool)
+    for column in features.T:
+        seen = np.unique(text.astype(np.int64) * BUCKETS + column)
+        by = [np.bincount(seen[labels[seen // BUCKETS] == y] % BUCKETS, minlength=BUCKETS) for y in (0, 1)]
+        lift = (by[1] / n[1]) / ((by[0] + 1) / n[0])
+        toxic |= ((by[1] >= max(3, 0.02 * n[1])) & (lift > 4))[column]
+    return toxic & (labels[text] == 1)
 
 
 def _fit_scores(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
