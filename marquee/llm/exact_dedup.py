@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from marquee.llm.tables import id_and_text, run_folder, stored
 
-#: State on the executors' disks; each store takes only the space that it fills.
+#: State on the executors' disks; each store takes only the space that it fills, and all of an executor's share their memory.
 _STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "2",
 }
 
 

@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from marquee.llm.arrays import take_ranges
 
 #: Distinct units whose ids a Python worker remembers; beyond it the memory starts afresh.
-REMEMBERED_UNITS = 1 << 20
+REMEMBERED_UNITS = 1 << 19
 #: Bytes of text encoded in one step; larger steps repeat fewer words.
-STEP_BYTES = 8_000_000
+STEP_BYTES = 4_000_000
 
 
 class UnitEncoder:
