@@ -175,7 +175,7 @@ def made_up_fields(n: int, seed: int = 7) -> list[tuple[str, str, list[Span]]]:
         1: ["###.##.#.###", "##.##.##.##"],
         2: ["################", "#### #### #### ####", "####-####-####-####", "###############"],
         3: ["+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ### ### ####", "###.###.####", "+############", "### ### ####"],
-        None: ["####-##-##", "##:##", "#.#.#", "################", "#,###.##", "########", "## ## ##", "####-####", "#### ####", "###############", "##.##.####", "@name", "a@b", "#### - ####"],
+        None: ["####-##-##", "##:##", "#.#.#", "################", "#,###.##", "########", "## ## ##", "####-####", "#### ####", "###############", "##.##.####", "@name", "a@b", "#### - ####", "##.#.#.3##", "7##.##.#.##", "#.#.9##.#"],
     }
     cues = {0: ["mail", "contact", ""], 1: ["host", "from", ""], 2: ["card", "visa", ""], 3: ["call", "phone", "tel", ""], None: ["on", "version", "order", "number", "of", ""]}
     rng, found = random.Random(seed), []
