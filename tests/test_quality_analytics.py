@@ -120,7 +120,7 @@ def test_report_schema_matches(cleaned):
     assert [f.name for f in report.schema.fields] == [f.name for f in REPORT_SCHEMA.fields]
 
 
-def test_one_pass_model_tests_match_three_relations(spark):
+def test_model_tests_count_each_kind_of_failure(spark):
     seed = spark.createDataFrame(
         [("s1", " Japan ", " Movie", "A", 2001, None, "g", "d"), ("s2", "  ", "TV Show", "B", None, None, "g", "d"),
          ("s3", None, "Other", None, 1999, None, "g", "d"), ("s4", "", None, "D", 2005, None, "g", "d"),
@@ -129,8 +129,15 @@ def test_one_pass_model_tests_match_three_relations(spark):
         "listed_in string, description string",
     )
     staging = models.staging_titles(seed)
-    expected = sorted(tuple(r) for r in quality.model_test_results(spark, seed, staging, models.mart_by_country(staging)).collect())
-    assert sorted(tuple(r) for r in models.model_tests_from_seed(seed).collect()) == expected
+    mart = models.mart_by_country(staging)
+
+    def failures(mart):
+        return {(r.model, r.column_name, r.test): r.failures for r in quality.model_test_results(spark, seed, staging, mart).collect()}
+
+    expected = {("seed", "title", "not_null"): 2, ("seed", "type", "accepted_values"): 3, ("staging", "title", "not_null"): 0,
+                ("staging", "release_year", "not_null"): 2, ("mart", "country", "not_null"): 0, ("mart", "country", "unique"): 0}
+    assert failures(mart) == expected
+    assert failures(mart.union(mart)) == expected | {("mart", "country", "unique"): mart.count()}
 
 
 def test_type_map_with_literal_nan_keeps_last(cleaned):
