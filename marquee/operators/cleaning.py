@@ -94,7 +94,7 @@ def parse_dates(
     return out.withColumn(column, parsed).select(*df.columns)
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("row_id",)) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = ("row_id",)) -> DataFrame:
     """Keep, per ``keys`` group, the row that comes first in ``order_by`` order.
 
     Keys compare exactly and nulls equal each other.  ``order_by`` must not
@@ -107,6 +107,29 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("r
     return df.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
 
 
+def clean_values(
+    df: DataFrame,
+    *,
+    order_by: Sequence[str] = ("row_id",),
+    date_format: str | None = None,
+    null_tokens: Iterable[str] = NULL_TOKENS,
+    group_by: Sequence[str] = (),
+    required: Iterable[str] = REQUIRED_COLUMNS,
+) -> DataFrame:
+    """The steps of :func:`clean_titles` before deduplication: every titled row, its values cleaned."""
+    require_columns(df, required)
+    out = nullify_tokens(df, tokens=null_tokens)
+    out = drop_null_titles(out)
+    out = parse_dates(out, "date_added", order_by=order_by, fmt=date_format, group_by=group_by)
+    year_type = out.schema["release_year"].dataType
+    return out.withColumns(
+        {
+            "release_year": coerce_whole_number(F.col("release_year"), year_type),
+            "country": fill_country(F.col("country")),
+        }
+    )
+
+
 def clean_titles(
     df: DataFrame,
     *,
@@ -129,17 +152,8 @@ def clean_titles(
     :func:`marquee.operators.quality.validate_schema` while they are computed,
     and the failure counts are logged; no row is dropped or changed.
     """
-    require_columns(df, required)
-    out = nullify_tokens(df, tokens=null_tokens)
-    out = drop_null_titles(out)
-    out = parse_dates(out, "date_added", order_by=order_by, fmt=date_format, group_by=group_by)
-    year_type = out.schema["release_year"].dataType
-    out = out.withColumns(
-        {
-            "release_year": coerce_whole_number(F.col("release_year"), year_type),
-            "country": fill_country(F.col("country")),
-        }
-    )
+    out = clean_values(df, order_by=order_by, date_format=date_format, null_tokens=null_tokens,
+                       group_by=group_by, required=required)
     out = keep_first(out, [*group_by, "title", "date_added"], order_by)
     if validate:
         from marquee.operators.quality import observe_validation

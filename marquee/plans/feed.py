@@ -15,7 +15,7 @@ from marquee.functions.nulls import null_if_token, nullify_tokens
 from marquee.functions.numbers import coerce_whole_number
 from marquee.functions.text import fill_country as fill_country_col
 from marquee.functions.text import trim_space_separators
-from marquee.operators import analytics, approx, cleaning, quality
+from marquee.operators import analytics, approx, cleaning, history, quality
 from marquee.plans import models
 from marquee.plans.tables import load
 from marquee.schema import ACCEPTED_TYPES, REQUIRED_COLUMNS, YEAR_RANGE
@@ -143,6 +143,16 @@ def reconcile_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cleaning_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that cleaning drops and every date or year it blanks, with the reason, for the supplier to correct."""
+    return history.cleaning_losses(feed(spark, tables_dir), ["row_id", "source_file", "line_no"])
+
+
+def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version of every catalogue entry over the daily drops and the days it was valid."""
+    return history.title_history(feed(spark, tables_dir))
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_not_null(_cleaned(spark, tables_dir), ["title", "country", "release_year"])
 

@@ -49,7 +49,7 @@ def _by_index(x: str, idx: str) -> str:
             + f" ELSE coalesce({', '.join(p)}) END")
 
 
-CLEANED_FEED_SQL = f"""
+_TYPED = f"""
 WITH base AS (
   SELECT * REPLACE ({', '.join(f'{_tok(c)} AS {c}' for c in _FEED_TEXT)}) FROM title_feed
 ), titled AS (
@@ -63,7 +63,8 @@ WITH base AS (
     {_year('t.release_year')} AS release_year,
     coalesce(t.country, 'Unknown') AS country)
   FROM titled t, choice c
-)
+)"""
+CLEANED_FEED_SQL = f"""{_TYPED}
 SELECT * FROM typed
 QUALIFY row_number() OVER (PARTITION BY title, date_added ORDER BY row_id) = 1
 """
@@ -125,6 +126,33 @@ RECONCILE_BY_FILE_SQL = _over_cleaned(
     "CAST(f.n - coalesce(k.n, 0) AS BIGINT) AS dropped_rows FROM "
     "(SELECT source_file, count(*) n FROM title_feed GROUP BY 1) f LEFT JOIN "
     "(SELECT source_file, count(*) n FROM cleaned GROUP BY 1) k USING (source_file)")
+CLEANING_LOSSES_SQL = f"""{_TYPED}, marked AS (
+  SELECT t.row_id, t.source_file, t.line_no, t.date_added, t.release_year,
+         {_tok('f.date_added')} AS raw_date, {_tok('f.release_year')} AS raw_year,
+         first_value(t.row_id) OVER (PARTITION BY t.title, t.date_added ORDER BY t.row_id) AS kept
+  FROM typed t JOIN title_feed f USING (row_id)
+)
+SELECT row_id, source_file, line_no, 'missing_title' AS reason, CAST(NULL AS VARCHAR) AS lost_value,
+       CAST(NULL AS BIGINT) AS kept_row_id
+FROM title_feed WHERE row_id NOT IN (SELECT row_id FROM typed)
+UNION ALL SELECT row_id, source_file, line_no, 'duplicate', NULL, kept FROM marked WHERE row_id <> kept
+UNION ALL SELECT row_id, source_file, line_no, 'bad_date', raw_date, NULL
+FROM marked WHERE row_id = kept AND date_added IS NULL AND raw_date IS NOT NULL
+UNION ALL SELECT row_id, source_file, line_no, 'bad_year', raw_year, NULL
+FROM marked WHERE row_id = kept AND release_year IS NULL AND raw_year IS NOT NULL"""
+TITLE_HISTORY_SQL = f"""{_TYPED}, states AS (
+  SELECT * FROM typed WHERE show_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY show_id, drop_date ORDER BY row_id DESC) = 1
+), compared AS (
+  SELECT *, row_number() OVER entry AS place, lag(title) OVER entry AS title0, lag(type) OVER entry AS type0,
+         lag(country) OVER entry AS country0, lag(release_year) OVER entry AS year0, lag(date_added) OVER entry AS date0
+  FROM states WINDOW entry AS (PARTITION BY show_id ORDER BY drop_date)
+)
+SELECT show_id, title, type, country, release_year, date_added, drop_date AS valid_from,
+       lead(drop_date) OVER (PARTITION BY show_id ORDER BY drop_date) AS valid_to
+FROM compared
+WHERE place = 1 OR title IS DISTINCT FROM title0 OR type IS DISTINCT FROM type0 OR country IS DISTINCT FROM country0
+   OR release_year IS DISTINCT FROM year0 OR date_added IS DISTINCT FROM date0"""
 CHECK_NOT_NULL_SQL = _over_cleaned(
     "SELECT row_id, 'title' AS column_name FROM cleaned WHERE title IS NULL UNION ALL "
     "SELECT row_id, 'country' FROM cleaned WHERE country IS NULL UNION ALL "
@@ -369,6 +397,8 @@ WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns c
 SQL_QUERY_SQL = "SELECT * FROM title_store"
 
 ORACLE_SQL: dict[str, str] = {
+    "cleaning_losses": CLEANING_LOSSES_SQL,
+    "title_history": TITLE_HISTORY_SQL,
     "check_types": CHECK_TYPES_SQL,
     "require_columns": REQUIRE_COLUMNS_SQL,
     "sql_query": SQL_QUERY_SQL,
