@@ -16,6 +16,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(where).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    where, files = _resolve(spark, path)
+    return files.exists(where)
+
+
 def write_file(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` as one UTF-8 file, replacing an older one; parent folders are created."""
     where, files = _resolve(spark, path)

@@ -2,14 +2,14 @@
 
 * :func:`start_clean_feed` cleans each arriving row and keeps, per (title,
   date_added), the first row by arrival (``landed_at``, then ``row_id``).
-  The choice is a stateful operator keyed by (title, date_added): within a
+  The choice is a streaming aggregate by (title, date_added): within a
   micro-batch the earliest arrival of a key wins, and the state store
-  remembers every key already emitted, so later arrivals are dropped even
-  when they carry a lower ``row_id``.  Rows go to a Parquet file sink, which
-  with the checkpoint makes each kept row appear exactly once across
+  remembers every key already kept, so later arrivals are dropped even
+  when they carry a lower ``row_id``.  Each micro-batch is one idempotent
+  partition write, so each kept row appears exactly once across
   restarts.  Late rows are never dropped for lateness.
 * :func:`start_store_append` appends each landed file's cleaned rows to the
-  store; each micro-batch is one idempotent partition overwrite.
+  store; each micro-batch is one idempotent partition write.
 * :func:`start_summary`, :func:`start_mart` and :func:`start_counts_by_drop`
   keep streaming aggregates in the state store and rewrite their output
   table (and the JSON report) after every micro-batch.
@@ -18,14 +18,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.functions.dates import parse_with_format
 from marquee.functions.nulls import null_if_token, nullify_tokens
@@ -35,6 +31,7 @@ from marquee.operators import analytics, cleaning
 from marquee.plans import models
 from marquee.schema import CATALOGUE_COLUMNS
 from marquee.sources import report as report_io
+from marquee.sources.files import exists
 
 STREAM_DATE_FORMAT = "MMMM d, yyyy"
 ARRIVAL_ORDER = ("landed_at", "row_id")
@@ -53,76 +50,77 @@ def clean_rows(stream: DataFrame, date_format: str = STREAM_DATE_FORMAT) -> Data
     )
 
 
-def _first_arrival(schema: T.StructType):
-    columns = schema.fieldNames()
-
-    def first(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in chunks:
-                pass
-            return
-        best = None
-        for chunk in chunks:
-            if chunk.empty:
-                continue
-            top = chunk.sort_values(list(ARRIVAL_ORDER), kind="mergesort").head(1)
-            if best is None or tuple(top.iloc[0][list(ARRIVAL_ORDER)]) < tuple(best.iloc[0][list(ARRIVAL_ORDER)]):
-                best = top
-        if best is not None:
-            state.update((True,))
-            yield best[columns]
-
-    return first
-
-
-def keep_first_arrival(cleaned: DataFrame) -> DataFrame:
-    """Per (title, date_added), the first arrival ever seen; later ones are dropped."""
-    schema = cleaned.schema
-    return cleaned.groupBy("title", "date_added").applyInPandasWithState(
-        _first_arrival(schema),
-        outputStructType=schema,
-        stateStructType="emitted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def first_arrivals(cleaned: DataFrame) -> DataFrame:
+    """Per (title, date_added), the first arrival ever seen and when it and the latest change were taken in.
+
+    A key's first row is chosen within the micro-batch that brings the key.  ``_first_batch`` is that
+    batch's time and ``_last_batch`` the latest one's; a row is new where the two are equal.
+    """
+    timed = cleaned.withColumn("_batch", F.current_timestamp())
+    return timed.groupBy(F.col("title").alias("_title"), F.col("date_added").alias("_date_added")).agg(
+        F.min_by(F.struct(*cleaned.columns), F.struct("_batch", *ARRIVAL_ORDER)).alias("_row"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
     )
 
 
 def start_clean_feed(stream: DataFrame, output_path: str, checkpoint_path: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Start the cleaning stream; kept rows are appended to the Parquet folder ``output_path``."""
-    kept = keep_first_arrival(clean_rows(stream))
+    """Start the cleaning stream; kept rows are added to the Parquet folder ``output_path``.
+
+    Each micro-batch has a partition (``batch``) of its own, so a batch repeated after a failure
+    adds nothing twice, neither here nor in streams that read the folder.
+    """
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        new = changed.where("_first_batch = _last_batch").select("_row.*")
+        _write_batch(new, output_path, checkpoint_path, batch_id)
+
     writer = (
-        kept.writeStream.format("parquet")
-        .option("path", output_path)
+        first_arrivals(clean_rows(stream))
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        .outputMode("update")
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _write_batch(rows: DataFrame, path: str, checkpoint_path: str, batch_id: int) -> None:
+    """Write ``rows`` as the partition of one micro-batch of the stream with this checkpoint.
+
+    A partition appears whole or not at all.  One that is there already belongs to a batch that is
+    repeated; it stays as it is, since a stream that reads the folder may have taken it in.
+    """
+    spark = rows.sparkSession
+    batch = f"{json.loads(spark.read.text(f'{checkpoint_path}/metadata').first()[0])['id']}-{batch_id}"
+    if exists(spark, f"{path}/batch={batch}"):
+        # Computed all the same: the state store moves on with every batch.
+        rows.write.format("noop").mode("overwrite").save()
+        return
+    (
+        rows.withColumn("batch", F.lit(batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
+    )
+
+
 def start_store_append(stream: DataFrame, store_path: str, checkpoint_path: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append each landed file's own cleaned rows to the store at ``store_path``.
 
     A file's rows must arrive together (one landed file per source file, as
     file sources deliver them), since each file is cleaned on its own within
-    the micro-batch that brings it.  Each micro-batch writes the partition of its own with dynamic
-    overwrite, so a batch replayed after a restart replaces its own rows
-    instead of adding them again; the checkpoint records which files were
-    stored.  The partition also names the stream by the id in its
+    the micro-batch that brings it.  Each micro-batch writes a partition of
+    its own, so a batch replayed after a restart adds nothing twice; the
+    checkpoint records which files were stored.  The partition also names the stream by the id in its
     checkpoint, so another stream into the same store replaces nothing.
     """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = json.loads(batch.sparkSession.read.text(f"{checkpoint_path}/metadata").first()[0])["id"]
         cleaned = cleaning.clean_titles(batch, group_by=["source_file"], validate=False)
-        (
-            cleaned.select(*CATALOGUE_COLUMNS, F.lit(f"{stream_id}-{batch_id}").alias("batch"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(store_path)
-        )
+        _write_batch(cleaned.select(*CATALOGUE_COLUMNS), store_path, checkpoint_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint_path)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -122,6 +122,26 @@ def test_stream_restarts_add_nothing_twice(spark, scratch):
     assert feed_stream.read_stored(spark, store_path).count() == per_file
 
 
+def test_a_repeated_stream_batch_adds_nothing_and_keeps_its_state(spark, scratch):
+    feed = spark.createDataFrame(feed_rows(), FEED)
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+
+    def run():
+        source = spark.readStream.schema(feed.schema).parquet(landing)
+        feed_stream.start_clean_feed(source, out, ckpt).awaitTermination()
+        return sorted(r.row_id for r in spark.read.parquet(out).collect())
+
+    feed.write.parquet(landing)
+    kept = run()
+    files = spark.read.parquet(out).inputFiles()
+    # As after a failure between the write and its commit: the batch is written but not marked as done.
+    os.remove(os.path.join(ckpt, "commits", "0"))
+    os.remove(os.path.join(ckpt, "commits", ".0.crc"))
+    assert run() == kept and spark.read.parquet(out).inputFiles() == files
+    feed.withColumn("row_id", F.col("row_id") + 1000).write.mode("append").parquet(landing)
+    assert run() == kept
+
+
 def test_replay_keeps_every_days_report(spark, scratch):
     # Made-up feed; the third day has no titles.
     feed = spark.createDataFrame(feed_rows(n_days=4), FEED)
