@@ -64,8 +64,13 @@ def top_values(df: DataFrame, column: str, k: int = 10, count_col: str = "n",
     """
     src = df if keep_null else df.where(F.col(column).isNotNull())
     counter = F.count("*") if count_of is None else F.count(count_of)
+    return largest_counts(src.groupBy(column).agg(counter.alias(count_col)), column, k, count_col, rank_col)
+
+
+def largest_counts(counts: DataFrame, column: str, k: int = 10, count_col: str = "n", rank_col: str | None = "rank") -> DataFrame:
+    """The ``k`` values of ``column`` with the largest counts, one row per value given; null ranks after equal counts."""
     order = [F.col(count_col).desc(), F.col(column).asc_nulls_last()]
-    top = src.groupBy(column).agg(counter.alias(count_col)).orderBy(*order).limit(k)
+    top = counts.orderBy(*order).limit(k)
     if rank_col is None:
         return top
     # The window sees at most k rows, after the limit.

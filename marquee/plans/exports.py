@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import cleaning
-from marquee.plans.tables import table_path
-from marquee.schema import EXPORT_COLUMNS
+from marquee.plans import jobs
+from marquee.plans.tables import load, table_path
+from marquee.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
 from marquee.sources import csv
 from marquee.workspace import materialize, new_run_folder
 
@@ -57,6 +58,16 @@ def clean_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_titles(_reported_scan(spark, tables_dir).rows, order_by=("file_name", "record_no"))
 
 
+def import_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after every readable export file was cleaned on its own and appended; failed files are reported."""
+    recs = records(spark, tables_dir)
+    status = materialize(csv.file_status(recs, required=REQUIRED_COLUMNS))
+    report_failed_files(spark, csv.failed_files(status))
+    rows = csv.rows_of_files(recs, status).withColumnRenamed("cast", "cast_members")
+    folder = new_run_folder(spark, "import_export_files")
+    return jobs.import_files(csv.readable_files(status), rows, load(spark, tables_dir, "title_store"), folder)
+
+
 def failed_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per export file that does not parse, with the reason."""
     return scan(spark, tables_dir).failures

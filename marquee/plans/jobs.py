@@ -13,6 +13,10 @@ restarted run skips finished tasks and repeats no side effect.
 ``daily_replay`` appends one cleaned drop day at a time; each day is a
 partition written with dynamic overwrite and recorded in a ledger, so a
 replay that stops and resumes stores every day exactly once.
+``import_files`` does the same for delivered files.
+
+``merge_catalogue`` brings a stored table up to date with the latest delivery
+of each entry.
 """
 
 from __future__ import annotations
@@ -65,6 +69,12 @@ def stored_top_countries(stored: DataFrame, k: int = 10) -> DataFrame:
     return analytics.top_values(stored, "country", k=k, count_col="title_count", count_of="title", keep_null=True)
 
 
+def show_top_countries(stored: DataFrame) -> None:
+    """Print the stored top ten, one country per line."""
+    for row in stored_top_countries(stored).collect():
+        print(f"{row['rank']:>2}  {row['country']}  {row['title_count']}")
+
+
 def examples_step(spark: SparkSession, store_path: str) -> dict[str, DataFrame]:
     """The example queries over the stored table, each logged with its row count."""
     out = {}
@@ -100,8 +110,7 @@ def run_daily_job(
     export_step(cleaned, outputs.csv_path)
     stored = store_step(cleaned, outputs.store_path, mode)
     report_step(cleaned, outputs.report_path)
-    for row in stored_top_countries(stored).collect():
-        print(f"{row['rank']:>2}  {row['country']}  {row['title_count']}")
+    show_top_countries(stored)
     if show_examples:
         examples_step(spark, outputs.store_path)
     return stored
@@ -201,22 +210,50 @@ def scheduled_daily_run(
     )
 
 
-# --- replaying drop days ----------------------------------------------------
+# --- replaying drop days and importing files --------------------------------
 
-DAY_COLUMN = "stored_day"
-BASE_DAY = "initial"
+PART_COLUMN = "stored_part"
+BASE_PART = "initial"
 
 
 def replay_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The replay store's catalogue rows (every day partition and the initial rows)."""
+    """The replay store's catalogue rows (every partition and the initial rows)."""
     return spark.read.parquet(store_path).select(*CATALOGUE_COLUMNS)
 
 
-def _stored_days(spark: SparkSession, ledger_path: str) -> DataFrame | None:
+def _start_store(initial: DataFrame, store_path: str) -> None:
+    """Make ``initial`` the first partition of the store, unless there is one already."""
+    if store.table_schema(initial.sparkSession, store_path) is None:
+        initial.select(*CATALOGUE_COLUMNS).withColumn(PART_COLUMN, F.lit(BASE_PART)).write.mode(
+            "overwrite").partitionBy(PART_COLUMN).parquet(store_path)
+
+
+def _pending(groups: DataFrame, key: str, folder: str) -> DataFrame:
+    """The ``groups`` that the ledger in ``folder`` does not list."""
     try:
-        return spark.read.parquet(ledger_path)
+        done = groups.sparkSession.read.parquet(f"{folder}/ledger")
     except AnalysisException:
-        return None
+        return groups
+    return groups.join(done.select(key), key, "left_anti")
+
+
+def _store_groups(groups: DataFrame, cleaned: DataFrame, key: str, folder: str, write_outputs: bool = True) -> None:
+    """Store each group's cleaned rows, write its CSV folder and report, then list it in the ledger.
+
+    Every group has partitions of its own, so one that is repeated replaces only itself.
+    """
+    (
+        cleaned.select(*CATALOGUE_COLUMNS, F.concat(F.lit(f"{key}-"), F.col(key).cast("string")).alias(PART_COLUMN))
+        .hint("rebalance", PART_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PART_COLUMN)
+        .parquet(f"{folder}/store")
+    )
+    if write_outputs:
+        write_csv(cleaned.hint("rebalance", key), f"{folder}/csv", partition_by=key)
+        report_io.write_reports_json(analytics.reports_for_groups(groups, cleaned, [key]), f"{folder}/reports", key)
+    groups.write.mode("append").parquet(f"{folder}/ledger")
 
 
 def daily_replay(
@@ -238,16 +275,8 @@ def daily_replay(
     early, as an interrupted replay would.  With ``write_day_outputs`` each
     day also gets its CSV folder and JSON report.
     """
-    store_path, ledger_path = f"{folder}/store", f"{folder}/ledger"
-    try:
-        spark.read.parquet(store_path).schema
-    except AnalysisException:
-        initial.select(*CATALOGUE_COLUMNS).withColumn(DAY_COLUMN, F.lit(BASE_DAY)).write.mode(
-            "overwrite").partitionBy(DAY_COLUMN).parquet(store_path)
-    days = feed.select("drop_date").distinct()
-    done = _stored_days(spark, ledger_path)
-    if done is not None:
-        days = days.join(done.select("drop_date"), "drop_date", "left_anti")
+    _start_store(initial, f"{folder}/store")
+    days = _pending(feed.select("drop_date").distinct(), "drop_date", folder)
     pending = [r["drop_date"] for r in days.orderBy("drop_date").collect()]
     step = days_per_job or max(len(pending), 1)
     for job, start in enumerate(range(0, len(pending), step)):
@@ -256,20 +285,51 @@ def daily_replay(
         chunk = pending[start:start + step]
         rows = feed.where(F.col("drop_date").isin(chunk))
         cleaned = materialize(cleaning.clean_titles(rows, group_by=["drop_date"], validate=False))
-        (
-            cleaned.select(*CATALOGUE_COLUMNS, F.col("drop_date").cast("string").alias(DAY_COLUMN))
-            .hint("rebalance", DAY_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY_COLUMN)
-            .parquet(store_path)
-        )
-        if write_day_outputs:
-            write_csv(cleaned.hint("rebalance", "drop_date"), f"{folder}/csv", partition_by="drop_date")
-            reports = analytics.reports_for_groups(spark.createDataFrame([(d,) for d in chunk], "drop_date date"), cleaned, ["drop_date"])
-            report_io.write_reports_json(reports, f"{folder}/reports", "drop_date")
-        spark.createDataFrame([(d,) for d in chunk], "drop_date date").write.mode("append").parquet(ledger_path)
-    return replay_store(spark, store_path)
+        _store_groups(spark.createDataFrame([(d,) for d in chunk], "drop_date date"), cleaned, "drop_date", folder, write_day_outputs)
+    return replay_store(spark, f"{folder}/store")
+
+
+def import_files(files: DataFrame, rows: DataFrame, initial: DataFrame, folder: str) -> DataFrame:
+    """Clean each delivered file on its own and append it to a store that starts as ``initial``.
+
+    ``files`` names the files in ``file_name``; ``rows`` holds their rows with ``record_no`` for the
+    order in the file.  All pending files run as one job; each gets its CSV folder and JSON report
+    in ``folder``.  Files listed in the ledger are left alone and a repeated one replaces itself, so a
+    run that stops and resumes skips none and stores none twice.  Prints the stored top ten.
+    """
+    _start_store(initial, f"{folder}/store")
+    pending = materialize(_pending(files.select("file_name"), "file_name", folder))
+    cleaned = materialize(cleaning.clean_titles(
+        rows.join(pending, "file_name", "left_semi"), order_by=("record_no",), group_by=["file_name"], validate=False))
+    _store_groups(pending, cleaned, "file_name", folder)
+    stored = replay_store(files.sparkSession, f"{folder}/store")
+    show_top_countries(stored)
+    return stored
+
+
+# --- merging corrections ------------------------------------------------------
+
+def merge_catalogue(feed: DataFrame, store_path: str, unmatched_path: str) -> DataFrame:
+    """Replace the stored rows of every delivered ``show_id`` by its latest cleaned row; return the table.
+
+    The latest row has the highest (``drop_date``, ``row_id``).  An entry that the table lacks is added;
+    stored rows of other entries, or without a ``show_id``, stay.  Delivered rows without a ``show_id``
+    match nothing: they are written to ``unmatched_path`` and their number is logged.  Merging the same feed
+    again changes nothing.  The table before the merge is kept beside the new one.
+    """
+    spark = feed.sparkSession
+    rows = materialize(cleaning.clean_values(feed))
+    rows.where("show_id is null").write.parquet(unmatched_path)
+    unmatched = spark.read.parquet(unmatched_path).count()
+    if unmatched:
+        logger.warning("%d delivered rows have no show_id; they are in %s", unmatched, unmatched_path)
+    latest = cleaning.keep_first(rows.where("show_id is not null"), ["show_id"], [F.desc("drop_date"), F.desc("row_id")])
+    table = store.read_table(spark, store_path)
+    others = table.join(latest.select("show_id"), "show_id", "left_anti").select(*table.columns)
+    current = store.align_to_schema(latest.select(*CATALOGUE_COLUMNS), table.schema)
+    before = store.exchange_table(others.unionByName(current), store_path)
+    logger.info("the table before the merge is in %s", before)
+    return store.read_table(spark, store_path)
 
 
 def copy_table(df: DataFrame, path: str) -> str:

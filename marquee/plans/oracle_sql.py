@@ -378,6 +378,13 @@ STREAM_STORE_APPEND_SQL = (
     f"WITH per_file AS ({_cleaned_by('source_file', 'row_id', fixed_long_date=False)}) "
     f"SELECT {_CATALOGUE} FROM title_store UNION ALL SELECT {_CATALOGUE} FROM per_file")
 
+STREAM_TOP_COUNTRIES_STORED_SQL = _top(f"({STREAM_STORE_APPEND_SQL})", "count(title)", "title_count", keep_null=True)
+MERGE_CATALOGUE_SQL = f"""{_TYPED}, latest AS (
+  SELECT * FROM typed WHERE show_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY drop_date DESC NULLS LAST, row_id DESC) = 1)
+SELECT {_CATALOGUE} FROM latest
+UNION ALL SELECT {_CATALOGUE} FROM title_store s WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.show_id = s.show_id)"""
+
 _REQUIRED = "('title', 'date_added', 'release_year', 'country', 'type')"
 CHECK_TYPES_SQL = f"""
 SELECT table_name, column_name, expected_type, actual_type FROM (
@@ -397,6 +404,9 @@ WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns c
 SQL_QUERY_SQL = "SELECT * FROM title_store"
 
 ORACLE_SQL: dict[str, str] = {
+    "merge_catalogue": MERGE_CATALOGUE_SQL,
+    "report_json_by_drop": REPORTS_BY_DROP_SQL,
+    "stream_top_countries_stored": STREAM_TOP_COUNTRIES_STORED_SQL,
     "cleaning_losses": CLEANING_LOSSES_SQL,
     "title_history": TITLE_HISTORY_SQL,
     "check_types": CHECK_TYPES_SQL,

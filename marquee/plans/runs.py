@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import analytics, cleaning
-from marquee.plans import jobs, models
+from marquee.plans import feed, jobs, models
 from marquee.plans.tables import load
 from marquee.schema import CATALOGUE_COLUMNS
 from marquee.sources import report as report_io
@@ -127,6 +127,20 @@ def reports_by_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports
 
 
+def report_json_by_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each drop day's report read back from its JSON file."""
+    folder = new_run_folder(spark, "report_json_by_drop")
+    report_io.write_reports_json(feed.reports_by_drop(spark, tables_dir), f"{folder}/reports", "drop_date")
+    return report_io.read_reports_json(spark, f"{folder}/reports", "drop_date", "date")
+
+
+def merge_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after the latest delivery of each entry has replaced its stored rows."""
+    folder = new_run_folder(spark, "merge_catalogue")
+    path = _store_copy(spark, tables_dir, folder)
+    return jobs.merge_catalogue(load(spark, tables_dir, "title_feed"), path, f"{folder}/without_show_id")
+
+
 def table_write_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store mode applied to a fresh copy of the stored table: outcome and sizes.
 

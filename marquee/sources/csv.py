@@ -102,11 +102,12 @@ def file_status(
     file_col: str = "file_name",
     number_col: str = "record_no",
     text_col: str = "text",
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """One row per file: its parsed header and why it fails (null when it parses).
 
     A file fails when it has no header record, its header has no named
-    field, or a record has more fields than its header.  The widest record
+    field or lacks one of ``required``, or a record has more fields than its header.  The widest record
     per file is a partial aggregate, so a very large file is reduced in every
     task before the shuffle.  The result has one small row per file.
     """
@@ -119,11 +120,13 @@ def file_status(
         .agg(F.max(F.size(parse_record(F.col(text_col)))).alias("_widest"))
     )
     named = F.filter(F.col("_header"), lambda h: h != F.lit(""))
+    missing = F.array_except(F.array(*map(F.lit, required)).cast("array<string>"), F.col("_header"))
     return headers.join(widths, F.col("_file") == F.col("_wfile"), "full").select(
         F.coalesce("_file", "_wfile").alias("_file"),
         "_header",
         F.when(F.col("_header").isNull(), F.lit("file has no header record"))
         .when(F.size(named) == 0, F.lit("header has no field names"))
+        .when(F.size(missing) > 0, F.concat(F.lit("header lacks "), F.array_join(missing, ", ")))
         .when(F.col("_widest") > F.size("_header"),
               F.format_string("a record has %d fields, the header has %d", F.col("_widest"), F.size("_header")))
         .alias("_reason"),
@@ -137,6 +140,11 @@ def failed_files(status: DataFrame, file_col: str = "file_name") -> DataFrame:
     )
 
 
+def readable_files(status: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """(file_name) for every file of a :func:`file_status` table that parses, files without rows too."""
+    return status.where(F.col("_reason").isNull()).select(F.col("_file").alias(file_col))
+
+
 def rows_of_files(
     records: DataFrame,
     status: DataFrame,

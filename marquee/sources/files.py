@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file or folder ``source`` the name ``target``, which must be free."""
+    where, files = _resolve(spark, source)
+    to, _ = _resolve(spark, target)
+    if files.exists(to) or not files.rename(where, to):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_file(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` as one UTF-8 file, replacing an older one; parent folders are created."""
     where, files = _resolve(spark, path)

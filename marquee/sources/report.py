@@ -68,6 +68,12 @@ def write_reports_json(reports: DataFrame, path: str, key: str) -> None:
     )
 
 
+def read_reports_json(spark: SparkSession, path: str, key: str, key_type: str) -> DataFrame:
+    """Parse the files of :func:`write_reports_json`: one row per file with ``key`` and the report's fields."""
+    files = spark.read.schema(f"value string, `{key}` {key_type}").text(path, wholetext=True)
+    return files.select(key, F.from_json("value", REPORT_SCHEMA).alias("r")).select(key, "r.*")
+
+
 def read_report_json(spark: SparkSession, path: str) -> DataFrame:
     """Parse a written report back into a one-row typed DataFrame."""
     text = spark.read.text(path, wholetext=True)

@@ -13,6 +13,7 @@ Every mode creates a missing table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.sources.files import qualified_path
+from marquee.sources.files import move, qualified_path
 
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 DEFAULT_VIEW = "titles"
@@ -105,6 +106,25 @@ def write_table(df: DataFrame, path: str, mode: str = "replace", columns: Sequen
         raise
 
 
+def exchange_table(df: DataFrame, path: str) -> str:
+    """Replace the table at ``path`` by ``df``, which may be computed from that table.
+
+    The new table is written whole beside the old one before it takes its name, so a run that fails
+    leaves the old one as it was.  The old table is kept; its new path is returned.  On object stores
+    a rename copies the files, and readers may find no table while it lasts.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    written, before = f"{path.rstrip('/')}.new-{run}", f"{path.rstrip('/')}.before-{run}"
+    df.write.parquet(written)
+    move(spark, path, before)
+    try:
+        move(spark, written, path)
+    except Exception:
+        move(spark, before, path)
+        raise
+    return before
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The whole stored table, columns and types as stored."""
     return spark.read.parquet(path)

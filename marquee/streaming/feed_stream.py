@@ -10,7 +10,7 @@
   restarts.  Late rows are never dropped for lateness.
 * :func:`start_store_append` appends each landed file's cleaned rows to the
   store; each micro-batch is one idempotent partition write.
-* :func:`start_summary`, :func:`start_mart` and :func:`start_counts_by_drop`
+* :func:`start_summary`, :func:`start_mart`, :func:`start_top_countries` and :func:`start_counts_by_drop`
   keep streaming aggregates in the state store and rewrite their output
   table (and the JSON report) after every micro-batch.
 """
@@ -184,6 +184,24 @@ def start_mart(kept: DataFrame, mart_path: str, checkpoint_path: str, available_
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def start_top_countries(stored: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the ten countries with most titles in a growing store current.
+
+    ``stored`` streams the folder that :func:`start_store_append` writes, rows stored earlier included.
+    The state holds one count per country; the table of the ten is replaced after each micro-batch.
+    """
+
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        analytics.largest_counts(counts, "country", count_col="title_count").write.mode("overwrite").parquet(table_path)
+
+    writer = (
+        stored.groupBy("country").agg(F.count("title").alias("title_count"))
+        .writeStream.outputMode("complete").foreachBatch(publish)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def utc_date(ts: F.Column) -> F.Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
