@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ class UnitEncoder:
         self._known: dict[str, int] = {}
         self._ids, self._ends = array("i"), array("q", [0])
 
-    def encode_units(self, units: list[str]) -> list[list[int]]:
+    def encode_units(self, units: list[str]) -> list[Sequence[int]]:
         """Ids of distinct units."""
         raise NotImplementedError
 
@@ -56,12 +57,14 @@ class UnitEncoder:
         known = self._known
         places = np.fromiter(map(known.get, units, repeat(-1)), np.int64, len(units))
         missing = np.flatnonzero(places < 0).tolist()
-        new = list(dict.fromkeys(units[i] for i in missing))
-        for unit, ids in zip(new, self.encode_units(new), strict=True):
-            known[unit] = len(known)
-            self._ids.extend(ids)
-            self._ends.append(len(self._ids))
-        places[missing] = [known[units[i]] for i in missing]
+        unmet = [units[i] for i in missing]
+        new = list(dict.fromkeys(unmet))
+        found = self.encode_units(new)
+        known.update(zip(new, count(len(known))))
+        lengths = np.fromiter(map(len, found), np.int64, len(new))
+        self._ends.frombytes((self._ends[-1] + np.cumsum(lengths)).tobytes())
+        self._ids.extend(chain.from_iterable(found))
+        places[missing] = [known[u] for u in unmet]
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,30 +129,33 @@ class LibraryEncoder(UnitEncoder):
             + (f"[0-9]|[^ \n{_LETTERS}0-9]+" if self._lower else f" ?[0-9]+| ?[^ \n{_LETTERS}0-9]+|[ \n]+(?![^ \n])|[ \n]+")
         ).findall
         self._simple = re.compile("[\n -~À-ÿ]*").fullmatch
-        self._word_ids: dict[str, list[int]] = {}
+        self._word_ids: dict[str, tuple[int, ...]] = {}
         # Byte-level models show each byte as a printable character.
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         self._bytes = {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in shown)}
+        self._hidden = re.compile("[\nÀ-ÿ]+")
 
     def _forget(self) -> None:
         super()._forget()
         self._word_ids = {}
 
-    def encode_units(self, units: list[str]) -> list[list[int]]:
-        known, tokenize, shown = self._word_ids, self._model.tokenize, self._bytes
-        found = []
-        for unit in units:
-            if not self._simple(unit):
-                found.append(self.encode_text(unit))
-                continue
-            ids: list[int] = []
-            for word in self._words(unit.lower() if self._lower else unit):
-                own = known.get(word)
-                if own is None:
-                    known[word] = own = [t.id for t in tokenize(word.encode().decode("latin-1").translate(shown))]
-                ids += own
-            found.append(ids)
-        return found
+    def _shown(self, words: list[str]) -> list[str]:
+        """The words as byte-level models show them, changed in one go."""
+        text = "\0".join(words).replace(" ", chr(self._bytes[32]))
+        return self._hidden.sub(lambda m: m[0].encode().decode("latin-1").translate(self._bytes), text).split("\0")
+
+    def encode_units(self, units: list[str]) -> list[Sequence[int]]:
+        if not units:
+            return []
+        known, tokenize = self._word_ids, self._model.tokenize
+        all_simple = self._simple("".join(units))
+        cut = [self._words(u.lower() if self._lower else u) if all_simple or self._simple(u) else None for u in units]
+        new = list(set(chain.from_iterable(filter(None, cut))).difference(known))
+        known.update((word, tuple([t.id for t in tokenize(shown)])) for word, shown in zip(new, self._shown(new)))
+        return [
+            self.encode_text(unit) if words is None else known[words[0]] if len(words) == 1 else tuple(chain.from_iterable([known[w] for w in words]))
+            for unit, words in zip(units, cut)
+        ]
 
     def encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
