@@ -119,6 +119,19 @@ def test_near_copies_are_the_pairs_above_the_threshold(spark):
     assert found == {i: i - (i % 3 == 1) for i in range(90)}
 
 
+def test_near_copies_are_found_among_many_that_share_a_passage(spark):
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(n)]
+    passage, rows = words(330), []
+    for i in range(1500):
+        rows.append((i, " ".join(passage + words(70))))
+    for i in range(60):  # similarity 0.82 or more, three quarters of the joint shingles from the passage
+        own = words(70)
+        rows += [(10_000 + 2 * i + k, " ".join(passage + own[:32] + words(38))) for k in range(2)]
+    found = {r.doc_id: r.class_id for r in near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    assert found == {i: i - i % 2 if i >= 10_000 else i for i, _ in rows}
+
+
 def test_personal_data_without_exact_form_is_found_too(spark):
     text = "call (212) 555-0142 or +1 (212) 555-0199, host 10.0.0.300, on 2021-03-04 at 10:30"  # made up
     spans = {text[s:e]: (k, c) for s, k, e, c in personal_data.find_spans(text, _span_model())}
