@@ -27,9 +27,12 @@ PATTERNS = {
 WINDOW = 20
 CANDIDATE = f"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Character classes: the strings that they take, their alphabet and the least entropy in bits of a secret's window.
+#: With letters of one case, a letter and a digit must touch, as names with a date or a number do not count.
 CLASSES = (
     ("^[0-9A-Fa-f]+$", "0123456789abcdef", 3.0),
     ("^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=", 3.8),
+    ("^(?=.*([0-9][a-z]|[a-z][0-9]))[^A-Z]+$", "abcdefghijklmnopqrstuvwxyz0123456789+/-_=", 3.5),
+    ("^(?=.*([0-9][A-Z]|[A-Z][0-9]))[^a-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/-_=", 3.4),
 )
 #: Strings that look random but are known not to be secret.
 ALLOWED = (

@@ -163,6 +163,13 @@ def test_random_strings_are_secrets_unless_allowed(spark):
     assert [[s.kind for s in r.spans] for r in rows] == [["entropy"], [], [], ["assign"]]
 
 
+def test_random_strings_of_one_letter_case_are_secrets(spark):
+    # Made-up strings, none of them a credential.
+    texts = ["key q8zr2lmx0vtb7ncy5wpd9khj here", "key Q7ZR2LMX3VTB6NCY5WPD4KHJ here", "see zzzz1111zzzz1111zzzz1111", "some-long-file-name-of-2021-03-04"]
+    rows = secret_scan.find_secrets(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start, s.end) for s in r.spans] for r in rows] == [[("entropy", 4, 28)], [("entropy", 4, 28)], [], []]
+
+
 def test_toxicity_of_documents_held_out(spark):
     rng = random.Random(6)
     words = ["".join(rng.choice("abcdefg") for _ in range(4)) for _ in range(200)]
