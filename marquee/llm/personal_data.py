@@ -212,9 +212,13 @@ def find_spans(text: str, model: SpanModel) -> list[tuple[int, int, int, bool]]:
             continue
         while i < len(certain) and certain[i][2] <= start:
             i += 1
-        near = [s for s in certain[i : i + 64] if s[0] < end and s[2] > start]
         # What is certain splits the field; the model decides on the rest.
-        edges = [start, *(x for s in near for x in (s[0], s[2])), end]
+        edges, k = [start], i
+        while k < len(certain) and certain[k][0] < end:
+            if certain[k][2] > start:
+                edges += certain[k][0], certain[k][2]
+            k += 1
+        edges.append(end)
         for a, b in zip(edges[::2], edges[1::2]):
             if b - a >= 6:
                 cue = _CUE.search(text, max(0, a - 24), a)

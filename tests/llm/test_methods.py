@@ -138,6 +138,12 @@ def test_personal_data_without_exact_form_is_found_too(spark):
     assert spans["+1 (212) 555-0199"] == (3, True) and spans["(212) 555-0142"] == (3, False) and len(spans) == 2
 
 
+def test_long_runs_of_addresses_are_split_to_the_end():
+    text = " ".join(f"10.20.{i}.{200 - i}" for i in range(100))  # made up
+    spans = personal_data.find_spans(text, _span_model())
+    assert [text[s:e] for s, _, e, _ in spans] == text.split() and all(c for *_, c in spans)
+
+
 def _span_model():
     model = personal_data.SpanModel()
     model.weights.update(personal_data.trained_weights())
