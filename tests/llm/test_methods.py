@@ -119,6 +119,16 @@ def test_near_copies_are_the_pairs_above_the_threshold(spark):
     assert found == {i: i - (i % 3 == 1) for i in range(90)}
 
 
+def test_shingle_weights_do_not_depend_on_the_tasks(spark, scratch):
+    docs = spark.createDataFrame([(i, f"own{i} a{i} b{i} c{i} d{i}" + " five words that many share" * (i % 10 == 0)) for i in range(200)], "doc_id long, text string")
+    found = []
+    for tasks in (1, 50):
+        weights = near_dedup.frequent_shingles(docs.repartition(tasks), f"file://{scratch}/{tasks}")
+        shingles, counts, _, _ = near_dedup.shingle_counts(["five words that many share", "rare words that nobody has"])
+        found.append(weights.log(shingles, counts).tolist())
+    assert found[0] == found[1] and found[0][0] < found[0][1]
+
+
 def test_near_copies_are_found_among_many_that_share_a_passage(spark):
     rng = random.Random(8)
     words = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(n)]
