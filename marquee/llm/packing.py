@@ -28,7 +28,7 @@ from marquee.llm.tokenizing import STEP_BYTES, library_encoder
 #: Sizes that large pieces are rounded to.
 GROUPS = 512
 #: Pieces up to this part of a sequence are small; each part is tried and the shortest plan wins.
-SMALL = (1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)
+SMALL = (1 / 16, 1 / 8, 1 / 4, 1 / 2)
 
 
 @dataclass

@@ -72,6 +72,11 @@ def test_plans_come_close_to_the_least_possible():
     assert plan.count <= 1.01 * lengths.sum() / 1024
 
 
+def test_full_pieces_take_one_sequence_each_in_every_plan():
+    for small in packing.SMALL:
+        assert packing.plan_sequences({1024: 5, 600: 2, 400: 2}, 1024, small=small).count == 7
+
+
 def test_damaged_archives_lose_only_what_is_damaged():
     import zlib
 
