@@ -17,10 +17,12 @@ from marquee.llm.near_dedup import find_near_copies
 from marquee.llm.packing import pack
 from marquee.llm.personal_data import KINDS, find_personal_data
 from marquee.llm.piece_encoding import decode_pieces, encode_pieces
+from marquee.llm.quality import score_quality
 from marquee.llm.secret_scan import PATTERNS, find_secrets
-from marquee.llm.tables import run_folder
+from marquee.llm.tables import run_folder, stored
 from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.toxicity import score_toxicity
+from marquee.llm.vector_codes import compress_vectors
 from marquee.llm.warc import read_archives, write_archives
 
 #: Id that ends a document.
@@ -28,6 +30,8 @@ END_ID = 2
 SEQUENCE_LENGTH = 1024
 #: Documents from this score on are toxic.
 TOXIC = 0.7
+#: Documents from this score on are good.
+GOOD = 0.5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,8 +106,29 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *_counted(tuple(PATTERNS)), F.sha2(_listed("spans", "s.kind != 'entropy'"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
 
 
+def _held_out() -> Column:
+    """Whether a document's labels are kept for measuring and never learnt from: a third of all."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of every document, learnt from two thirds of the labels."""
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
-    scored = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
-    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "spans")
+    scored = score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~_held_out()))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "spans")
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of every document, learnt from two thirds of the labels."""
+    scored = score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~_held_out()))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes and errors of all embeddings, the error per label, and a digest of the codebooks."""
+    codes, books = compress_vectors(_table(spark, folder, "embeddings"), keep=("label",))
+    if books is not None:
+        codes = stored(codes, run_folder(spark, "vector-codes"))
+    sums = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    digest = F.lit(books and books.sha256()).cast("string").alias("codebooks_sha256")
+    return codes.join(sums, F.expr("label <=> of")).select("vec_id", code.alias("code"), "error", "label_error", digest)
