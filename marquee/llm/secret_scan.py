@@ -39,7 +39,7 @@ ALLOWED = (
     "(?i)example|sample|placeholder|changeme|dummy",
     "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     "^[0-9]+$",
-    "^[A-Za-z]*([+/_=-]+[A-Za-z]*)*$",
+    "^[A-Za-z+/_=-]*$",
 )
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
@@ -63,20 +63,22 @@ def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
 def window_entropy(value: Column, alphabet: str) -> Column:
     """The highest Shannon entropy, in bits, of any ``WINDOW`` characters in a row."""
     terms = F.array(*(F.lit(n * log2(n) if n else 0.0) for n in range(WINDOW + 1)))
-    place = lambda i: F.instr(F.lit(alphabet), F.substring(value, i, F.lit(1)))
+    # Each character's place in the alphabet, and that of the one that leaves the window when it enters.
+    places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(alphabet), c))
+    steps = F.arrays_zip(places.alias("enters"), F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), places), 1, F.length(value)).alias("leaves"))
 
-    def slide(state: Column, i: Column) -> Column:
-        enters, leaves = place(i), F.when(i > WINDOW, place(i - WINDOW)).otherwise(0)
+    def slide(state: Column, step: Column) -> Column:
+        enters, leaves, i = step["enters"], step["leaves"], state["i"] + 1
         count = lambda p: F.when(p > 0, F.get(state["counts"], p - 1)).otherwise(0)
         same = enters == leaves
         change = lambda p, by: F.when(same | (p == 0), 0.0).otherwise(F.get(terms, count(p) + by) - F.get(terms, count(p)))
         total = state["total"] + change(enters, 1) + change(leaves, -1)
         counts = F.when(same, state["counts"]).otherwise(F.transform(state["counts"], lambda n, k: n + (k + 1 == enters).cast("int") - (k + 1 == leaves).cast("int")))
         least = F.when(i >= WINDOW, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+        return F.struct(i.alias("i"), counts.alias("counts"), total.alias("total"), least.alias("least"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"), F.lit(WINDOW * log2(WINDOW)).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda s: log2(WINDOW) - s["least"] / WINDOW)
+    start = F.struct(F.lit(0).alias("i"), F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("total"), F.lit(WINDOW * log2(WINDOW)).alias("least"))
+    return F.aggregate(steps, start, slide, lambda s: log2(WINDOW) - s["least"] / WINDOW)
 
 
 def is_random(value: Column) -> Column:
