@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice, takewhile
 from math import exp, log
 
 import pyarrow as pa
@@ -26,7 +27,10 @@ KINDS = ("email", "ip", "card", "phone")
 #: Tokens in an entity at most.
 LONGEST = 12
 
-_FIELD = re.compile(r"[^\s@]*@[^\s@]*(?:@[^\s@]*)*|[+(0-9][0-9 ().+-]*")
+#: Characters in an e-mail address at most, by the standard.
+ADDRESS = 254
+
+_NUMBERS = re.compile(r"[+(0-9][0-9 ().+-]*")
 _AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _NUMERIC = re.compile(r"[+0-9][0-9 ().+-]*")
@@ -75,6 +79,19 @@ def certain_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _fields(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of what may hold an entity, in order: the surroundings of at-signs, and runs of digits and their signs."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        before, after = text[max(end, at - ADDRESS) : at], text[at : at + ADDRESS]
+        start = at - (len(before.split()[-1]) if before and not before[-1].isspace() else 0)
+        yield from (m.span() for m in _NUMBERS.finditer(text, end, start))
+        end = at + len(after.split(None, 1)[0])
+        yield start, end
+        at = text.find("@", end)
+    yield from (m.span() for m in _NUMBERS.finditer(text, end))
+
+
 def _features(value: str, cue: str, joined: bool) -> list[str]:
     """What a whole segment looks like."""
     groups = re.findall("[0-9]+", value)
@@ -206,20 +223,17 @@ def find_spans(text: str, model: SpanModel) -> list[tuple[int, int, int, bool]]:
     certain = certain_spans(text)
     found = [(*s, True) for s in certain]
     i = 0
-    for field in _FIELD.finditer(text):
-        start, end = field.span()
+    for start, end in _fields(text):
         if end - start < 6:
             continue
         while i < len(certain) and certain[i][2] <= start:
             i += 1
         # What is certain splits the field; the model decides on the rest.
-        edges, k = [start], i
-        while k < len(certain) and certain[k][0] < end:
-            if certain[k][2] > start:
-                edges += certain[k][0], certain[k][2]
-            k += 1
-        edges.append(end)
-        for a, b in zip(edges[::2], edges[1::2]):
+        free, rest = start, []
+        for at, _, to in takewhile(lambda s: s[0] < end, islice(certain, i, None)):
+            rest.append((free, at))
+            free = max(free, to)
+        for a, b in [*rest, (free, end)]:
             if b - a >= 6:
                 cue = _CUE.search(text, max(0, a - 24), a)
                 found += [(a + s, k, a + e, False) for s, k, e in model.decode(text[a:b], cue[1].lower() if cue else "")]
