@@ -102,10 +102,10 @@ class Damaged(ValueError):
 
 
 class _Bytes:
-    """A file read in chunks, of which only the part from ``start`` on is held."""
+    """A file of ``size`` bytes read in chunks, of which only the part from ``start`` on is held."""
 
-    def __init__(self, file: pa.NativeFile):
-        self._file, self.start, self.held = file, 0, b""
+    def __init__(self, file: pa.NativeFile, size: int):
+        self._file, self.size, self.start, self.held = file, size, 0, bytearray()
 
     def more(self) -> bool:
         data = self._file.read(CHUNK)
@@ -119,7 +119,8 @@ class _Bytes:
         return True
 
     def drop(self, n: int) -> None:
-        self.held, self.start = self.held[n:], self.start + n
+        del self.held[:n]
+        self.start += n
 
 
 def _member(source: _Bytes) -> tuple[bytes, int]:
@@ -151,9 +152,11 @@ def _plain(source: _Bytes) -> tuple[bytes, int]:
     if not re.fullmatch("[0-9]{1,18}", length):
         raise Damaged("no Content-Length")
     size = end + 4 + int(length) + 4
-    if not source.at_least(size):
+    if source.start + size > source.size or not source.at_least(size):
         raise Damaged("record is cut short")
-    return source.held[:size], size
+    if source.held[size - 4 : size] != b"\r\n\r\n":
+        raise Damaged("Content-Length does not fit")
+    return bytes(source.held[:size]), size
 
 
 def parse_record(data: bytes) -> dict:
@@ -183,12 +186,12 @@ def parse_record(data: bytes) -> dict:
     }
 
 
-def salvage(file: pa.NativeFile) -> Iterator[dict]:
-    """Every record that can be read, and a row with ``damage`` for every range of bytes that can't.
+def salvage(file: pa.NativeFile, size: int) -> Iterator[dict]:
+    """Every record that can be read in a file of ``size`` bytes, and a row with ``damage`` for every range of bytes that can't.
 
     After a failed check the search goes on one byte later, so no valid record behind it is lost.
     """
-    source = _Bytes(file)
+    source = _Bytes(file, size)
     gap, reason = None, ""
     while source.at_least(1):
         try:
@@ -234,11 +237,12 @@ def read_archives(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (u for b in batches for u in b.column("file").to_pylist()):
             system, path = FileSystem.from_uri(uri)
-            if system.get_file_info(path).type != FileType.File:
+            info = system.get_file_info(path)
+            if info.type != FileType.File:
                 raise FileNotFoundError(uri)
             rows, held = [], 0
             with system.open_input_stream(path, compression=None) as file:
-                for row in salvage(file):
+                for row in salvage(file, info.size):
                     if "damage" in row:
                         log.warning("%s: %d bytes at %d set aside: %s", uri, row["size"], row["offset"], row["damage"])
                     rows.append(row | {"file": uri})
