@@ -56,15 +56,15 @@ class Tagger:
     #: Of the document's score: constant, log of expected toxic words, highest probability, their share.
     score: tuple[float, ...] = (-4.0, 2.0, 4.0, 0.0)
 
-    def marginals(self, features: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        """The probability of each word to be toxic; ``heads`` are the sentences' first words.
+    def marginals(self, features: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each word to be toxic, and that of both it and the word before it.
 
-        With two labels the forward and backward vectors are ratios, computed for all sentences at
-        once, word by word.
+        ``heads`` are the sentences' first words, which have no word before them (probability 0).  With two labels
+        the forward and backward vectors are ratios, computed for all sentences at once, word by word.
         """
         n = len(features)
         if not n:
-            return np.zeros(0)
+            return np.zeros(0), np.zeros(0)
         odds = np.exp(np.clip(sum(self.weights[column] for column in features.T) + self.bias, -30, 30))
         lengths = np.diff(heads, append=n)
         order = np.argsort(-lengths, kind="stable")
@@ -81,8 +81,11 @@ class Tagger:
             at = first[: active[t]] + t
             after = odds[at] * behind[at]
             behind[at - 1] = (1 + again * after) / (1 + after)
-        both = ahead * behind
-        return both / (1 + both)
+        both, pairs = ahead * behind, np.zeros(n)
+        left, right = ahead[:-1], odds[1:] * behind[1:]
+        pairs[1:] = again * left * right / (1 + left + right + again * left * right)
+        pairs[heads] = 0
+        return both / (1 + both), pairs
 
     def learn(self, features: np.ndarray, heads: np.ndarray, toxic: np.ndarray, rounds: int = 40, rate: float = 0.5) -> None:
         """Gradient steps on the likelihood of the tokens' labels."""
@@ -92,14 +95,13 @@ class Tagger:
         after = np.flatnonzero(inner)
         pairs, total = (toxic[after] & toxic[after - 1]).sum(), 1e-3
         for _ in range(rounds):
-            p = self.marginals(features, heads)
+            p, together = self.marginals(features, heads)
             slope = toxic - p
             step = sum(np.bincount(column, slope, BUCKETS) for column in features.T) - 0.01 * self.weights
             squares += step * step
             self.weights += rate * step / np.sqrt(squares)
             self.bias += rate * slope.sum() / max(1.0, len(slope) ** 0.5 * 10)
-            # Neighbours' joint probability, taken as independent given their marginals.
-            pull = pairs - (p[after] * p[after - 1]).sum()
+            pull = pairs - together.sum()
             total += pull * pull
             self.follow = float(np.clip(self.follow + 0.1 * pull / total**0.5, -2, 2))
 
@@ -143,9 +145,10 @@ def _fit_scores(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger | None:
     """Fit the tagger on up to ``sample`` toxic and twice as many other documents, chosen by a hash of ``doc_id``.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows where either is null are not used.  None if either label is missing.
+    ``labels`` has ``doc_id`` and ``toxic``; rows where either is null are not used, and a document with both
+    labels counts as toxic.  None if either label is missing.
     """
-    labels = labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels["toxic"].cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
+    labels = labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels["toxic"].cast("int").alias("toxic")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = {r.toxic: r.n for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect() if r.toxic in (0, 1)}
     if len(known) < 2:
         return None
@@ -166,7 +169,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger |
     features, heads, text = map(np.concatenate, (features, heads, text))
     tagger = Tagger(np.zeros(BUCKETS))
     tagger.learn(features, heads, _toxic_tokens(features, text, y))
-    summary = tagger.summary(tagger.marginals(features, heads), np.searchsorted(text, np.arange(len(y) + 1)))
+    summary = tagger.summary(tagger.marginals(features, heads)[0], np.searchsorted(text, np.arange(len(y) + 1)))
     # Both labels count as often as they occur in all the labels.
     share = np.array([known[k] / max(1, (y == k).sum()) for k in (0, 1)])
     tagger.score = _fit_scores(summary, y, share[y] / share[y].mean())
@@ -193,7 +196,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for block in text_blocks(batches, limit=_BLOCK):
             texts = block.column("text").to_numpy(zero_copy_only=False).tolist()
             words = Words(texts)
-            p = tagger.marginals(_features(words), _sentences(texts, words))
+            p, _ = tagger.marginals(_features(words), _sentences(texts, words))
             toxic = np.flatnonzero(p >= TOXIC_WORD)
             begin = words.text_starts[words.text[toxic]]
             spans = pa.StructArray.from_arrays([pa.array((x[toxic] - begin).astype(np.int32)) for x in (words.start, words.end)], fields=list(span))
@@ -201,3 +204,27 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(tagger.document_scores(tagger.summary(p, words.bounds))), pa.ListArray.from_arrays(pa.array(bounds), spans)], ["doc_id", "score", "spans"])
 
     return rows.mapInArrow(score, "doc_id long, score double, spans array<struct<start:int,end:int>>")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all their columns.
+
+    Rows are judged one by one by their column ``text``, so repeated or missing ids do not matter.
+    """
+    tagger = train(docs, labels)
+    if tagger is None:
+        return docs
+    model, place = docs.sparkSession.sparkContext.broadcast(tagger), docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tagger = model.value
+        for batch in batches:
+            named = batch.rename_columns([str(i) for i in range(batch.num_columns)])
+            for block in text_blocks([named], str(place), _BLOCK):
+                texts = [t or "" for t in block.column(place).to_numpy(zero_copy_only=False).tolist()]
+                words = Words(texts)
+                p, _ = tagger.marginals(_features(words), _sentences(texts, words))
+                kept = block.filter(pa.array(tagger.document_scores(tagger.summary(p, words.bounds)) < limit))
+                yield kept.rename_columns(batch.schema.names)
+
+    return docs.mapInArrow(clean, docs.schema)
