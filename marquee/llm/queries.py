@@ -65,7 +65,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return find_near_copies(_table(spark, folder, "documents"))
+    return find_near_copies(_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from marquee.llm import exact_dedup, fingerprints, near_dedup, packing, personal_data, piece_encoding, secret_scan, token_files, toxicity, warc
+from marquee.llm import conversations, exact_dedup, fingerprints, near_dedup, packing, personal_data, piece_encoding, quality, secret_scan, token_files, toxicity, vector_codes, warc
 
 SCHEMA = "doc_id long, text string, lang string, ids string, spans string, digest string, bands string, part string, kept string"
 LONG = "word " * 60_000
@@ -24,7 +24,7 @@ def docs(spark):
 
 
 def labels(docs):
-    return docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic", "lang as text")
+    return docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic", "cast(doc_id % 2 as int) as quality", "lang as text")
 
 
 OPERATORS = {
@@ -35,6 +35,7 @@ OPERATORS = {
     "near copies": lambda d, _: near_dedup.find_near_copies(d),
     "secrets": lambda d, _: secret_scan.find_secrets(d),
     "toxicity": lambda d, _: toxicity.score_toxicity(d, labels(d)),
+    "quality": lambda d, _: quality.score_quality(d, labels(d)),
     "token files": lambda d, f: (token_files.write_token_files(d, f, model("word_bpe_49k.json"), 2), token_files.read_token_files(d.sparkSession, f))[1],
     "archives": lambda d, f: warc.read_archives(warc.write_archives(d.selectExpr("doc_id as page_id", "lang as url", "text as html", "digest"), f)),
 }
@@ -68,3 +69,21 @@ def test_packing_covers_every_id_once(docs):
             end += length
         assert end <= 1024
     assert packing.pack(docs.limit(0), model("byte_bpe_50k.json"), 2).collect() == []
+
+
+def test_conversations_of_odd_rows(spark):
+    rows = [(None, None, None, None), (1, 0, "user", None), (1, None, "", LONG), (2, 0, "tool", "Hi."), (2, 0, "tool", "Hi."), (2, 1, "assistant", "Yes.")]
+    turns = spark.createDataFrame([(*r, "x", "x") for r in rows], "conv_id long, turn long, role string, text string, audit string, hash1 string")
+    found = {r.conv_id: (r.gaps, r.blank, r.duplicate, r.truncated, r.cost, r.audit) for r in conversations.repair_digests(turns).collect()}
+    assert found == {None: (0, 1, 0, 0, 4, "D"), 1: (0, 1, 0, 1, 8, "DD"), 2: (0, 0, 1, 0, 7, "RDK")}
+    assert conversations.repair_digests(turns.limit(0)).collect() == []
+
+
+def test_vectors_that_cannot_be_coded_are_left_out(spark):
+    good, nan, inf = [0.5] * 8, float("nan"), float("inf")
+    rows = [(1, good), (1, good), (2, None), (3, [None, *good[1:]]), (4, [nan, *good[1:]]), (5, [-inf, *good[1:]]), (None, [0.25] * 8)]
+    table = spark.createDataFrame([(*r, None, 7) for r in rows], "vec_id long, embedding array<float>, label int, error int")
+    codes, books = vector_codes.compress_vectors(table, keep=("label",))
+    assert sorted((r.vec_id or 0, r.error, r.label) for r in codes.collect()) == [(0, 0, None), (1, 0, None), (1, 0, None)]
+    codes, books = vector_codes.compress_vectors(table.where("vec_id > 1"))
+    assert codes.collect() == [] and books is None

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, fingerprints, near_dedup, packing, personal_data, piece_encoding, secret_scan, token_files, toxicity, warc
+from marquee.llm import conversations, exact_dedup, fingerprints, near_dedup, packing, personal_data, piece_encoding, quality, secret_scan, token_files, toxicity, vector_codes, warc
 from marquee.llm.tokenizing import LibraryEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -87,7 +87,7 @@ def test_damaged_archives_lose_only_what_is_damaged():
         middle = len(parts[2]) // 2
         parts[2] = parts[2][:middle] + b"\0\1\2" + parts[2][middle + 3 :]  # deliberately damaged
         parts.insert(5, b"junk WARC/1. \x1f\x8b\x08 junk")
-        rows = list(warc.salvage(pa.PythonFile(io.BytesIO(b"".join(parts)), "r")))
+        rows = list(warc.salvage(pa.PythonFile(io.BytesIO(b"".join(parts)), "r"), len(b"".join(parts))))
         assert [r["record_id"] for r in rows if "damage" not in r] == [f"urn:page:{i}" for i in (0, 1, 3, 4, 5)]
         assert sorted((r["offset"], r["size"]) for r in rows if "damage" in r) == [(len(b"".join(parts[:i])), len(parts[i])) for i in (2, 5)]
         ends = [(r["offset"], r["offset"] + r["size"]) for r in rows]
@@ -124,11 +124,11 @@ def test_near_copies_are_the_pairs_above_the_threshold(spark):
     assert found == {i: i - (i % 3 == 1) for i in range(90)}
 
 
-def test_shingle_weights_do_not_depend_on_the_tasks(spark, scratch):
+def test_shingle_weights_do_not_depend_on_the_tasks(spark):
     docs = spark.createDataFrame([(i, f"own{i} a{i} b{i} c{i} d{i}" + " five words that many share" * (i % 10 == 0)) for i in range(200)], "doc_id long, text string")
     found = []
     for tasks in (1, 50):
-        weights = near_dedup.frequent_shingles(docs.repartition(tasks), f"file://{scratch}/{tasks}")
+        weights = near_dedup.document_frequencies(docs.repartition(tasks))
         shingles, counts, _, _ = near_dedup.shingle_counts(["five words that many share", "rare words that nobody has"])
         found.append(weights.log(shingles, counts).tolist())
     assert found[0] == found[1] and found[0][0] < found[0][1]
@@ -203,3 +203,151 @@ def test_toxicity_of_documents_held_out(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 400")).where("doc_id >= 400").collect()
     assert np.mean([(r.score >= 0.7) == (r.doc_id % 4 == 0) for r in scored]) > 0.97
+
+
+def test_word_and_pair_probabilities_equal_a_sum_over_all_labellings():
+    from itertools import product
+
+    rng = np.random.default_rng(3)
+    tagger = toxicity.Tagger(rng.normal(0, 1, toxicity.BUCKETS), bias=0.3, follow=1.2)
+    features, heads = rng.integers(0, 50, (9, 5)).astype(np.int32), np.array([0, 4, 5])
+    scores = tagger.weights[features].sum(1) + 0.3
+    single, pairs, total = np.zeros(9), np.zeros(9), 0.0
+    for labels in product((0, 1), repeat=9):
+        y = np.array(labels)
+        both = np.append(0, y[1:] * y[:-1])
+        both[heads] = 0
+        weight = np.exp((scores * y).sum() + 1.2 * both.sum())
+        single, pairs, total = single + weight * y, pairs + weight * both, total + weight
+    found = tagger.marginals(features, heads)
+    assert np.allclose(found[0], single / total) and np.allclose(found[1], pairs / total)
+
+
+def test_long_paths_are_no_secrets_and_are_scanned_quickly(spark):
+    # Made-up strings, none of them a credential.
+    texts = ["ab/" * 100_000 + "1", "ab/" * 100_000, "x" * 299_999 + "7"]
+    rows = secret_scan.find_secrets(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert [r.spans for r in rows] == [[], [], []]
+
+
+def test_exact_spans_equal_a_plain_search():
+    import re
+
+    rng = random.Random(12)
+    patterns = {0: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", 1: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", 2: r"[0-9]([\x20-]?[0-9])+", 3: r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def fits(kind, value):
+        digits = [int(d) for d in value if d.isdigit()]
+        if kind == 1:
+            return all(int(p) <= 255 for p in value.split("."))
+        luhn = sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return kind == 0 or (14 <= len(digits) <= 19 and luhn if kind == 2 else 10 <= len(digits) <= 15)
+
+    parts = ["1", "25", "4111 1111 1111 1111", ".", "-", " ", "+", "@", "a", "b.c", "(555)", "10.0.0.1", "é", "\n", "0000000"]  # made up
+    for _ in range(4000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(14)))
+        plain = sorted((m.start(), kind, m.end()) for kind, p in patterns.items() for m in re.finditer(p, text) if fits(kind, m[0]))
+        assert personal_data.certain_spans(text) == plain
+        spans = personal_data.find_spans(text, _span_model())
+        sure = [s for s in spans if s[3]]
+        assert not [s for s in spans if not s[3] for t in sure if s[0] < t[2] and t[0] < s[2]]
+
+
+def test_texts_without_spaces_take_linear_time():
+    from time import process_time
+
+    began = process_time()
+    for text in ("中" * 1_000_000, "Qx9zb3" * 150_000, "x" * 1_000_000 + "@"):
+        assert personal_data.find_spans(text, _span_model()) == []
+    assert process_time() - began < 20
+
+
+def test_one_wrong_length_costs_one_record():
+    records = [warc.page_record(i, "http://x.example", b"page %d " % i * 2000, None, "2025-01-01T00:00:00Z") for i in range(200)]
+    for length in (b"999999999", b"400000"):  # deliberately wrong
+        parts = list(records)
+        parts[3] = parts[3].replace(b"Content-Length: ", b"Content-Length: " + length, 2)
+        data = b"".join(parts)
+        rows = list(warc.salvage(pa.PythonFile(io.BytesIO(data), "r"), len(data)))
+        assert [r["record_id"] for r in rows if "damage" not in r] == [f"urn:page:{i}" for i in range(200) if i != 3]
+
+
+def test_cheapest_repairs_equal_a_search_of_all():
+    from functools import cache
+
+    repairs, rng = conversations.Repairs(), random.Random(1)
+    following = {"": "su", "s": "u", "u": "a", "a": "u"}
+
+    def plain(turns):
+        @cache
+        def best(i, last, inserted):
+            options = [(0, "")] if i == len(turns) and last in ("", "a") else []
+            if i < len(turns):
+                role, fault = turns[i]
+                cost, edits = best(i + 1, last, 0)
+                options.append((4 + cost, "D" + edits))
+                for to in following[last] if fault != "bad" else "":
+                    if to == role or to != "s":
+                        cost, edits = best(i + 1, to, 0)
+                        options.append((cost + 3 * (to != role) + 3 * (fault == "cut"), ("K" if to == role else "R") + edits))
+            if inserted < 3:
+                for to in following[last].replace("s", ""):
+                    cost, edits = best(i, to, inserted + 1)
+                    options.append((3 + cost, "I" + edits))
+            return min(options, default=(10**6, ""))
+
+        return best(0, "", 0)
+
+    for _ in range(1500):
+        turns = [(rng.choice("suat"), rng.choice(["", "", "cut", "bad"])) for _ in range(rng.randrange(13))]
+        symbols = bytes(0 if fault == "bad" else 1 + 2 * "suat".index(role) + (fault == "cut") for role, fault in turns)
+        assert repairs.cheapest(symbols) == plain(tuple(turns))
+
+
+def test_repaired_conversations(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "user", "Hi."), (1, 1, "user", "Hello?"), (2, 0, "system", "Be kind."), (2, 1, "assistant", "Good day!"), (3, 0, "user", "Well"), (3, 0, "user", "Well")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = conversations.apply_repairs(turns, conversations.find_repairs(turns)).orderBy("conv_id", "place").collect()
+    assert [(r.conv_id, r.edit, r.role, r.text) for r in found] == [
+        (1, "K", "user", "Hi."), (1, "R", "assistant", "Hello?"), (2, "K", "system", "Be kind."), (2, "I", "user", ""), (2, "K", "assistant", "Good day!")]
+
+
+def test_nearest_entries_equal_a_search_of_all():
+    rng = np.random.default_rng(4)
+    for spread in (2, 5, 900):  # small ones have many ties and equal entries
+        entries, points = rng.integers(0, spread, (16, 3)), rng.integers(0, spread, (5000, 3))
+        distances = ((points[:, None] - entries[None]) ** 2).sum(2)
+        nearest, found = vector_codes.Neighbours(entries).nearest(points)
+        assert (nearest == distances.argmin(1)).all() and (found == distances.min(1)).all()
+
+
+def test_codebooks_equal_plain_rounds(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(0, 1, (300, 16)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>").repartition(5)
+    _, books = vector_codes.compress_vectors(table)
+    whole = np.floor(vectors.astype(float) * 4096).astype(int).reshape(300, 8, 2)
+    entries = whole[:16].swapaxes(0, 1).copy()
+    for _ in range(6):
+        for part in range(8):
+            nearest = ((whole[:, part][:, None] - entries[part][None]) ** 2).sum(2).argmin(1)
+            for e in set(nearest.tolist()):
+                members = whole[:, part][nearest == e]
+                entries[part, e] = members.sum(0) // len(members)
+    assert (books.entries == entries).all()
+
+
+def test_quality_of_documents_held_out(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefg") for _ in range(rng.randrange(2, 7))) for _ in range(200)]
+    rows = []
+    for i in range(900):
+        text = " ".join(rng.choice(words) for _ in range(80))
+        if i % 3 == 0:  # made-up junk somewhere in the text
+            at = rng.randrange(len(text))
+            text = text[:at] + ("!!&&" * 6 if i % 2 else (rng.choice(words) + " ") * 12) + text[at:]
+        rows.append((i, text, int(i % 3 != 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score_quality(docs.select("doc_id", "text"), docs.where("doc_id < 600")).where("doc_id >= 600").collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 != 0) for r in scored]) > 0.95
