@@ -10,7 +10,7 @@ from marquee.schema import UNKNOWN_COUNTRY
 # Leading or trailing run of Unicode space separators (category Zs): the
 # ordinary space, the no-break space, the ideographic space and the like.
 # Tabs and line breaks are not in that category and stay.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
 
 
 def trim_space_separators(col: Column) -> Column:

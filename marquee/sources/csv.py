@@ -17,14 +17,17 @@ same rows, padding, Unicode and line breaks included.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.dates import quote_name
 from marquee.functions.nulls import null_if_token, nullify_tokens
 from marquee.schema import EXPORT_COLUMNS, NULL_TOKENS
 
@@ -37,10 +40,10 @@ _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 # A record made only of spaces and tabs counts as blank and is skipped.
 _BLANK = r"^[ \t]*$"
 
-# Timestamp layouts used by the CSV sink and read back by the reader; six
-# fraction digits keep microseconds.
+# The layout of timestamps with a zone; six fraction digits keep microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Text that is written in quotes: empty, with a separator, quote or line break, or with white space at an end.
+_QUOTED = r'''^\z|[,"\r\n]|^[\s\p{Z}]|[\s\p{Z}]\z'''
 
 # Reading with a null marker that never occurs in text keeps an unquoted
 # empty field (null) apart from a quoted one (the empty string).
@@ -53,24 +56,9 @@ _CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
-    "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
     "dateFormat": "yyyy-MM-dd",
 }
 
-_CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": TIMESTAMP_FORMAT,
-    "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
-    "dateFormat": "yyyy-MM-dd",
-    "encoding": "UTF-8",
-}
-
 
 class RecordScan(NamedTuple):
     """Rows of the files that parse, and one (file_name, reason) row per failed file."""
@@ -328,16 +316,54 @@ def read_csv(
     return out
 
 
+def _written(field: T.StructField) -> Column:
+    """The text of a column's values in a CSV line; null is empty."""
+    value = F.col(quote_name(field.name))
+    if isinstance(field.dataType, T.TimestampType):
+        text = F.date_format(value, TIMESTAMP_FORMAT)
+    elif isinstance(field.dataType, T.TimestampNTZType):
+        text = F.replace(value.cast("string"), F.lit(" "), F.lit("T"))
+    elif isinstance(field.dataType, T.StringType):
+        text = F.when(value.rlike(_QUOTED), F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+    else:
+        text = value.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
-    """Write ``df`` as a headed CSV folder, replacing an older one by default.
+    """Write ``df`` as a folder of headed CSV files, replacing an older one by default.
 
-    Fields holding a comma, quote or line break are quoted with quotes
-    doubled; leading and trailing spaces are kept; null is an empty field and
-    the empty string a quoted empty field; timestamps are ISO text.  With
-    ``partition_by`` each value gets its own sub-folder, and only the
+    Text with a comma, quote or line break in it, or white space at its start or end, is quoted, with quotes
+    doubled; null is an empty field and the empty string a quoted empty field; dates and timestamps are ISO
+    text.  With ``partition_by`` each value gets its own sub-folder, and only the
     sub-folders being written are replaced.
+
+    Spark's own CSV writer can't quote for white space, so lines are written as text (files end in ``.txt``).
     """
-    writer = df.write.mode(mode).options(**_CSV_WRITE_OPTIONS)
-    if partition_by is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.csv(path)
+    fields = [f for f in df.schema.fields if f.name != partition_by]
+    names = (f.name for f in fields)
+    header = ",".join('"' + n.replace('"', '""') + '"' if re.search(r'^$|[,"\r\n]|^\s|\s$', n) else n for n in names)
+    line = F.concat_ws(",", *map(_written, fields)).alias("line")
+    if partition_by is None:
+        # The first row of each task brings the header.  One more row stands for a table without rows.
+        rows = df.select(line).union(df.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string")))
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        headed = rows.select(F.when(first, F.concat_ws("\n", F.lit(header), "line")).otherwise(F.col("line")).alias("line"))
+        headed.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+        return
+
+    def add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set = set()
+        for batch in batches:
+            keys = batch.column(0).unique()
+            new = keys.filter(pa.array([k not in seen for k in keys.to_pylist()], pa.bool_()))
+            seen.update(new.to_pylist())
+            place, line = batch.schema.field("place").type, batch.schema.field("line").type
+            yield pa.RecordBatch.from_arrays([new, pa.array([0] * len(new), place), pa.array([header] * len(new), line)], schema=batch.schema)
+            yield batch
+
+    # Within a task each folder's header comes first; the writer keeps rows that are sorted by folder as they are.
+    rows = df.select(quote_name(partition_by), F.lit(1).alias("place"), line)
+    headed = rows.mapInArrow(add_headers, rows.schema).sortWithinPartitions(quote_name(partition_by), "place").drop("place")
+    writer = headed.write.mode(mode).option("maxRecordsPerFile", 0).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_by).text(path)

@@ -1,3 +1,4 @@
+import glob
 import os
 
 import pytest
@@ -17,6 +18,22 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_quotes_what_needs_it_and_heads_every_file(spark, scratch):
+    rows = [(1, " pad ", None, "x"), (2, "", "plain text", "y"), (3, 'a "b"', "tab\t", "y"), (4, "\u00a0nbsp", "a,b", "x")]
+    df = spark.createDataFrame(rows, "id bigint, `a,b` string, c string, day string").repartition(2)
+    want = ['1," pad ",', '2,"",plain text', '3,"a ""b""","tab\t"', '4,"\u00a0nbsp","a,b"']
+    files = lambda path: [open(f, newline="").read().splitlines() for f in glob.glob(f"{path}/**/part-*", recursive=True)]
+    csv.write_csv(df.drop("day"), f"{scratch}/all")
+    csv.write_csv(df, f"{scratch}/days", partition_by="day")
+    for folder in ("all", "days"):
+        found = files(f"{scratch}/{folder}")
+        assert all(f[0] == 'id,"a,b"'.replace('"a,b"', '"a,b",c') for f in found)
+        assert sorted(line for f in found for line in f[1:]) == want
+    csv.write_csv(df.limit(0).drop("day"), f"{scratch}/all")
+    assert files(f"{scratch}/all").count(['id,"a,b",c']) >= 1
+    assert csv.read_csv(spark, f"{scratch}/all").columns == ["id", "a,b", "c"]
+
+
 def test_read_csv_tokens_and_errors(spark, scratch):
     path = os.path.join(scratch, "t.csv")
     with open(path, "w") as f:
