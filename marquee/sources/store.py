@@ -1,8 +1,8 @@
 """The stored catalogue table: a Parquet folder with replace, append or fail writes.
 
-* ``replace`` drops what the table held and stores the input; a replace
-  whose input is read from the table itself is refused before anything is
-  deleted.
+* ``replace`` stores the input instead of what the table held.  The new table is
+  written whole before it takes the old one's place, so a replace that fails changes nothing.  One
+  whose input is read from the table itself is refused.
 * ``append`` adds the rows without deduplicating; columns are aligned by
   name to the stored schema (absent ones null, values cast to the stored
   types) and an input column the table lacks is an error.
@@ -13,6 +13,7 @@ Every mode creates a missing table.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 
 from marquee.sources.files import move, qualified_path
 
+logger = logging.getLogger(__name__)
+
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 DEFAULT_VIEW = "titles"
 
@@ -84,7 +87,10 @@ def align_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "replace", columns: Sequence[str] | None = None) -> None:
-    """Store ``df`` (optionally only ``columns``) at ``path`` in ``mode``."""
+    """Store ``df`` (optionally only ``columns``) at ``path`` in ``mode``.
+
+    A replaced table is kept beside the new one (see :func:`exchange_table`); where it lies is logged.
+    """
     save_mode = check_mode(mode)
     spark = df.sparkSession
     if columns is not None:
@@ -94,6 +100,9 @@ def write_table(df: DataFrame, path: str, mode: str = "replace", columns: Sequen
         raise ValueError(f"table already exists: {path}")
     if mode == "replace" and existing is not None and reads_path(df, path):
         raise ValueError(f"refusing to replace {path}: the written rows are read from it")
+    if mode == "replace" and existing is not None:
+        logger.info("the table before this replace is in %s", exchange_table(df, path))
+        return
     if mode == "append" and existing is not None:
         df = align_to_schema(df, existing)
     if mode == "fail":
