@@ -2,8 +2,8 @@
 
 ``clean_titles`` applies, in order: required-column check, null tokens,
 dropping missing titles, date parsing with one inferred format, whole-number
-years, the ``Unknown`` country and keep-first deduplication; validation
-failure counts are gathered as observed metrics of the same pass.
+years, the ``Unknown`` country and keep-first deduplication.  ``clean_and_log``
+also computes the result and logs how many of its values fail validation.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from marquee.functions.dates import (
 from marquee.functions.nulls import nullify_tokens
 from marquee.functions.numbers import coerce_whole_number
 from marquee.functions.text import fill_country
+from marquee.operators.quality import Validation
 from marquee.schema import NULL_TOKENS, REQUIRED_COLUMNS
+from marquee.workspace import materialize
 
 
 def missing_columns(columns: Iterable[str], required: Iterable[str] = REQUIRED_COLUMNS) -> list[str]:
@@ -137,7 +139,7 @@ def clean_titles(
     date_format: str | None = None,
     null_tokens: Iterable[str] = NULL_TOKENS,
     group_by: Sequence[str] = (),
-    validate: bool = True,
+    validation: Validation | None = None,
     required: Iterable[str] = REQUIRED_COLUMNS,
 ) -> DataFrame:
     """Clean a raw title feed; every input column is kept in place.
@@ -148,15 +150,18 @@ def clean_titles(
     integer; a null ``country`` becomes ``Unknown``; per (``title``,
     ``date_added``) only the first row in ``order_by`` order is kept.  With
     ``group_by`` (for example a drop day) format choice and deduplication act
-    within each group.  With ``validate`` the cleaned rows are checked as
-    :func:`marquee.operators.quality.validate_schema` while they are computed,
-    and the failure counts are logged; no row is dropped or changed.
+    within each group.  ``validation`` counts failures, as of
+    :func:`marquee.operators.quality.validate_schema`, while the rows are computed; no row is dropped or changed.
     """
     out = clean_values(df, order_by=order_by, date_format=date_format, null_tokens=null_tokens,
                        group_by=group_by, required=required)
     out = keep_first(out, [*group_by, "title", "date_added"], order_by)
-    if validate:
-        from marquee.operators.quality import observe_validation
+    return out if validation is None else validation.observe(out, row_key=_order_value(order_by))
 
-        out = observe_validation(out, row_key=_order_value(order_by))
-    return out
+
+def clean_and_log(df: DataFrame, *, order_by: Sequence[str] = ("row_id",), **options) -> DataFrame:
+    """:func:`clean_titles`, computed once into the shared checkpoint folder, with its validation failures logged."""
+    validation = Validation()
+    cleaned = materialize(clean_titles(df, order_by=order_by, validation=validation, **options))
+    validation.log()
+    return cleaned

@@ -1,15 +1,14 @@
 """Data-quality checks over catalogue tables.
 
 Row checks return the failing rows; ``validate_schema`` runs them all in one
-projection over the data and lists every failure, and ``observe_validation``
-collects the failure counts as observed metrics of whatever action consumes
+projection over the data and lists every failure, and ``Validation``
+collects the failure counts as observed metrics of the action that computes
 the cleaned rows, so checking costs no extra pass.
 """
 
 from __future__ import annotations
 
 import logging
-import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -195,43 +194,42 @@ def failure_counts(df: DataFrame, checks: Sequence[ValueCheck] | None = None,
     return out
 
 
-def observe_validation(df: DataFrame, checks: Sequence[ValueCheck] | None = None,
-                       row_key: Column | None = None, log: logging.Logger | None = None) -> DataFrame:
-    """Attach validation metrics to ``df`` and log them when its first action ends.
+class Validation:
+    """Counts failed checks while an action computes the rows, and logs them after it.
 
-    Each check contributes its failure count and, as a bounded sample, the
-    failing value with the lowest ``row_key`` (default ``row_id``).  Rows
-    pass through unchanged.
+    ``observe`` attaches the counts to a DataFrame; after a complete action on it, such as a write, ``log`` reads them.
+    Nothing runs or waits for a DataFrame that is never computed.
     """
-    key = F.col("row_id") if row_key is None else row_key
-    checks = catalogue_checks() if checks is None else list(checks)
-    log = log or logger
-    obs = Observation(f"validation_{uuid.uuid4().hex}")
-    metrics = []
-    for i, chk in enumerate(checks):
-        metrics.append(F.count_if(chk.fails).alias(f"failures_{i}"))
-        metrics.append(F.min_by(F.struct(key.alias("row"), chk.failure_case.alias("value")), F.when(chk.fails, key)).alias(f"sample_{i}"))
-    observed = df.observe(obs, *metrics)
-    dtype = type_mismatches(df.schema)
-
-    def report() -> None:
-        try:
-            values = obs.get
-        except Exception:
-            return
-        lines = []
-        for i, chk in enumerate(checks):
-            n = values.get(f"failures_{i}") or 0
-            if n:
-                lines.append(f"{chk.column}/{chk.check}: {n} failures, e.g. {values.get(f'sample_{i}')}")
-        lines += [f"{c}/dtype: expected {want}, got {got}" for c, want, got in dtype]
+
+    def __init__(self, checks: Sequence[ValueCheck] | None = None):
+        self._checks = catalogue_checks() if checks is None else list(checks)
+        self._observation = Observation(f"validation_{uuid.uuid4().hex}")
+        self._types: list[tuple[str, str, str]] = []
+
+    def observe(self, df: DataFrame, row_key: Column | None = None) -> DataFrame:
+        """``df`` with the counts attached; its rows pass through unchanged.
+
+        Each check also keeps one example: the failing value with the lowest ``row_key`` (default ``row_id``).
+        """
+        key = F.col("row_id") if row_key is None else row_key
+        self._types = type_mismatches(df.schema)
+        metrics = []
+        for i, chk in enumerate(self._checks):
+            metrics.append(F.count_if(chk.fails).alias(f"failures_{i}"))
+            metrics.append(F.min_by(F.struct(key.alias("row"), chk.failure_case.alias("value")), F.when(chk.fails, key)).alias(f"sample_{i}"))
+        return df.observe(self._observation, *metrics)
+
+    def log(self, log: logging.Logger | None = None) -> dict[str, int]:
+        """Log the failures as a warning and return their number per ``column/check``."""
+        log, values = log or logger, self._observation.get
+        found = {f"{chk.column}/{chk.check}": (values.get(f"failures_{i}") or 0, values.get(f"sample_{i}")) for i, chk in enumerate(self._checks)}
+        lines = [f"{name}: {n} failures, e.g. {sample}" for name, (n, sample) in found.items() if n]
+        lines += [f"{c}/dtype: expected {want}, got {got}" for c, want, got in self._types]
         if lines:
             log.warning("schema validation failures:\n%s", "\n".join(lines))
         else:
             log.info("schema validation passed")
-
-    threading.Thread(target=report, name="validation-log", daemon=True).start()
-    return observed
+        return {name: n for name, (n, _) in found.items() if n} | {f"{c}/dtype": 1 for c, _, _ in self._types}
 
 
 def model_test_results(

@@ -55,7 +55,7 @@ def csv_infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export files read as CSV, then cleaned in (file name, record number) order; failed files are reported."""
-    return cleaning.clean_titles(_reported_scan(spark, tables_dir).rows, order_by=("file_name", "record_no"))
+    return cleaning.clean_and_log(_reported_scan(spark, tables_dir).rows, order_by=("file_name", "record_no"))
 
 
 def import_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:

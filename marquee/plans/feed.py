@@ -28,12 +28,12 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned feed, every input column kept, validation counts logged."""
-    return cleaning.clean_titles(feed(spark, tables_dir))
+    """The cleaned feed, every input column kept; how many values fail validation is logged."""
+    return cleaning.clean_and_log(feed(spark, tables_dir))
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_titles(feed(spark, tables_dir), validate=False)
+    return cleaning.clean_titles(feed(spark, tables_dir))
 
 
 def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,8 +170,8 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every validation failure of the cleaned feed; counts and samples are logged as it is read."""
-    return quality.validate_schema(cleaning.clean_titles(feed(spark, tables_dir)))
+    """Every validation failure of the cleaned feed; counts and an example of each are logged."""
+    return quality.validate_schema(cleaning.clean_and_log(feed(spark, tables_dir)))
 
 
 def validation_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def percent_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reports_by_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary report of each drop day's cleaned batch, cleaned on its own."""
     raw = feed(spark, tables_dir)
-    cleaned = cleaning.clean_titles(raw, group_by=["drop_date"], validate=False)
+    cleaned = cleaning.clean_titles(raw, group_by=["drop_date"])
     return analytics.reports_for_groups(raw.select("drop_date").distinct(), cleaned, ["drop_date"])
 
 

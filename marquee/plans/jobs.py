@@ -6,14 +6,13 @@ run the example queries.  Every step is also a function of the previous
 step's output.  The cleaned rows are computed once into the shared
 checkpoint folder, so each sink reads them instead of recomputing them.
 
-``scheduled_daily_run`` is the same work as restartable tasks whose hand-offs
-are typed tables and whose completion is recorded in the run folder; a
-restarted run skips finished tasks and repeats no side effect.
+``scheduled_daily_run`` is the same work as tasks that hand on a typed table and
+can be repeated by whatever schedules them.
 
 ``daily_replay`` appends one cleaned drop day at a time; each day is a
 partition written with dynamic overwrite and recorded in a ledger, so a
 replay that stops and resumes stores every day exactly once.
-``import_files`` does the same for delivered files.
+``import_files`` does the same for delivered files, with one partition per delivery day.
 
 ``merge_catalogue`` brings a stored table up to date with the latest delivery
 of each entry.
@@ -21,9 +20,7 @@ of each entry.
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -45,7 +42,7 @@ logger = logging.getLogger(__name__)
 
 def clean_step(feed: DataFrame) -> DataFrame:
     """Clean the feed and compute it once into the shared checkpoint folder."""
-    return materialize(cleaning.clean_titles(feed))
+    return cleaning.clean_and_log(feed)
 
 
 def export_step(cleaned: DataFrame, csv_path: str) -> None:
@@ -116,98 +113,33 @@ def run_daily_job(
     return stored
 
 
-# --- the scheduled, restartable run ----------------------------------------
+# --- the daily run as separate tasks ----------------------------------------
 
-TASKS = ("load", "clean", "store", "report", "summary")
+def clean_task(feed: DataFrame, cleaned_path: str, csv_path: str) -> None:
+    """Clean the feed into a typed table at ``cleaned_path`` and write that as CSV."""
+    store.write_table(cleaning.clean_and_log(feed), cleaned_path)
+    write_csv(store.read_table(feed.sparkSession, cleaned_path), csv_path)
 
 
-class TaskLedger:
-    """Finished tasks of one scheduled run and the values they handed on.
-
-    Each finished task is one small JSON file in the run folder, written
-    after the task's side effects, so a task is only marked done once its
-    outputs are complete.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = f"{folder}/_tasks"
-
-    def _path(self, task: str) -> str:
-        return f"{self.folder}/{task}"
-
-    def get(self, task: str) -> dict | None:
-        try:
-            rows = self.spark.read.text(self._path(task)).collect()
-        except AnalysisException:
-            return None
-        return json.loads(rows[0]["value"]) if rows else None
-
-    def put(self, task: str, values: dict) -> None:
-        text = json.dumps(values)
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(self._path(task))
+def reconcile_task(feed: DataFrame, cleaned_path: str) -> DataFrame:
+    """One row with the numbers of raw, cleaned and dropped rows; without a cleaned table all count as dropped."""
+    spark = feed.sparkSession
+    kept = 0 if store.table_schema(spark, cleaned_path) is None else store.read_table(spark, cleaned_path).count()
+    counts = feed.agg(F.count("*").alias("raw_rows"), F.lit(kept).cast("bigint").alias("cleaned_rows"))
+    return counts.withColumn("dropped_rows", F.col("raw_rows") - F.col("cleaned_rows"))
 
 
-def scheduled_daily_run(
-    spark: SparkSession,
-    load_feed: Callable[[], DataFrame],
-    folder: str,
-    outputs: DailyOutputs,
-    run_id: str,
-    retries: int = 1,
-) -> DataFrame:
-    """Run the tasks load, clean, store, report and summary; return the reconciliation.
+def scheduled_daily_run(feed: DataFrame, cleaned_path: str, outputs: DailyOutputs) -> DataFrame:
+    """The daily run in replace mode as tasks that hand on the typed table at ``cleaned_path``.
 
-    ``run_id`` names the run, for example its day; each run has a ledger of
-    its own in ``folder``.  A task that fails is repeated up to ``retries``
-    times.  Finished tasks are skipped, so calling again with the same
-    ``run_id`` resumes at the failed task.  Cleaned rows are handed on as a
-    typed Parquet table, never re-inferred from CSV.
+    Every task replaces its own output and nothing else.  So whatever schedules them may call each on its
+    own, and may repeat a task or the whole run after a failure: the results are those of an uninterrupted run.
     """
-    folder = f"{folder}/{run_id}"
-    ledger = TaskLedger(spark, folder)
-    handoff = f"{folder}/cleaned"
-
-    def run(task: str, body: Callable[[], dict]) -> dict:
-        done = ledger.get(task)
-        if done is not None:
-            return done
-        for attempt in range(retries + 1):
-            try:
-                values = body()
-                break
-            except Exception:
-                if attempt == retries:
-                    raise
-                logger.warning("task %s failed and is repeated", task, exc_info=True)
-        ledger.put(task, values)
-        return values
-
-    raw = run("load", lambda: {"raw_rows": load_feed().count()})
-
-    def clean() -> dict:
-        cleaned = cleaning.clean_titles(load_feed())
-        cleaned.write.mode("overwrite").parquet(handoff)
-        typed = spark.read.parquet(handoff)
-        write_csv(typed, outputs.csv_path)
-        return {"cleaned_rows": typed.count()}
-
-    cleaned_counts = run("clean", clean)
-    run("store", lambda: (store.write_table(spark.read.parquet(handoff), outputs.store_path, "replace",
-                                           columns=CATALOGUE_COLUMNS), {})[1])
-    run("report", lambda: (report_step(spark.read.parquet(handoff), outputs.report_path), {})[1])
-
-    def summary() -> dict:
-        r = int(raw.get("raw_rows") or 0)
-        c = int(cleaned_counts.get("cleaned_rows") or 0)
-        return {"raw_rows": r, "cleaned_rows": c, "dropped_rows": r - c}
-
-    result = run("summary", summary)
-    logger.info("run summary: %s", result)
-    return spark.createDataFrame(
-        [(result["raw_rows"], result["cleaned_rows"], result["dropped_rows"])],
-        "raw_rows bigint, cleaned_rows bigint, dropped_rows bigint",
-    )
+    spark = feed.sparkSession
+    clean_task(feed, cleaned_path, outputs.csv_path)
+    store_step(store.read_table(spark, cleaned_path), outputs.store_path)
+    report_step(store.read_table(spark, cleaned_path), outputs.report_path)
+    return reconcile_task(feed, cleaned_path)
 
 
 # --- replaying drop days and importing files --------------------------------
@@ -224,8 +156,7 @@ def replay_store(spark: SparkSession, store_path: str) -> DataFrame:
 def _start_store(initial: DataFrame, store_path: str) -> None:
     """Make ``initial`` the first partition of the store, unless there is one already."""
     if store.table_schema(initial.sparkSession, store_path) is None:
-        initial.select(*CATALOGUE_COLUMNS).withColumn(PART_COLUMN, F.lit(BASE_PART)).write.mode(
-            "overwrite").partitionBy(PART_COLUMN).parquet(store_path)
+        initial.withColumn(PART_COLUMN, F.lit(BASE_PART)).write.partitionBy(PART_COLUMN).parquet(store_path)
 
 
 def _pending(groups: DataFrame, key: str, folder: str) -> DataFrame:
@@ -237,23 +168,16 @@ def _pending(groups: DataFrame, key: str, folder: str) -> DataFrame:
     return groups.join(done.select(key), key, "left_anti")
 
 
-def _store_groups(groups: DataFrame, cleaned: DataFrame, key: str, folder: str, write_outputs: bool = True) -> None:
-    """Store each group's cleaned rows, write its CSV folder and report, then list it in the ledger.
+def _write_outputs(groups: DataFrame, cleaned: DataFrame, key: str, folder: str) -> None:
+    """Write each group's CSV folder and report; one that is written again replaces only itself."""
+    write_csv(cleaned.hint("rebalance", key), f"{folder}/csv", partition_by=key)
+    report_io.write_reports_json(analytics.reports_for_groups(groups, cleaned, [key]), f"{folder}/reports", key)
 
-    Every group has partitions of its own, so one that is repeated replaces only itself.
-    """
-    (
-        cleaned.select(*CATALOGUE_COLUMNS, F.concat(F.lit(f"{key}-"), F.col(key).cast("string")).alias(PART_COLUMN))
-        .hint("rebalance", PART_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART_COLUMN)
-        .parquet(f"{folder}/store")
-    )
-    if write_outputs:
-        write_csv(cleaned.hint("rebalance", key), f"{folder}/csv", partition_by=key)
-        report_io.write_reports_json(analytics.reports_for_groups(groups, cleaned, [key]), f"{folder}/reports", key)
-    groups.write.mode("append").parquet(f"{folder}/ledger")
+
+def _store_parts(rows: DataFrame, store_path: str) -> None:
+    """Store ``rows``, replacing the parts (``PART_COLUMN``) that they belong to."""
+    writer = rows.hint("rebalance", PART_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PART_COLUMN).parquet(store_path)
 
 
 def daily_replay(
@@ -275,7 +199,7 @@ def daily_replay(
     early, as an interrupted replay would.  With ``write_day_outputs`` each
     day also gets its CSV folder and JSON report.
     """
-    _start_store(initial, f"{folder}/store")
+    _start_store(initial.select(*CATALOGUE_COLUMNS), f"{folder}/store")
     days = _pending(feed.select("drop_date").distinct(), "drop_date", folder)
     pending = [r["drop_date"] for r in days.orderBy("drop_date").collect()]
     step = days_per_job or max(len(pending), 1)
@@ -284,8 +208,13 @@ def daily_replay(
             break
         chunk = pending[start:start + step]
         rows = feed.where(F.col("drop_date").isin(chunk))
-        cleaned = materialize(cleaning.clean_titles(rows, group_by=["drop_date"], validate=False))
-        _store_groups(spark.createDataFrame([(d,) for d in chunk], "drop_date date"), cleaned, "drop_date", folder, write_day_outputs)
+        cleaned = materialize(cleaning.clean_titles(rows, group_by=["drop_date"]))
+        part = F.concat(F.lit("drop_date-"), F.col("drop_date").cast("string")).alias(PART_COLUMN)
+        _store_parts(cleaned.select(*CATALOGUE_COLUMNS, part), f"{folder}/store")
+        groups = spark.createDataFrame([(d,) for d in chunk], "drop_date date")
+        if write_day_outputs:
+            _write_outputs(groups, cleaned, "drop_date", folder)
+        groups.write.mode("append").parquet(f"{folder}/ledger")
     return replay_store(spark, f"{folder}/store")
 
 
@@ -294,15 +223,25 @@ def import_files(files: DataFrame, rows: DataFrame, initial: DataFrame, folder:
 
     ``files`` names the files in ``file_name``; ``rows`` holds their rows with ``record_no`` for the
     order in the file.  All pending files run as one job; each gets its CSV folder and JSON report
-    in ``folder``.  Files listed in the ledger are left alone and a repeated one replaces itself, so a
+    in ``folder``.  The store has one part per delivery day (the date in the file's path), with the file's name in a column.  Files
+    listed in the ledger are left alone, and a day's part is replaced as a whole, its earlier files' rows included, so a
     run that stops and resumes skips none and stores none twice.  Prints the stored top ten.
     """
-    _start_store(initial, f"{folder}/store")
+    spark, path = files.sparkSession, f"{folder}/store"
+    _start_store(initial.select("*", F.lit(None).cast("string").alias("file_name")), path)
     pending = materialize(_pending(files.select("file_name"), "file_name", folder))
     cleaned = materialize(cleaning.clean_titles(
-        rows.join(pending, "file_name", "left_semi"), order_by=("record_no",), group_by=["file_name"], validate=False))
-    _store_groups(pending, cleaned, "file_name", folder)
-    stored = replay_store(files.sparkSession, f"{folder}/store")
+        rows.join(pending, "file_name", "left_semi"), order_by=("record_no",), group_by=["file_name"]))
+    day = F.regexp_extract("file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    part = F.concat(F.lit("delivered-"), F.coalesce(F.nullif(day, F.lit("")), F.lit("undated"))).alias(PART_COLUMN)
+    columns = [*CATALOGUE_COLUMNS, "file_name", PART_COLUMN]
+    # Written elsewhere first, as the parts that they come from are about to be replaced.
+    earlier = spark.read.parquet(path).join(pending.select(part).distinct(), PART_COLUMN, "left_semi").join(pending, "file_name", "left_anti")
+    earlier = materialize(earlier.select(*columns))
+    _store_parts(cleaned.select(*columns[:-1], part).unionByName(earlier), path)
+    _write_outputs(pending, cleaned, "file_name", folder)
+    pending.write.mode("append").parquet(f"{folder}/ledger")
+    stored = replay_store(spark, path)
     show_top_countries(stored)
     return stored
 

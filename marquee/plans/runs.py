@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_titles(load(spark, tables_dir, "title_feed"))
+    return cleaning.clean_and_log(load(spark, tables_dir, "title_feed"))
 
 
 def _store_copy(spark: SparkSession, tables_dir: str, folder: str) -> str:
@@ -105,9 +105,7 @@ def run_daily_job(spark: SparkSession, tables_dir: str, mode: str = "replace") -
 def scheduled_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "scheduled_daily_run")
     _store_copy(spark, tables_dir, folder)
-    return jobs.scheduled_daily_run(
-        spark, lambda: load(spark, tables_dir, "title_feed"), f"{folder}/runs", _outputs(folder), run_id="first"
-    )
+    return jobs.scheduled_daily_run(load(spark, tables_dir, "title_feed"), f"{folder}/cleaned", _outputs(folder))
 
 
 def daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +119,7 @@ def reports_by_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each drop day's report, computed once, written as one JSON per day and returned."""
     folder = new_run_folder(spark, "reports_by_drop")
     raw = load(spark, tables_dir, "title_feed")
-    cleaned = cleaning.clean_titles(raw, group_by=["drop_date"], validate=False)
+    cleaned = cleaning.clean_titles(raw, group_by=["drop_date"])
     reports = materialize(analytics.reports_for_groups(raw.select("drop_date").distinct(), cleaned, ["drop_date"]))
     report_io.write_reports_json(reports, f"{folder}/reports", "drop_date")
     return reports
@@ -147,7 +145,7 @@ def table_write_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per mode (replace, append, fail): whether the write raised a
     value error, and the stored rows before and after.
     """
-    cleaned = materialize(_cleaned(spark, tables_dir))
+    cleaned = _cleaned(spark, tables_dir)
     rows = []
     for mode in ("replace", "append", "fail"):
         folder = new_run_folder(spark, f"table_write_modes_{mode}")

@@ -119,7 +119,7 @@ def start_store_append(stream: DataFrame, store_path: str, checkpoint_path: str,
     """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cleaning.clean_titles(batch, group_by=["source_file"], validate=False)
+        cleaned = cleaning.clean_titles(batch, group_by=["source_file"])
         _write_batch(cleaned.select(*CATALOGUE_COLUMNS), store_path, checkpoint_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(store_batch).option("checkpointLocation", checkpoint_path)

@@ -30,7 +30,7 @@ def test_each_file_is_cleaned_alone_and_stored_once(spark, data_root):
     rows = exports.csv_scan(spark, tables).withColumnRenamed("cast", "cast_members")
     want = Counter(load(spark, tables, "title_store").select(*CATALOGUE_COLUMNS).collect())
     for name in [r[0] for r in rows.select("file_name").distinct().collect()]:
-        alone = cleaning.clean_titles(rows.where(F.col("file_name") == name), order_by=("record_no",), validate=False)
+        alone = cleaning.clean_titles(rows.where(F.col("file_name") == name), order_by=("record_no",))
         want.update(alone.select(*CATALOGUE_COLUMNS).collect())
     assert Counter(exports.import_export_files(spark, tables).collect()) == want
 
@@ -70,6 +70,35 @@ def test_a_merge_replaces_entries_and_can_be_repeated(spark, scratch):
         assert titles(spark.read.parquet(unmatched)) == [(None, "X")]
 
 
+def test_a_failed_replace_leaves_every_old_row(spark, scratch):
+    path = os.path.join(scratch, "table")
+    rows = spark.createDataFrame([entry(f"s{i}", "A") for i in range(20)], STORE).repartition(4)
+    store.write_table(rows, path)
+    # Half of the new rows are written before one fails.
+    broken = rows.withColumn("title", F.when(F.col("show_id") == "s7", F.raise_error(F.lit("made to fail")).cast("string")).otherwise("B"))
+    with pytest.raises(Exception, match="made to fail"):
+        store.write_table(broken, path, "replace")
+    assert titles(store.read_table(spark, path)) == titles(rows)
+    store.write_table(rows.limit(3), path, "replace")
+    assert store.read_table(spark, path).count() == 3
+
+
+def test_a_file_that_comes_late_joins_its_day(spark, scratch):
+    name = "landing/raw/2025-01-0{}/export_{}.csv".format
+    records = spark.createDataFrame([
+        (name(1, 1), 0, HEADER), (name(1, 1), 1, "A,2021-01-05,2019,,Movie"), (name(1, 2), 0, HEADER), (name(1, 2), 1, "B,2021-01-05,2019,,Movie"),
+        (name(2, 1), 0, HEADER), (name(2, 1), 1, "C,2021-01-05,2019,,Movie"),
+    ], "file_name string, record_no bigint, text string")
+    status = csv.file_status(records)
+    files, rows = csv.readable_files(status), csv.rows_of_files(records, status).withColumnRenamed("cast", "cast_members")
+    initial = spark.createDataFrame([entry("s1", "Old")], STORE)
+    late = F.col("file_name") == name(1, 2)
+    jobs.import_files(files.where(~late), rows.where(~late), initial, scratch)
+    stored = jobs.import_files(files, rows.where(late), initial, scratch)
+    assert sorted(r.title for r in stored.collect()) == ["A", "B", "C", "Old"]
+    assert len([d for d in os.listdir(f"{scratch}/store") if "=" in d]) == 3
+
+
 def test_a_failed_exchange_leaves_the_table(spark, scratch):
     path = os.path.join(scratch, "table")
     spark.createDataFrame([entry("s1", "A")], STORE).write.parquet(path)

@@ -28,31 +28,16 @@ def feed_rows(n_days=3, per_day=6):
     return rows
 
 
-def test_scheduled_run_restarts_without_repeating(spark, scratch):
+def test_scheduled_run_can_be_repeated_from_any_task(spark, scratch):
     feed = spark.createDataFrame(feed_rows(), FEED)
     out = jobs.DailyOutputs(os.path.join(scratch, "csv"), os.path.join(scratch, "store"), os.path.join(scratch, "r.json"))
-    loads = []
-
-    def load(fail: int = 0):
-        loads.append(1)
-        if len(loads) <= fail:
-            raise RuntimeError("the feed cannot be read")
-        return feed
-
-    run = os.path.join(scratch, "run")
-    with pytest.raises(RuntimeError):
-        jobs.scheduled_daily_run(spark, lambda: load(99), run, out, "monday")
-    assert len(loads) == 2  # tried once more
-    loads.clear()
-    first = jobs.scheduled_daily_run(spark, lambda: load(1), run, out, "monday").first()
-    n = len(loads)
-    assert tuple(jobs.scheduled_daily_run(spark, lambda: load(99), run, out, "monday").first()) == tuple(first)
-    assert len(loads) == n  # nothing is left to do
-    assert jobs.scheduled_daily_run(spark, lambda: feed.limit(0), run, out, "tuesday").first().raw_rows == 0
-    assert jobs.scheduled_daily_run(spark, lambda: feed, run, out, "wednesday").first() == first
+    cleaned = os.path.join(scratch, "cleaned")
     expected = clean_titles(feed).count()
-    assert tuple(first) == (18, expected, 18 - expected)
-    assert spark.read.parquet(out.store_path).count() == expected
+    assert tuple(jobs.reconcile_task(feed, cleaned).first()) == (18, 0, 18)
+    jobs.clean_task(feed, cleaned, out.csv_path)  # a run that stopped after its first task
+    for _ in range(2):
+        assert tuple(jobs.scheduled_daily_run(feed, cleaned, out).first()) == (18, expected, 18 - expected)
+        assert spark.read.parquet(out.store_path).count() == expected
     assert os.path.exists(out.report_path)
 
 
@@ -78,7 +63,7 @@ def test_daily_replay_resumes(spark, scratch):
     resumed = jobs.daily_replay(spark, feed, initial, os.path.join(scratch, "b"), days_per_job=1,
                                 write_day_outputs=False)
     assert sorted(full.collect(), key=str) == sorted(resumed.collect(), key=str)
-    per_day = sum(clean_titles(feed.where(F.col("drop_date") == d), validate=False).count()
+    per_day = sum(clean_titles(feed.where(F.col("drop_date") == d)).count()
                   for d in [r[0] for r in feed.select("drop_date").distinct().collect()])
     assert full.count() == per_day
 
@@ -117,7 +102,7 @@ def test_stream_restarts_add_nothing_twice(spark, scratch):
         feed_stream.start_store_append(source, store_path, os.path.join(scratch, "ckpt_store")).awaitTermination()
     kept = spark.read.parquet(out)
     assert kept.count() == kept.select("row_id").distinct().count() == kept.groupBy("title", "date_added").count().count()
-    per_file = sum(clean_titles(feed.where(F.col("source_file") == f), validate=False).count()
+    per_file = sum(clean_titles(feed.where(F.col("source_file") == f)).count()
                    for f in [r[0] for r in feed.select("source_file").distinct().collect()])
     assert feed_stream.read_stored(spark, store_path).count() == per_file
 

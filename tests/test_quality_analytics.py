@@ -71,7 +71,9 @@ def test_validation_reports_outer_years_and_keeps_rows(cleaned):
                         (9, "type", "accepted_values", " Movie ")]
     counts = sorted(tuple(r) for r in quality.failure_counts(df).collect())
     assert counts == [("release_year", "in_range", 2), ("type", "accepted_values", 1)]
-    assert quality.observe_validation(df).count() == 6
+    validation = quality.Validation()
+    assert validation.observe(df).count() == 6
+    assert validation.log() == {"release_year/in_range": 2, "type/accepted_values": 1}
 
 
 def test_dtype_failures(spark):

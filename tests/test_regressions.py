@@ -2,6 +2,7 @@
 
 import logging
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import parse_with_format
 from marquee.operators.analytics import bar_widths
 from marquee.operators.cleaning import clean_titles
-from marquee.plans import exports
+from marquee.operators.quality import ModelTestFailure, Validation
+from marquee.plans import exports, models
+from marquee.plans import feed as titles
 from marquee.sources import report, store
 from marquee.sources.csv import infer_types, parse_record, read_csv
 
@@ -74,3 +77,36 @@ def test_report_is_one_file_read_back_by_the_same_path(spark, scratch, feed):
     report.write_report_json(summary_report(rows), path)
     assert os.path.isfile(path)
     assert report.read_report_json(spark, path).first().top_10_pays == {"Ünï": 1}
+
+
+def test_a_line_break_after_a_space_stays(spark):
+    seed = spark.createDataFrame([("s1", " T ", "Movie", "India \n", 2019, None, "", ""), ("s2", "U", "Movie", "India ", 2019, None, "", "")],
+                                 "show_id string, title string, type string, country string, release_year long, date_added timestamp_ntz, listed_in string, description string")
+    staging = models.staging_titles(seed)
+    assert {(r.title, r.country) for r in staging.collect()} == {("T", "India \n"), ("U", "India")}
+    assert {r.country for r in models.mart_by_country(staging).collect()} == {"India \n", "India"}
+
+
+def test_validation_is_logged_after_each_complete_run(spark, scratch, feed, caplog):
+    feed([(1, "T", "Short", "X", "2031", None), (2, "U", "Movie", "X", "2019", None)]).write.parquet(f"{scratch}/title_feed.parquet")
+    threads = threading.active_count()
+    for job in (titles.clean_titles, titles.validate_schema):
+        caplog.clear()
+        with caplog.at_level(logging.WARNING):
+            rows = job(spark, scratch)
+            rows.limit(1).collect()
+        message = next(r.getMessage() for r in caplog.records if "validation" in r.getMessage())
+        assert "type/accepted_values: 1 failures" in message and "release_year/in_range: 1 failures" in message
+    for _ in range(4):
+        clean_titles(feed([(1, "T", "Movie", "X", "2019", None)]), validation=Validation())
+    assert threading.active_count() == threads
+
+
+def test_models_stay_when_their_tests_fail(spark, scratch, feed, caplog):
+    cleaned = clean_titles(feed([(1, "T", "Short", "X", "2019", None)]))
+    for c in ("show_id", "listed_in", "description"):
+        cleaned = cleaned.withColumn(c, F.lit("x"))
+    with caplog.at_level(logging.WARNING), pytest.raises(ModelTestFailure, match="seed.type:accepted_values=1"):
+        models.build_models(spark, cleaned, scratch, staging_view="stg_failing")
+    assert any("seed.type accepted_values: 1 failures" in r.getMessage() for r in caplog.records)
+    assert store.read_table(spark, f"{scratch}/mart").count() == spark.table("stg_failing").count() == 1

@@ -10,8 +10,11 @@ from collections import Counter
 import duckdb
 import pytest
 
+from marquee.operators.cleaning import clean_titles
+from marquee.operators.quality import validate_schema
 from marquee.plans import exports, feed, grades, runs, stored
 from marquee.plans.oracle_sql import ORACLE_SQL
+from marquee.plans.tables import load
 
 MODULES = (feed, stored, grades, exports, runs)
 
@@ -59,7 +62,8 @@ def test_job_matches_sql(spark, data_root, name):
 def test_no_python_in_batch_plans(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     for name in ("clean_titles", "summary_report", "mart_by_country", "validate_schema", "top_countries"):
-        plan = job(name)(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        rows = clean_titles(load(spark, tables, "title_feed")) if name in ("clean_titles", "validate_schema") else job(name)(spark, tables)
+        plan = (validate_schema(rows) if name == "validate_schema" else rows)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
@@ -125,7 +129,7 @@ def test_reports_by_drop_match_daily_reports(spark, data_root):
     days = sorted(reports)
     assert len(days) == raw.select("drop_date").distinct().count()
     for day in days[:: max(1, len(days) // 6)]:
-        one = summary_report(clean_titles(raw.where(raw.drop_date == day), validate=False)).first()
+        one = summary_report(clean_titles(raw.where(raw.drop_date == day))).first()
         assert tuple(one) == tuple(reports[day])[1:]
 
 
