@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.text import trim_space_separators
+
 REPORT_FIELDS = (
     "nb_titres",
     "nb_pays_uniques",
@@ -201,3 +203,30 @@ def reports_for_groups(groups: DataFrame, cleaned: DataFrame, keys: list[str]) -
         F.coalesce("titres_par_annee", empty).alias("titres_par_annee"),
         F.col("taux_date_added_manquante"),
     )
+
+
+def catalogue_cube(entries: DataFrame) -> DataFrame:
+    """Titles, movies and TV shows per country, genre and release year, with every subtotal.
+
+    ``country`` and ``listed_in`` are comma-separated; an entry counts once for each different part.  In a
+    subtotal one or more of the three columns are null and open to any value; an entry without a value counts only there.
+    ``entries`` has one row per entry.  A table without entries gives no rows.
+
+    Each entry is repeated for its own combinations and counted in its task before the shuffle, which takes no distinct count.
+    """
+    def parts(column: str) -> Column:
+        trimmed = F.transform(F.split(column, ","), trim_space_separators)
+        return F.coalesce(F.array_distinct(F.filter(trimmed, lambda part: part != "")), F.array().cast("array<string>"))
+
+    def or_open(values: Column) -> Column:
+        return F.explode(F.array_distinct(F.array_append(values, F.lit(None))))
+
+    kind = trim_space_separators(F.col("type"))
+    return (
+        entries.select(kind.alias("kind"), parts("listed_in").alias("genres"), "release_year", or_open(parts("country")).alias("country"))
+        .select("kind", "country", "release_year", or_open(F.col("genres")).alias("genre"))
+        .select("kind", "country", "genre", or_open(F.array("release_year")).alias("release_year"))
+        .groupBy("country", "genre", "release_year")
+        .agg(F.count("*").alias("title_count"), F.count_if(F.col("kind") == "Movie").alias("movie_count"),
+             F.count_if(F.col("kind") == "TV Show").alias("tv_show_count"))
+    )

@@ -153,6 +153,16 @@ def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.title_history(feed(spark, tables_dir))
 
 
+def best_known_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalogue entry with the latest usable value of every field, so that a damaged re-send erases nothing."""
+    return history.best_known_catalogue(feed(spark, tables_dir))
+
+
+def catalogue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard figures of the best known catalogue: titles per country, genre and release year, with every subtotal."""
+    return analytics.catalogue_cube(best_known_catalogue(spark, tables_dir))
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_not_null(_cleaned(spark, tables_dir), ["title", "country", "release_year"])
 

@@ -1,8 +1,7 @@
-"""DuckDB SQL stating what the jobs over ``title_feed`` and ``title_store`` return.
+"""What the jobs over ``title_feed`` and ``title_store`` return, as DuckDB SQL.
 
-These are independent checks: the same rules written as plain SQL over the
-tables registered as views under their own names.  ``CLEANED_FEED_SQL`` is
-the cleaned feed; most checks select from it.
+Each constant states one job's rules a second time, as plain SQL over the tables registered as views
+under their own names.  ``CLEANED_FEED_SQL`` is the cleaned feed; most others select from it.
 """
 
 from __future__ import annotations
@@ -153,6 +152,31 @@ SELECT show_id, title, type, country, release_year, date_added, drop_date AS val
 FROM compared
 WHERE place = 1 OR title IS DISTINCT FROM title0 OR type IS DISTINCT FROM type0 OR country IS DISTINCT FROM country0
    OR release_year IS DISTINCT FROM year0 OR date_added IS DISTINCT FROM date0"""
+
+
+def _latest(column: str, text: bool = True) -> str:
+    usable = f"{_trim(column)} <> ''" if text else f"{column} IS NOT NULL"
+    return f"last({column} ORDER BY drop_date NULLS FIRST, row_id) FILTER (WHERE {usable})"
+
+
+BEST_KNOWN_CATALOGUE_SQL = f"""{_TYPED.replace("coalesce(t.country, 'Unknown')", "t.country")}
+SELECT show_id, {_latest('type')} AS type, {_latest('title')} AS title, {_latest('director')} AS director,
+       {_latest('cast_members')} AS cast_members, coalesce({_latest('country')}, 'Unknown') AS country,
+       {_latest('date_added', text=False)} AS date_added, {_latest('release_year', text=False)} AS release_year,
+       {_latest('rating')} AS rating, {_latest('duration')} AS duration, {_latest('listed_in')} AS listed_in,
+       {_latest('description')} AS description
+FROM typed WHERE show_id IS NOT NULL GROUP BY show_id HAVING {_latest('title')} IS NOT NULL"""
+CATALOGUE_CUBE_SQL = f"""
+WITH entries AS ({BEST_KNOWN_CATALOGUE_SQL}),
+countries AS (SELECT show_id, {_trim('part')} AS country FROM (SELECT show_id, unnest(string_split(country, ',')) AS part FROM entries) WHERE {_trim('part')} <> ''),
+genres AS (SELECT show_id, {_trim('part')} AS genre FROM (SELECT show_id, unnest(string_split(listed_in, ',')) AS part FROM entries) WHERE {_trim('part')} <> '')
+SELECT c.country, g.genre, e.release_year, count(DISTINCT e.show_id) AS title_count,
+       count(DISTINCT e.show_id) FILTER (WHERE {_trim('e.type')} = 'Movie') AS movie_count,
+       count(DISTINCT e.show_id) FILTER (WHERE {_trim('e.type')} = 'TV Show') AS tv_show_count
+FROM entries e LEFT JOIN countries c USING (show_id) LEFT JOIN genres g USING (show_id)
+GROUP BY CUBE (c.country, g.genre, e.release_year)
+HAVING (grouping(c.country) = 1 OR c.country IS NOT NULL) AND (grouping(g.genre) = 1 OR g.genre IS NOT NULL)
+   AND (grouping(e.release_year) = 1 OR e.release_year IS NOT NULL)"""
 CHECK_NOT_NULL_SQL = _over_cleaned(
     "SELECT row_id, 'title' AS column_name FROM cleaned WHERE title IS NULL UNION ALL "
     "SELECT row_id, 'country' FROM cleaned WHERE country IS NULL UNION ALL "
@@ -402,74 +426,3 @@ FROM (VALUES ('title_feed'), ('title_store'), ('feed_records')) t(table_name),
 WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns c
                   WHERE c.table_name = t.table_name AND c.column_name = r.column_name)"""
 SQL_QUERY_SQL = "SELECT * FROM title_store"
-
-ORACLE_SQL: dict[str, str] = {
-    "merge_catalogue": MERGE_CATALOGUE_SQL,
-    "report_json_by_drop": REPORTS_BY_DROP_SQL,
-    "stream_top_countries_stored": STREAM_TOP_COUNTRIES_STORED_SQL,
-    "cleaning_losses": CLEANING_LOSSES_SQL,
-    "title_history": TITLE_HISTORY_SQL,
-    "check_types": CHECK_TYPES_SQL,
-    "require_columns": REQUIRE_COLUMNS_SQL,
-    "sql_query": SQL_QUERY_SQL,
-    "scheduled_daily_run": ROW_RECONCILIATION_SQL,
-    "store_replace": STORE_REPLACE_SQL,
-    "run_daily_job": STORE_REPLACE_SQL,
-    "store_append": STORE_APPEND_SQL,
-    "store_fail_if_exists": STORE_FAIL_IF_EXISTS_SQL,
-    "csv_sink": CLEANED_FEED_SQL,
-    "seed_load": CLEANED_FEED_SQL,
-    "daily_replay": DAILY_REPLAY_SQL,
-    "materialize_model": MATERIALIZE_MODEL_SQL,
-    "build_models": BUILD_MODELS_SQL,
-    "table_write_modes": TABLE_WRITE_MODES_SQL,
-    "run_pipeline": RUN_PIPELINE_SQL,
-    "stream_clean_feed": STREAM_CLEAN_FEED_SQL,
-    "stream_summary_report": STREAM_SUMMARY_REPORT_SQL,
-    "stream_mart_by_country": STREAM_MART_BY_COUNTRY_SQL,
-    "stream_counts_by_drop": STREAM_COUNTS_BY_DROP_SQL,
-    "stream_store_append": STREAM_STORE_APPEND_SQL,
-    "summary_report": SUMMARY_REPORT_SQL,
-    "report_json": SUMMARY_REPORT_SQL,
-    "summary_report_stored": SUMMARY_REPORT_STORED_SQL,
-    "reports_by_drop": REPORTS_BY_DROP_SQL,
-    "clean_titles": CLEAN_TITLES_SQL,
-    "count_titles": COUNT_TITLES_SQL,
-    "distinct_countries": DISTINCT_COUNTRIES_SQL,
-    "count_by_type": COUNT_BY_TYPE_SQL,
-    "count_by_year": COUNT_BY_YEAR_SQL,
-    "missing_date_rate": MISSING_DATE_RATE_SQL,
-    "top_countries": TOP_COUNTRIES_SQL,
-    "country_bar_widths": COUNTRY_BAR_WIDTHS_SQL,
-    "row_reconciliation": ROW_RECONCILIATION_SQL,
-    "reconcile_by_file": RECONCILE_BY_FILE_SQL,
-    "check_not_null": CHECK_NOT_NULL_SQL,
-    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
-    "check_range": CHECK_RANGE_SQL,
-    "check_unique": CHECK_UNIQUE_SQL,
-    "validate_schema": VALIDATE_SCHEMA_SQL,
-    "validation_failure_counts": VALIDATION_FAILURE_COUNTS_SQL,
-    "staging_titles": STAGING_TITLES_SQL,
-    "mart_by_country": MART_BY_COUNTRY_SQL,
-    "percent_label": PERCENT_LABEL_SQL,
-    "drop_null_titles": DROP_NULL_TITLES_SQL,
-    "coerce_release_year": COERCE_RELEASE_YEAR_SQL,
-    "fill_country": FILL_COUNTRY_SQL,
-    "trim_text": TRIM_TEXT_SQL,
-    "parse_date_added": PARSE_DATE_ADDED_SQL,
-    "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
-    "try_cast_timestamp": TRY_CAST_TIMESTAMP_SQL,
-    "table_scan": TABLE_SCAN_SQL,
-    "filter_release_year": FILTER_RELEASE_YEAR_SQL,
-    "project_title_type": PROJECT_TITLE_TYPE_SQL,
-    "filter_recent_movies": FILTER_RECENT_MOVIES_SQL,
-    "count_where_country": COUNT_WHERE_COUNTRY_SQL,
-    "dedup_store": DEDUP_STORE_SQL,
-    "top_countries_stored": TOP_COUNTRIES_STORED_SQL,
-    "mart_by_country_stored": MART_BY_COUNTRY_STORED_SQL,
-    "cast_columns": CAST_COLUMNS_SQL,
-    "blank_to_unknown": BLANK_TO_UNKNOWN_SQL,
-    "model_tests": MODEL_TESTS_SQL,
-    "score_grade": SCORE_GRADE_SQL,
-    "grade_distribution": GRADE_DISTRIBUTION_SQL,
-}

@@ -12,8 +12,7 @@ import pytest
 
 from marquee.operators.cleaning import clean_titles
 from marquee.operators.quality import validate_schema
-from marquee.plans import exports, feed, grades, runs, stored
-from marquee.plans.oracle_sql import ORACLE_SQL
+from marquee.plans import exports, feed, grades, runs, stored, titles_sql
 from marquee.plans.tables import load
 
 MODULES = (feed, stored, grades, exports, runs)
@@ -38,7 +37,7 @@ def norm(v):
     return v
 
 
-def oracle(tables, sql):
+def duckdb_rows(tables, sql):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(tables, "*.parquet")):
@@ -50,13 +49,23 @@ def bag(rows):
     return Counter(tuple(norm(x) for x in r) for r in rows)
 
 
-LIBRARY_JOBS = sorted(n for n in ORACLE_SQL if any(hasattr(m, n) for m in MODULES))
+# Most jobs have SQL of their own name; these return what another's states.
+SAME_ROWS = {
+    "csv_sink": "CLEANED_FEED_SQL",
+    "report_json": "SUMMARY_REPORT_SQL",
+    "report_json_by_drop": "REPORTS_BY_DROP_SQL",
+    "run_daily_job": "STORE_REPLACE_SQL",
+    "scheduled_daily_run": "ROW_RECONCILIATION_SQL",
+    "seed_load": "CLEANED_FEED_SQL",
+}
+JOB_SQL = {name[:-4].lower(): name for name in dir(titles_sql) if name.endswith("_SQL")} | SAME_ROWS
+LIBRARY_JOBS = sorted(n for n in JOB_SQL if any(hasattr(m, n) for m in MODULES))
 
 
 @pytest.mark.parametrize("name", LIBRARY_JOBS)
 def test_job_matches_sql(spark, data_root, name):
     tables = os.path.join(data_root, "sf0.001")
-    assert bag(job(name)(spark, tables).collect()) == bag(oracle(tables, ORACLE_SQL[name]))
+    assert bag(job(name)(spark, tables).collect()) == bag(duckdb_rows(tables, getattr(titles_sql, JOB_SQL[name])))
 
 
 def test_no_python_in_batch_plans(spark, data_root):
