@@ -25,6 +25,9 @@ _STATE = {
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "2",
 }
 
+#: Groups with more than one in this many rows are joined apart from the others.
+LARGE_GROUPS = 1000
+
 
 def normalised(text: Column) -> Column:
     """Each run of ASCII white space as one space."""
@@ -89,12 +92,15 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     follow_copies(spark.readStream.schema(seen.schema).parquet(f"{folder}/digests"), folder)
     groups = known_groups(spark, folder)
 
-    # Full bytes of hits: grouping by the text itself compares them, copies meeting before the shuffle.
-    hits = groups.where("group_size > 1").select("digest")
-    same_digest = texts.join(hits, "digest", "left_semi")
-    classes = same_digest.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Grouping by the text itself compares the full bytes of hits.  Copies meet in their task, before the shuffle.
+    classes = texts.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     clashes = stored(classes.groupBy("digest").count().where("count > 1").select("digest"), f"{folder}/clashes")
-    found = seen.select("doc_id", "digest").join(groups, "digest")
+
+    # Fewer than LARGE_GROUPS groups can be this large.  They are broadcast, so their rows stay where they are.
+    rows = seen.select("doc_id", "digest")
+    large = stored(groups.where(F.col("group_size") > rows.count() / LARGE_GROUPS), f"{folder}/large")
+    small = rows.join(F.broadcast(large.select("digest")), "digest", "left_anti").join(groups, "digest")
+    found = rows.join(F.broadcast(large), "digest").unionByName(small)
     columns = ["doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "digest", "locator"]
     if clashes.isEmpty():
         return found.select(*columns)

@@ -131,7 +131,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(first)).columns, pa.array((place[first] + 1) % len(tops) if len(ids) else place, pa.int64()), pa.array(np.ones(len(first), bool))], ["doc_id", "text", "range", "borrowed"])
 
     dealt = docs.select("doc_id", "text").mapInArrow(deal, "doc_id long, text string, range long, borrowed boolean")
-    return dealt.repartition(n, "range").sortWithinPartitions("range", "borrowed", F.desc("doc_id"), "text")
+    return dealt.repartitionById(n, F.col("range").cast("int")).sortWithinPartitions("range", "borrowed", F.desc("doc_id"), "text")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
