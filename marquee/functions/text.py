@@ -26,3 +26,9 @@ def fill_country(col: Column, fill: str = UNKNOWN_COUNTRY) -> Column:
 def blank_to_unknown(col: Column, fill: str = UNKNOWN_COUNTRY) -> Column:
     """Replace null and the empty string with ``fill``; nothing is trimmed."""
     return F.coalesce(F.nullif(col, F.lit("")), F.lit(fill))
+
+
+def listed_parts(col: Column) -> Column:
+    """The different parts of a comma-separated list, trimmed; none for null, and no empty ones."""
+    trimmed = F.transform(F.split(col, ","), trim_space_separators)
+    return F.coalesce(F.array_distinct(F.filter(trimmed, lambda part: part != "")), F.array().cast("array<string>"))

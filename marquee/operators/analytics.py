@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.text import trim_space_separators
+from marquee.functions.text import listed_parts, trim_space_separators
 
 REPORT_FIELDS = (
     "nb_titres",
@@ -214,16 +214,12 @@ def catalogue_cube(entries: DataFrame) -> DataFrame:
 
     Each entry is repeated for its own combinations and counted in its task before the shuffle, which takes no distinct count.
     """
-    def parts(column: str) -> Column:
-        trimmed = F.transform(F.split(column, ","), trim_space_separators)
-        return F.coalesce(F.array_distinct(F.filter(trimmed, lambda part: part != "")), F.array().cast("array<string>"))
-
     def or_open(values: Column) -> Column:
         return F.explode(F.array_distinct(F.array_append(values, F.lit(None))))
 
     kind = trim_space_separators(F.col("type"))
     return (
-        entries.select(kind.alias("kind"), parts("listed_in").alias("genres"), "release_year", or_open(parts("country")).alias("country"))
+        entries.select(kind.alias("kind"), listed_parts(F.col("listed_in")).alias("genres"), "release_year", or_open(listed_parts(F.col("country"))).alias("country"))
         .select("kind", "country", "release_year", or_open(F.col("genres")).alias("genre"))
         .select("kind", "country", "genre", or_open(F.array("release_year")).alias("release_year"))
         .groupBy("country", "genre", "release_year")

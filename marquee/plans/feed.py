@@ -15,7 +15,7 @@ from marquee.functions.nulls import null_if_token, nullify_tokens
 from marquee.functions.numbers import coerce_whole_number
 from marquee.functions.text import fill_country as fill_country_col
 from marquee.functions.text import trim_space_separators
-from marquee.operators import analytics, approx, cleaning, history, quality
+from marquee.operators import analytics, approx, cleaning, history, people, quality
 from marquee.plans import models
 from marquee.plans.tables import load
 from marquee.schema import ACCEPTED_TYPES, REQUIRED_COLUMNS, YEAR_RANGE
@@ -163,6 +163,21 @@ def catalogue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.catalogue_cube(best_known_catalogue(spark, tables_dir))
 
 
+def people_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone credited in the best known catalogue: titles directed and acted in, active years, closest colleague."""
+    return people.people_profiles(best_known_catalogue(spark, tables_dir))
+
+
+def duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Productions that the best known catalogue lists under several ids, so that they can be merged."""
+    return people.duplicate_entries(best_known_catalogue(spark, tables_dir))
+
+
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten similar titles for each entry of the best known catalogue, by shared people and genres."""
+    return people.similar_titles(best_known_catalogue(spark, tables_dir))
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_not_null(_cleaned(spark, tables_dir), ["title", "country", "release_year"])
 

@@ -15,7 +15,7 @@ replay that stops and resumes stores every day exactly once.
 ``import_files`` does the same for delivered files, with one partition per delivery day.
 
 ``merge_catalogue`` brings a stored table up to date with the latest delivery
-of each entry.
+of each entry.  ``undo_append`` takes a batch that was appended by mistake out again.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import analytics, cleaning
+from marquee.operators import analytics, cleaning, history
 from marquee.plans.stored import EXAMPLE_QUERIES
 from marquee.schema import CATALOGUE_COLUMNS
 from marquee.sources import report as report_io
@@ -262,7 +262,7 @@ def merge_catalogue(feed: DataFrame, store_path: str, unmatched_path: str) -> Da
     unmatched = spark.read.parquet(unmatched_path).count()
     if unmatched:
         logger.warning("%d delivered rows have no show_id; they are in %s", unmatched, unmatched_path)
-    latest = cleaning.keep_first(rows.where("show_id is not null"), ["show_id"], [F.desc("drop_date"), F.desc("row_id")])
+    latest = history.latest_deliveries(rows)
     table = store.read_table(spark, store_path)
     others = table.join(latest.select("show_id"), "show_id", "left_anti").select(*table.columns)
     current = store.align_to_schema(latest.select(*CATALOGUE_COLUMNS), table.schema)
@@ -271,6 +271,20 @@ def merge_catalogue(feed: DataFrame, store_path: str, unmatched_path: str) -> Da
     return store.read_table(spark, store_path)
 
 
+def undo_append(batch: DataFrame, store_path: str) -> DataFrame:
+    """Take one equal stored row out of the table for each row of ``batch``; return the table.
+
+    Rows are equal if all stored columns are, nulls included.  Batch rows that the table lacks take nothing away, and
+    repeats that other runs stored stay.  A run that fails leaves the table as it was; the one before is kept beside it.
+    """
+    spark = batch.sparkSession
+    table = store.read_table(spark, store_path)
+    # Equal rows are counted on both sides, in their tasks first, so a row that is stored very often stays small.
+    before = store.exchange_table(table.exceptAll(store.align_to_schema(batch, table.schema)), store_path)
+    logger.info("the table before the batch was taken out is in %s", before)
+    return store.read_table(spark, store_path)
+
+
 def copy_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as a fresh stored table at ``path``."""
     df.write.mode("overwrite").parquet(path)

@@ -139,6 +139,12 @@ def merge_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.merge_catalogue(load(spark, tables_dir, "title_feed"), path, f"{folder}/without_show_id")
 
 
+def undo_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after the cleaned feed, appended by mistake, was taken out of it again."""
+    path = _store_copy(spark, tables_dir, new_run_folder(spark, "undo_append"))
+    return jobs.undo_append(cleaning.clean_titles(load(spark, tables_dir, "title_feed")).select(*CATALOGUE_COLUMNS), path)
+
+
 def table_write_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store mode applied to a fresh copy of the stored table: outcome and sizes.
 

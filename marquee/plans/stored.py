@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import blank_to_unknown as blank_to_unknown_col
-from marquee.operators import analytics
+from marquee.operators import analytics, cleaning, history
 from marquee.operators.quality import model_test_results
 from marquee.plans import models
 from marquee.plans.tables import load, table_path
@@ -99,3 +99,9 @@ def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blank_to_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(spark, tables_dir).select(blank_to_unknown_col(F.col("country")).alias("country"))
+
+
+def store_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An audit of the stored table against the latest delivery of each entry: every missing entry and differing value."""
+    current = history.latest_deliveries(cleaning.clean_values(load(spark, tables_dir, "title_feed")))
+    return history.store_differences(stored(spark, tables_dir), current)

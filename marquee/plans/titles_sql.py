@@ -177,6 +177,27 @@ FROM entries e LEFT JOIN countries c USING (show_id) LEFT JOIN genres g USING (s
 GROUP BY CUBE (c.country, g.genre, e.release_year)
 HAVING (grouping(c.country) = 1 OR c.country IS NOT NULL) AND (grouping(g.genre) = 1 OR g.genre IS NOT NULL)
    AND (grouping(e.release_year) = 1 OR e.release_year IS NOT NULL)"""
+_CREDITS = f"""
+WITH RECURSIVE entries AS ({BEST_KNOWN_CATALOGUE_SQL}),
+credits AS (
+  SELECT show_id, role, {_trim('part')} AS name FROM (
+    SELECT show_id, 'director' AS role, unnest(string_split(director, ',')) AS part FROM entries
+    UNION ALL SELECT show_id, 'cast', unnest(string_split(cast_members, ',')) FROM entries)
+  WHERE {_trim('part')} <> '')"""
+PEOPLE_PROFILES_SQL = f"""{_CREDITS},
+people AS (SELECT DISTINCT show_id, name FROM credits),
+shared AS (SELECT a.name, b.name AS other, count(*) AS n FROM people a JOIN people b ON a.show_id = b.show_id AND a.name <> b.name GROUP BY 1, 2),
+top AS (SELECT * FROM shared QUALIFY row_number() OVER (PARTITION BY name ORDER BY n DESC, other) = 1)
+SELECT c.name, count(DISTINCT c.show_id) FILTER (WHERE role = 'director') AS directed_count,
+       count(DISTINCT c.show_id) FILTER (WHERE role = 'cast') AS cast_count,
+       min(e.release_year) AS first_year, max(e.release_year) AS last_year, any_value(t.other) AS top_colleague, coalesce(any_value(t.n), 0) AS shared_count
+FROM credits c JOIN entries e USING (show_id) LEFT JOIN top t ON t.name = c.name GROUP BY c.name"""
+DUPLICATE_ENTRIES_SQL = f"""{_CREDITS},
+keys AS (SELECT DISTINCT show_id, lower({_trim('title')}) AS title, lower(name) AS person FROM credits JOIN entries USING (show_id)),
+links AS (SELECT DISTINCT a.show_id AS a, b.show_id AS b FROM keys a JOIN keys b ON a.title = b.title AND a.person = b.person AND a.show_id <> b.show_id),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT min(r.b) AS group_id, r.a AS show_id, any_value(e.title) AS title, any_value(e.type) AS type, any_value(e.release_year) AS release_year
+FROM reached r JOIN entries e ON e.show_id = r.a GROUP BY r.a"""
 CHECK_NOT_NULL_SQL = _over_cleaned(
     "SELECT row_id, 'title' AS column_name FROM cleaned WHERE title IS NULL UNION ALL "
     "SELECT row_id, 'country' FROM cleaned WHERE country IS NULL UNION ALL "
@@ -409,6 +430,22 @@ MERGE_CATALOGUE_SQL = f"""{_TYPED}, latest AS (
 SELECT {_CATALOGUE} FROM latest
 UNION ALL SELECT {_CATALOGUE} FROM title_store s WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.show_id = s.show_id)"""
 
+
+def _as_text(c: str) -> str:
+    return f"strftime({c}, '%Y-%m-%d %H:%M:%S')" if c.endswith("date_added") else f"CAST({c} AS VARCHAR)"
+
+
+STORE_DIFFERENCES_SQL = f"""{_TYPED}, latest AS (
+  SELECT * FROM typed WHERE show_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY drop_date DESC NULLS LAST, row_id DESC) = 1)
+SELECT show_id, 'not_stored' AS difference, NULL AS column_name, NULL AS stored_value, NULL AS delivered_value
+FROM latest WHERE show_id NOT IN (SELECT show_id FROM title_store WHERE show_id IS NOT NULL)
+UNION SELECT show_id, 'not_delivered', NULL, NULL, NULL FROM title_store WHERE show_id NOT IN (SELECT show_id FROM latest)
+""" + "".join(f"""UNION SELECT show_id, 'changed', '{c}', {_as_text('s.' + c)}, {_as_text('l.' + c)}
+FROM title_store s JOIN latest l USING (show_id) WHERE s.{c} IS DISTINCT FROM l.{c}
+""" for c in CATALOGUE_COLUMNS if c != "show_id")
+UNDO_APPEND_SQL = _over_cleaned(f"SELECT {_CATALOGUE} FROM title_store EXCEPT ALL SELECT {_CATALOGUE} FROM cleaned")
+
 _REQUIRED = "('title', 'date_added', 'release_year', 'country', 'type')"
 CHECK_TYPES_SQL = f"""
 SELECT table_name, column_name, expected_type, actual_type FROM (
