@@ -3,8 +3,12 @@
 Documents are bags of five-word shingles, weighted by how often they occur in the document and a
 little by how rare they are in the corpus.  Improved consistent weighted sampling draws, for each
 of a few random sequences, one shingle per document such that two documents draw the same one with
-the probability of their weighted Jaccard similarity.  Documents that agree on a band of samples are compared with a few
-common members of that band, and those that are similar enough are linked.
+the probability of their weighted Jaccard similarity.  Documents that agree on a band of samples are compared, and those
+that are similar enough are linked: first all of a band with a few common members, then every two that are still in
+different classes.
+
+Texts are compared by their word pairs.  A changed word takes five of the longer shingles with it, so that a text with one
+changed word in thirty would no longer count as a copy; it takes two pairs.
 
 A passage that many documents share puts strangers into one band, and near copies among them still have to meet.  So
 documents that consist of common shingles to a good part are also sampled from their other shingles alone; there,
@@ -29,6 +33,8 @@ from marquee.llm.arrays import Words, mix, text_blocks
 from marquee.llm.tables import id_and_text, run_folder, stored
 
 SHINGLE_WORDS = 5
+#: Words in the shingles that texts are compared by.
+COMPARED_WORDS = 2
 SIMILARITY = 0.8
 BANDS = 10
 ROWS = 3
@@ -42,10 +48,14 @@ COMMON, COMMON_DOCUMENTS = 0.01, 8
 RARITY_WEIGHT = 0.02
 #: Samples of the shingles that are not common, for documents whose common ones have this share of the weight.
 OWN_SAMPLES, CROWDED = 30, 1 / 3
-#: Members of each band that all others are compared with.
+#: Members of each band that all others are compared with first.
 FAVOURITES = 4
 #: Documents compared with one copy of a text before another task takes over.
 COMPARED_TOGETHER = 500
+#: Documents and characters of a part of a band; every two parts are compared in a task of their own.
+PART_DOCUMENTS, PART_CHARACTERS = 2000, 8_000_000
+#: Columns of the table that tells which documents of two parts can be similar.
+PART_COLUMNS = 4096
 
 _ID_BITS = np.uint64(20)  # of a shingle's hash these give way to the document's number in a block
 _FACTORS = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -62,7 +72,7 @@ _GAMMA = _gamma_quantiles(4096)
 _LOG_GAMMA = np.log(_GAMMA)
 
 
-def shingle_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def shingle_counts(texts: list[str], length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text, in ascending order, their counts, where each text's begin, and a hash of each whole word sequence.
 
     A text of fewer words is one shingle; a text without words is one shingle made of its characters.
@@ -73,10 +83,10 @@ def shingle_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     sums = np.zeros(n, np.uint64)
     place = np.arange(n)
     end = np.repeat(last, last - first)
-    for k in range(SHINGLE_WORDS):
+    for k in range(length):
         inside = place + k < end
         sums[inside] += hashes[place[inside] + k] * _FACTORS[k]
-    whole = (place + SHINGLE_WORDS <= end) | (place == np.repeat(first, last - first))
+    whole = (place + length <= end) | (place == np.repeat(first, last - first))
     kept = np.flatnonzero(whole)
     text, shingle = words.text[kept], mix(sums[kept])
     bare = np.flatnonzero(first == last)
@@ -191,12 +201,70 @@ def document_frequencies(texts: DataFrame) -> Weights:
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two documents, each ascending shingles and their weights."""
+    """Weighted Jaccard similarity of two documents, each ascending shingles and their counts."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     both = np.minimum(a[1][i], b[1][j]).sum(dtype=np.float64)
     return float(both / (a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64) - both))
 
 
+def similar_across(ids: list[int], texts: list[str], classes: np.ndarray, parts: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links that join all ``classes`` with similar texts in them; ``parts`` has one value, or two if only texts of different parts count.
+
+    The square roots of the counts of shared shingles give a bound that no similarity exceeds, for all pairs in one
+    product.  Pairs that can reach the threshold are compared, unless links found so far have joined their classes.
+    """
+    shingles, counts, starts, _ = shingle_counts(texts, COMPARED_WORDS)
+    ends = np.append(starts[1:], len(shingles))
+    text = np.repeat(np.arange(len(texts)), ends - starts)
+    total = np.add.reduceat(counts, starts).astype(np.float32)
+    _, column, found_in = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = found_in[column] > 1
+    _, column = np.unique(column[shared], return_inverse=True)
+    width = min(PART_COLUMNS, int(column.max(initial=0)) + 1)
+    table = np.sqrt(np.bincount(text[shared] * width + column % width, counts[shared], len(texts) * width).astype(np.float32)).reshape(-1, width)
+    _, classes = np.unique(classes, return_inverse=True)
+    across, links = parts.min() != parts.max(), []
+    joined = list(range(len(texts)))
+
+    def top(c: int) -> int:
+        while joined[c] != c:
+            joined[c] = c = joined[joined[c]]
+        return c
+
+    for first in range(0, len(texts), 256):
+        rows = slice(first, first + 256)
+        possible = table[rows] @ table.T * (1 + threshold) >= (total[rows, None] + total) * (threshold - 1e-4)
+        possible &= classes[rows, None] != classes
+        if across:
+            possible &= parts[rows, None] < parts
+        for i, j in zip(*(x.tolist() for x in np.nonzero(possible))):
+            i += first
+            a, b = top(classes[i]), top(classes[j])
+            if a != b and similarity(*((shingles[starts[k] : ends[k]], counts[starts[k] : ends[k]]) for k in (i, j))) >= threshold:
+                joined[a] = b
+                links.append((ids[i], ids[j]))
+    return links
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each group of equal ``keys``, which arrive one after another."""
+    held, last = [], None
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = np.stack([batch.column(k).to_numpy() for k in keys], 1)
+        cuts = np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            key = tuple(values[start])
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is linked to by any path, for every node of ``links`` (``a``, ``b``).
 
@@ -239,31 +307,34 @@ def find_near_copies(docs: DataFrame, threshold: float = SIMILARITY) -> DataFram
             keys = [k for pair in zip(bands, _own_keys(shingles, log_weights, starts, weights.common(shingles))) for k in pair]
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)[::2]
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys)))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("text_hash"), *(pa.array(order[:, i].astype(np.int64)) for i in range(2)), lists], ["doc_id", "text_hash", "same1", "same2", "bands"])
+            same = (pa.array(order[:, i].astype(np.int64)) for i in range(2))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("text_hash"), block.column("size"), *same, lists], ["doc_id", "text_hash", "size", "same1", "same2", "bands"])
 
-    named = texts.where("doc_id is not null").withColumn("text_hash", F.xxhash64("text"))
-    signed = stored(named.mapInArrow(sign, "doc_id long, text_hash long, same1 long, same2 long, bands array<long>"), f"{folder}/signed")
+    named = texts.where("doc_id is not null").withColumns({"text_hash": F.xxhash64("text"), "size": F.length("text").cast("long")})
+    signed = stored(named.mapInArrow(sign, "doc_id long, text_hash long, size long, same1 long, same2 long, bands array<long>"), f"{folder}/signed")
     # Texts that share a doc_id can't be told apart as documents.
     shared = stored(signed.groupBy("doc_id").agg((F.min("text_hash") < F.max("text_hash")).alias("shared")).where("shared").select("doc_id"), f"{folder}/shared")
     alone = signed.join(shared, "doc_id", "left_anti")
     # Copies with the same words count once, under their smallest id.
-    leads = stored(alone.groupBy("same1", "same2").agg(F.min("doc_id").alias("lead"), F.min_by("bands", "doc_id").alias("bands")), f"{folder}/leads")
-
-    # In each band every member is compared with a few of them, the same favourites as far as possible.
-    favourite = lambda seed: F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed)))
-    members = leads.select(F.col("lead").alias("doc_id"), F.explode("bands").alias("key"))
-    groups = members.groupBy("key").agg(F.count("*").alias("n"), F.array(*map(favourite, range(FAVOURITES))).alias("centres")).where("n > 1")
+    leads = stored(alone.groupBy("same1", "same2").agg(F.min("doc_id").alias("lead"), F.min_by("bands", "doc_id").alias("bands"), F.count("*").alias("copies"), F.min_by("size", "doc_id").alias("size")), f"{folder}/leads")
+
+    # In each band every member is compared with a few of them, the same favourites as far as possible.  The text with most
+    # copies comes first: it is often the original, which edited copies resemble more than each other.
+    favourite = lambda seed: F.min_by("doc_id", F.struct(-F.col("copies") if seed == 0 else F.lit(0), F.xxhash64("doc_id", F.lit(seed))))
+    members = leads.select(F.col("lead").alias("doc_id"), "copies", "size", F.posexplode("bands").alias("place", "key"))
+    groups = members.groupBy("key").agg(F.count("*").alias("n"), F.array_distinct(F.array(*map(favourite, range(FAVOURITES)))).alias("centres"), F.min("place").alias("place")).where("n > 1")
+    groups = stored(groups, f"{folder}/groups")
     pairs = members.join(groups, "key").select("doc_id", F.explode("centres").alias("centre")).where("doc_id != centre")
     pairs = stored(pairs.distinct(), f"{folder}/pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre, own = None, None
         for block in text_blocks(batches, limit=_BLOCK):
-            shingles, counts, starts, _ = shingle_counts(block.column("text").to_numpy(zero_copy_only=False).tolist())
-            weight, ends = np.exp(weights.log(shingles, counts)), np.append(starts[1:], len(shingles))
+            shingles, counts, starts, _ = shingle_counts(block.column("text").to_numpy(zero_copy_only=False).tolist(), COMPARED_WORDS)
+            ends = np.append(starts[1:], len(shingles))
             linked = []
             for i, (doc_id, to, member) in enumerate(zip(*(block.column(c).to_pylist() for c in ("doc_id", "centre", "member")))):
-                bag = shingles[starts[i] : ends[i]], weight[starts[i] : ends[i]]
+                bag = shingles[starts[i] : ends[i]], counts[starts[i] : ends[i]]
                 if not member:
                     centre, own = to, bag
                 elif centre == to and similarity(own, bag) >= threshold:
@@ -280,6 +351,28 @@ def find_near_copies(docs: DataFrame, threshold: float = SIMILARITY) -> DataFram
     together = texts.join(wanted.hint("merge"), "doc_id").repartition(n, "centre", "copy").sortWithinPartitions("centre", "copy", "member")
     links = stored(together.mapInArrow(compare, "a long, b long"), f"{folder}/links")
 
+    # Then every two members that are in different classes still.  A longer band's members are all in the shorter one's group.
+    roots = components(links, f"{folder}/first")
+    left = groups.where(f"n > size(centres) + 1 and (place >= {2 * BANDS} or place % 2 = 0)").select("key")
+    placed = members.join(left, "key").join(roots, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "size", F.coalesce("root", "doc_id").alias("class"))
+    placed = stored(placed, f"{folder}/placed")
+    parts = F.ceil(F.greatest(F.count("*") / PART_DOCUMENTS, F.sum("size") / PART_CHARACTERS)).cast("int")
+    open_groups = placed.groupBy("key").agg(parts.alias("parts"), F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    dealt = placed.join(open_groups, "key").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    dealt = dealt.select("key", "doc_id", "class", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    dealt = dealt.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "class")
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, ["key", "low", "high"]):
+            part, low, high = (group.column(c).to_numpy() for c in ("part", "low", "high"))
+            if low[0] == high[0] or part.min() != part.max():
+                linked = similar_across(group.column("doc_id").to_pylist(), group.column("text").to_pylist(), group.column("class").to_numpy(), part, threshold)
+                a, b = zip(*linked) if linked else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    dealt = texts.join(dealt.hint("merge"), "doc_id").repartition(n, "key", "low", "high").sortWithinPartitions("key", "low", "high")
+    links = links.union(stored(dealt.mapInArrow(compare_all, "a long, b long"), f"{folder}/more-links"))
+
     roots = components(links, folder)
     classes = leads.join(roots, leads["lead"] == roots["node"], "left").select("same1", "same2", F.coalesce("root", "lead").alias("class_id"))
     found = alone.join(classes, ["same1", "same2"]).select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"), "text_hash")

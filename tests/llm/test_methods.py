@@ -147,6 +147,70 @@ def test_near_copies_are_found_among_many_that_share_a_passage(spark):
     assert found == {i: i - i % 2 if i >= 10_000 else i for i, _ in rows}
 
 
+def edited(rng, words, changes, word):
+    places = set(rng.sample(range(len(words)), changes))
+    return [word() if i in places else w for i, w in enumerate(words)]
+
+
+def test_edited_copies_in_a_large_group_are_found(spark):
+    """Each has seven of 250 words changed: like the original, but hardly any two like each other."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(5))
+    rows = []
+    for group in range(4):
+        original = [word() for _ in range(250)]
+        rows += [(1000 * group + i, " ".join(original if i in (7, 8) else edited(rng, original, 7, word))) for i in range(150)]
+    found = [r.class_id == r.doc_id // 1000 * 1000 for r in near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(found) == 600 and sum(found) >= 590
+
+
+def test_all_members_of_a_band_are_compared(spark, monkeypatch):
+    """One favourite, with most copies, is a stranger to 40 pairs of near copies that share a passage with it."""
+    monkeypatch.setattr(near_dedup, "FAVOURITES", 1)
+    monkeypatch.setattr(near_dedup, "CROWDED", 2)  # no samples of rare shingles
+    monkeypatch.setattr(near_dedup, "PART_DOCUMENTS", 30)
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(n)]
+    passage = words(200)
+    stranger = " ".join(passage + words(80))
+    rows = [(i, stranger) for i in range(3)]
+    for i in range(40):
+        own = words(80)
+        rows += [(100 + 2 * i, " ".join(passage + own)), (101 + 2 * i, " ".join(passage + own[:-1] + words(1)))]
+    found = {r.doc_id: r.class_id for r in near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i - i % 2 if i >= 100 else 0 for i, _ in rows}
+
+
+@pytest.mark.parametrize("columns", [3, 4096])
+def test_links_join_all_classes_with_similar_texts(monkeypatch, columns):
+    monkeypatch.setattr(near_dedup, "PART_COLUMNS", columns)
+    rng = random.Random(10)
+    word = lambda: rng.choice("abcdefghijklmnopqrstuvwxyz") * 2
+    texts = []
+    for _ in range(12):
+        original = [word() for _ in range(60)]
+        texts += [" ".join(edited(rng, original, 3, word)) for _ in range(12)]
+    texts += ["", "?", "aa"]
+    n = len(texts)
+    classes, parts = np.arange(n) // 2, np.arange(n) % 2
+    shingles, counts, starts, _ = near_dedup.shingle_counts(texts, near_dedup.COMPARED_WORDS)
+    ends = np.append(starts[1:], len(shingles))
+    bags = [(shingles[s:e], counts[s:e]) for s, e in zip(starts, ends)]
+    for part in (parts, parts * 0):
+        alike = [(i, j) for i in range(n) for j in range(i) if (part[i] != part[j] or not part.any()) and near_dedup.similarity(bags[i], bags[j]) >= 0.8]
+        links = near_dedup.similar_across(list(range(n)), texts, classes, part, 0.8)
+        assert links and {tuple(sorted(x, reverse=True)) for x in links} <= set(alike)
+
+        def groups(pairs):
+            of = classes.tolist()
+            for i, j in pairs:
+                a, b = of[i], of[j]
+                of = [a if c == b else c for c in of]
+            return {frozenset(i for i in range(n) if of[i] == c) for c in of}
+
+        assert groups(links) == groups(alike)
+
+
 def test_personal_data_without_exact_form_is_found_too(spark):
     text = "call (212) 555-0142 or +1 (212) 555-0199, host 10.0.0.300, on 2021-03-04 at 10:30"  # made up
     spans = {text[s:e]: (k, c) for s, k, e, c in personal_data.find_spans(text, _span_model())}
