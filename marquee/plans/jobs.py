@@ -218,6 +218,17 @@ def daily_replay(
     return replay_store(spark, f"{folder}/store")
 
 
+def _rows_beside(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``stored`` rows in the parts that ``files`` (``file_name``, ``PART_COLUMN``) belong to, without those of the files themselves.
+
+    The short list of files goes to the rows: a part may hold most of the store, and would fill one task if rows met by part.
+    The initial rows are a part of their own, which no file belongs to.
+    """
+    delivered = stored.where(F.col(PART_COLUMN) != BASE_PART)
+    beside = delivered.join(F.broadcast(files.select(PART_COLUMN).distinct()), PART_COLUMN, "left_semi")
+    return beside.join(F.broadcast(files.select("file_name")), "file_name", "left_anti")
+
+
 def import_files(files: DataFrame, rows: DataFrame, initial: DataFrame, folder: str) -> DataFrame:
     """Clean each delivered file on its own and append it to a store that starts as ``initial``.
 
@@ -236,8 +247,7 @@ def import_files(files: DataFrame, rows: DataFrame, initial: DataFrame, folder:
     part = F.concat(F.lit("delivered-"), F.coalesce(F.nullif(day, F.lit("")), F.lit("undated"))).alias(PART_COLUMN)
     columns = [*CATALOGUE_COLUMNS, "file_name", PART_COLUMN]
     # Written elsewhere first, as the parts that they come from are about to be replaced.
-    earlier = spark.read.parquet(path).join(pending.select(part).distinct(), PART_COLUMN, "left_semi").join(pending, "file_name", "left_anti")
-    earlier = materialize(earlier.select(*columns))
+    earlier = materialize(_rows_beside(spark.read.parquet(path), pending.select("file_name", part)).select(*columns))
     _store_parts(cleaned.select(*columns[:-1], part).unionByName(earlier), path)
     _write_outputs(pending, cleaned, "file_name", folder)
     pending.write.mode("append").parquet(f"{folder}/ledger")

@@ -122,3 +122,18 @@ def test_report_files_keep_text_and_other_days(spark, scratch):
     got = report.read_reports_json(spark, scratch, "drop_date", "date").orderBy("drop_date").collect()
     assert [(r.drop_date.day, r.nb_titres) for r in got] == [(1, 3), (2, 2)]
     assert got[0].top_10_pays == {country: 1} and got[0].taux_date_added_manquante is None
+
+
+def test_stored_rows_are_not_gathered_by_part(spark):
+    stored = spark.createDataFrame(
+        [("old", None, "initial"), ("first", "a", "delivered-1"), ("again", "b", "delivered-1"), ("other", "c", "delivered-2")],
+        f"title string, file_name string, {jobs.PART_COLUMN} string")
+    files = spark.createDataFrame([("b", "delivered-1"), ("d", "delivered-1")], f"file_name string, {jobs.PART_COLUMN} string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        beside = jobs._rows_beside(stored, files)
+        assert [r["title"] for r in beside.collect()] == ["first"]
+        assert "SortMergeJoin" not in beside._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
