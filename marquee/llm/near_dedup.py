@@ -105,6 +105,15 @@ def shingle_counts(texts: list[str], length: int = SHINGLE_WORDS) -> tuple[np.nd
     return key & ((np.uint64(1) << (np.uint64(64) - _ID_BITS)) - np.uint64(1)), counts, starts, order
 
 
+def _bags(texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first three results of :func:`shingle_counts`, with the memory for one block of texts at a time."""
+    block = np.cumsum([len(t) for t in texts]) // _BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+    found = [shingle_counts(texts[a:b], length)[:3] for a, b in zip(cuts, cuts[1:])]
+    before = np.cumsum([0, *(len(shingles) for shingles, _, _ in found)])
+    return (*(np.concatenate([f[i] for f in found]) for i in range(2)), np.concatenate([starts + n for (_, _, starts), n in zip(found, before)]))
+
+
 class Weights:
     """Log weights of shingles: their count in the document times a rarity between 1 and 1 + ``RARITY_WEIGHT`` * ln(1 / ``COMMON``)."""
 
@@ -213,15 +222,22 @@ def similar_across(ids: list[int], texts: list[str], classes: np.ndarray, parts:
     The square roots of the counts of shared shingles give a bound that no similarity exceeds, for all pairs in one
     product.  Pairs that can reach the threshold are compared, unless links found so far have joined their classes.
     """
-    shingles, counts, starts, _ = shingle_counts(texts, COMPARED_WORDS)
+    shingles, counts, starts = _bags(texts, COMPARED_WORDS)
     ends = np.append(starts[1:], len(shingles))
-    text = np.repeat(np.arange(len(texts)), ends - starts)
     total = np.add.reduceat(counts, starts).astype(np.float32)
     _, column, found_in = np.unique(shingles, return_inverse=True, return_counts=True)
-    shared = found_in[column] > 1
-    _, column = np.unique(column[shared], return_inverse=True)
-    width = min(PART_COLUMNS, int(column.max(initial=0)) + 1)
-    table = np.sqrt(np.bincount(text[shared] * width + column % width, counts[shared], len(texts) * width).astype(np.float32)).reshape(-1, width)
+    shared = found_in > 1
+    width = min(PART_COLUMNS, max(1, int(shared.sum())))
+    place = np.where(shared, np.cumsum(shared) - 1, -1)[column]
+    del column, found_in
+    table = np.empty((len(texts), width), np.float32)
+    for first in range(0, len(texts), 256):
+        some = slice(starts[first], ends[min(first + 256, len(texts)) - 1])
+        text = np.repeat(np.arange(len(ends[first : first + 256])), (ends - starts)[first : first + 256])
+        inside = place[some] >= 0
+        sums = np.bincount(text[inside] * width + place[some][inside] % width, counts[some][inside], len(table[first : first + 256]) * width)
+        table[first : first + 256] = np.sqrt(sums).reshape(-1, width)
+    del place
     _, classes = np.unique(classes, return_inverse=True)
     across, links = parts.min() != parts.max(), []
     joined = list(range(len(texts)))
@@ -369,6 +385,7 @@ def find_near_copies(docs: DataFrame, threshold: float = SIMILARITY) -> DataFram
                 linked = similar_across(group.column("doc_id").to_pylist(), group.column("text").to_pylist(), group.column("class").to_numpy(), part, threshold)
                 a, b = zip(*linked) if linked else ((), ())
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        pa.default_memory_pool().release_unused()
 
     dealt = texts.join(dealt.hint("merge"), "doc_id").repartition(n, "key", "low", "high").sortWithinPartitions("key", "low", "high")
     links = links.union(stored(dealt.mapInArrow(compare_all, "a long, b long"), f"{folder}/more-links"))

@@ -164,6 +164,20 @@ def test_edited_copies_in_a_large_group_are_found(spark):
     assert len(found) == 600 and sum(found) >= 590
 
 
+def test_texts_of_a_large_band_are_cut_into_shingles_block_by_block(monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(300)]
+    texts += [t + " end" for t in texts[:40]] + ["", "?", "a"]
+    ids, classes, parts = list(range(len(texts))), np.arange(len(texts)), np.zeros(len(texts), int)
+    whole = near_dedup.similar_across(ids, texts, classes, parts, 0.8)
+    assert {(i, i + 300) for i in range(40)} == set(whole)
+    sizes, count = [], near_dedup.shingle_counts
+    monkeypatch.setattr(near_dedup, "_BLOCK", 5000)
+    monkeypatch.setattr(near_dedup, "shingle_counts", lambda texts, *rest: sizes.append(sum(map(len, texts))) or count(texts, *rest))
+    assert near_dedup.similar_across(ids, texts, classes, parts, 0.8) == whole
+    assert max(sizes) < 5000 + 200 and sum(sizes) == sum(map(len, texts))
+
+
 def test_all_members_of_a_band_are_compared(spark, monkeypatch):
     """One favourite, with most copies, is a stranger to 40 pairs of near copies that share a passage with it."""
     monkeypatch.setattr(near_dedup, "FAVOURITES", 1)
